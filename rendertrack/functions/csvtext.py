@@ -23,8 +23,9 @@ _NEEDS_QUOTES = '[,"\r\n]'
 # and empty lines yield no match, which skips blank lines.
 RECORD_PATTERN = r'(?:[^"\r\n]++|"[^"]*+(?:""[^"]*+)*+")++'
 
-# One field of a record, preceded by the start of the record or a comma.
-FIELD_PATTERN = r'(?:^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+# One field, with the comma before it. A comma is put in front of the record
+# first, so every field starts with one and no match is ever empty.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 
 
 def csv_field(value: Column) -> Column:
@@ -61,8 +62,9 @@ def has_unclosed_quote(content: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """Array of the raw field texts of one record, quotes still in place."""
-    return F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    """Array of the raw field texts of one record, quotes still in place;
+    empty fields, leading and trailing ones included, are kept."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(raw: Column) -> Column:
@@ -70,6 +72,6 @@ def unquote(raw: Column) -> Column:
     empty field, quoted or not, is NULL."""
     inner = F.when(
         raw.startswith('"'),
-        F.regexp_replace(F.regexp_extract(raw, r'(?s)^"(.*)"$', 1), '""', '"'),
+        F.regexp_replace(F.regexp_extract(raw, r'(?s)^"(.*)"\z', 1), '""', '"'),
     ).otherwise(raw)
     return F.nullif(inner, F.lit(""))

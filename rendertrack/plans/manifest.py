@@ -270,3 +270,12 @@ SELECT inv.id, inv.n_records, inv.has_thumbnail, inv.has_minerva
 FROM ({ASSET_INVENTORY_SQL}) inv
 WHERE inv.id NOT IN (SELECT id FROM released_ids)
 """
+
+
+# A snapshot keeps each record as written, except that line breaks inside a
+# valid record become spaces.
+MANIFEST_SNAPSHOT_SQL = r"""
+SELECT pos,
+       CASE WHEN json_valid(record) THEN regexp_replace(record, '[\r\n]', ' ', 'g') ELSE record END AS record
+FROM asset_manifest
+"""

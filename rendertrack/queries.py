@@ -10,10 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rendertrack.operators.sampling import exact_sample
 from rendertrack.plans import backlog as B
 from rendertrack.plans import catalog as C
+from rendertrack.plans import job as J
 from rendertrack.plans import manifest as M
 from rendertrack.plans import report as RP
+from rendertrack.plans import sheets as S
+from rendertrack.sources import files
+from rendertrack.sources.locations import fresh_folder
 from rendertrack.sources.tables import Tables
 
 
@@ -231,3 +236,108 @@ def backlog_report(spark: SparkSession, folder: str, provider: str = "all") -> D
 
 def backlog_preview(spark: SparkSession, folder: str) -> DataFrame:
     return RP.preview(Backlog(spark, folder).shortlist)
+
+
+# Sheets and files
+
+
+def ordered_shortlist(spark: SparkSession, folder: str) -> DataFrame:
+    """The shortlist in samplesheet order, with each row's rank."""
+    return S.ordered_shortlist(Backlog(spark, folder).shortlist)
+
+
+def samplesheet_csv(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """The full sheet's CSV lines; the sheet file is written as a side effect
+    (nothing is written for an empty backlog)."""
+    lines = S.csv_lines(S.ordered_shortlist(Backlog(spark, folder).shortlist))
+    if not lines.isEmpty():
+        out = output_dir or fresh_folder(spark, "samplesheet")
+        files.write_lines_file(lines, f"{out}/{J.FULL_SHEET}")
+    return lines
+
+
+def backlog_sample(
+    spark: SparkSession, folder: str, n: int = J.DEFAULT_SAMPLE_SIZE, output_dir: str | None = None
+) -> DataFrame:
+    """Exactly n backlog rows when the backlog has more than n rows (and the
+    sample sheet written); otherwise no rows and no file."""
+    if n < 0:
+        raise ValueError(f"sample size must not be negative, got {n}")
+    backlog = Backlog(spark, folder).shortlist
+    total = backlog.count()
+    if total <= n:
+        return backlog.limit(0)
+    sample = exact_sample(backlog, n, J.SAMPLE_SEED)
+    out = output_dir or fresh_folder(spark, "samplesheet")
+    files.write_lines_file(J.sample_lines(backlog, n), f"{out}/{J.sample_sheet_name(n)}")
+    return sample
+
+
+def manifest_snapshot(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Writes a snapshot of the manifest and returns what reads back from it."""
+    target = f"{output_dir or fresh_folder(spark, 'snapshot')}/manifest"
+    files.write_manifest_snapshot(Tables(spark, folder).manifest, target)
+    return files.read_manifest_snapshot(spark, target)
+
+
+def provider_sheets(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """One sheet per cloud provider, written in one pass; their row counts."""
+    out = output_dir or fresh_folder(spark, "provider-sheets")
+    return S.write_provider_sheets(Backlog(spark, folder).shortlist, out)
+
+
+def samplesheet_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable, required-columns and not-empty checks of every stored sheet."""
+    return S.samplesheet_checks(Tables(spark, folder).sheet_files)
+
+
+def samplesheet_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Data rows of every readable stored sheet."""
+    return S.samplesheet_rows(Tables(spark, folder).sheet_files)
+
+
+def stale_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of stored sheets whose id no longer needs work."""
+    run = Backlog(spark, folder)
+    return S.stale_sheet_rows(run.tables.sheet_files, run.shortlist)
+
+
+def validate_samplesheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Each launch request gated on its stored sheet."""
+    t = Tables(spark, folder)
+    return S.validate_requests(t.launch_requests, t.sheet_files)
+
+
+def shortlist_job(
+    spark: SparkSession,
+    folder: str,
+    output_dir: str | None = None,
+    *,
+    provider: str = "all",
+    sample_size: int = J.DEFAULT_SAMPLE_SIZE,
+    strict: bool = True,
+    snapshot: bool = False,
+) -> DataFrame:
+    """The whole run; returns the rows written to the full sheet.
+
+    A strict run over a manifest with broken records stops before writing
+    anything, so it returns no rows; run with ``strict=False`` to quarantine
+    those records and go on.
+    """
+    t = Tables(spark, folder)
+    out = output_dir or fresh_folder(spark, "shortlist-job")
+    try:
+        result = J.run_shortlist(
+            t.entities,
+            t.imaging,
+            t.manifest,
+            out,
+            provider=provider,
+            sample_size=sample_size,
+            strict=strict,
+            snapshot_dir=f"{out}/manifest-snapshot" if snapshot else None,
+        )
+    except J.BrokenManifestError as exc:
+        J.log.error("shortlist run stopped: %s", exc)
+        return Backlog(spark, folder).shortlist.limit(0)
+    return result.rows
