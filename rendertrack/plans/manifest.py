@@ -47,48 +47,62 @@ WHERE r.usable
 """
 
 
+def parse_fields(manifest: DataFrame, keep: list[str], fields: dict) -> DataFrame:
+    """Parse each record once and derive ``fields`` (name -> function of the
+    parsed value) from that one parse.
+
+    The fields are produced by a generator over a one-element array. Catalyst
+    pushes a filter through a projection by copying the projected expression
+    into it, which would parse every record a second time; it does not push a
+    filter on generated columns below the generator, so the parse stays single.
+    """
+    parsed = manifest.select(*keep, R.parse(F.col("record")).alias("_v"))
+    v = F.col("_v")
+    row = F.struct(*[fn(v).alias(name) for name, fn in fields.items()])
+    return parsed.select(*keep, F.inline(F.array(row)))
+
+
 def manifest_records(manifest: DataFrame) -> DataFrame:
     """One row per manifest row: its kind, id text, usability, asset-key
     presence and asset URIs."""
-    v = F.col("_v")
-    parsed = manifest.select("pos", R.parse(F.col("record")).alias("_v"))
-    synid = F.when(R.is_object(v), R.key_text(v, R.ID_KEY))
-    kind = R.kind(v)
-    return parsed.select(
-        "pos",
-        kind.alias("kind"),
-        synid.alias("synid"),
-        ((kind == R.KIND_OK) & F.coalesce(synid != F.lit(""), F.lit(False))).alias("usable"),
-        (R.is_object(v) & R.has_key(v, R.THUMBNAIL_KEY)).alias("has_thumbnail"),
-        (R.is_object(v) & R.has_key(v, R.MINERVA_KEY)).alias("has_minerva"),
-        R.asset_uri(v, R.THUMBNAIL_KEY).alias("thumbnail"),
-        R.asset_uri(v, R.MINERVA_KEY).alias("minerva"),
+
+    def synid(v):
+        return F.when(R.is_object(v), R.key_text(v, R.ID_KEY))
+
+    def usable(v):
+        return (R.kind(v) == R.KIND_OK) & F.coalesce(synid(v) != F.lit(""), F.lit(False))
+
+    return parse_fields(
+        manifest,
+        ["pos"],
+        {
+            "kind": R.kind,
+            "synid": synid,
+            "usable": usable,
+            "has_thumbnail": lambda v: R.is_object(v) & R.has_key(v, R.THUMBNAIL_KEY),
+            "has_minerva": lambda v: R.is_object(v) & R.has_key(v, R.MINERVA_KEY),
+            "thumbnail": lambda v: R.asset_uri(v, R.THUMBNAIL_KEY),
+            "minerva": lambda v: R.asset_uri(v, R.MINERVA_KEY),
+        },
     )
 
 
 def usable_records(manifest: DataFrame, *, with_uris: bool = False) -> DataFrame:
     """Usable records as (pos, id, has_thumbnail, has_minerva[, thumbnail, minerva]).
 
-    The id test needs only the ``synid`` key: an object without it yields a
-    NULL id, and so does every text that is not an object.
+    ``key_text`` of ``synid`` is NULL unless the record is an object holding
+    the key with a non-null value, so testing it for NULL and '' is the whole
+    usability rule.
     """
-    v = F.col("_v")
-    ident = R.key_text(v, R.ID_KEY)
-    cols = [
-        "pos",
-        ident.alias("id"),
-        R.has_key(v, R.THUMBNAIL_KEY).alias("has_thumbnail"),
-        R.has_key(v, R.MINERVA_KEY).alias("has_minerva"),
-    ]
+    fields = {
+        "id": lambda v: R.key_text(v, R.ID_KEY),
+        "has_thumbnail": lambda v: R.has_key(v, R.THUMBNAIL_KEY),
+        "has_minerva": lambda v: R.has_key(v, R.MINERVA_KEY),
+    }
     if with_uris:
-        cols += [
-            R.asset_uri(v, R.THUMBNAIL_KEY).alias("thumbnail"),
-            R.asset_uri(v, R.MINERVA_KEY).alias("minerva"),
-        ]
-    parsed = manifest.select("pos", R.parse(F.col("record")).alias("_v"))
-    # key_text is NULL unless the value is an object holding the key with a
-    # non-null value, so this single test is the whole usability rule.
-    return parsed.select(*cols).filter(F.col("id") != F.lit(""))
+        fields["thumbnail"] = lambda v: R.asset_uri(v, R.THUMBNAIL_KEY)
+        fields["minerva"] = lambda v: R.asset_uri(v, R.MINERVA_KEY)
+    return parse_fields(manifest, ["pos"], fields).filter(F.col("id") != F.lit(""))
 
 
 def asset_inventory(usable: DataFrame) -> DataFrame:
@@ -159,11 +173,8 @@ FROM ({MANIFEST_RECORDS_SQL}) r
 def bad_records(manifest: DataFrame) -> DataFrame:
     """Records that fail a strict run: not JSON, not an object, or an object
     without the ``synid`` key; with the reason."""
-    reason = R.kind(R.parse(F.col("record")))
-    return (
-        manifest.select("pos", "record", "logged_at", reason.alias("reason"))
-        .filter(F.col("reason") != F.lit(R.KIND_OK))
-    )
+    kinds = parse_fields(manifest, ["pos", "record", "logged_at"], {"reason": R.kind})
+    return kinds.filter(F.col("reason") != F.lit(R.KIND_OK))
 
 
 MANIFEST_BAD_RECORDS_SQL = f"""

@@ -272,3 +272,26 @@ FROM ({SHORTLIST_SQL}) s
 WHERE cloud_provider IS NOT NULL
 GROUP BY cloud_provider
 """
+
+
+def validate_sheet_file(spark, path: str) -> int:
+    """Check one sheet file before a launch and return its data row count.
+
+    Raises FileNotFoundError when the file is missing, and ValueError starting
+    'Invalid samplesheet format' when it is unreadable, lacks 'id' or 'image',
+    or has no data row. Only the one-row status of the file reaches the driver.
+    """
+    from rendertrack.sources.files import InvalidSheetError, read_sheet_file
+
+    status = sheet_status(read_sheet_file(spark, path)).collect()
+    # A zero-byte file reads as no row at all.
+    if not status or not status[0]["readable"]:
+        raise InvalidSheetError("Invalid samplesheet format: the file is not readable CSV")
+    row = status[0]
+    if row["missing"]:
+        raise InvalidSheetError(
+            f"Invalid samplesheet format: Missing required columns in samplesheet: {list(row['missing'])}"
+        )
+    if row["data_rows"] == 0:
+        raise InvalidSheetError("Invalid samplesheet format: Samplesheet is empty")
+    return row["data_rows"]
