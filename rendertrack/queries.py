@@ -19,7 +19,8 @@ from rendertrack.plans import report as RP
 from rendertrack.plans import sheets as S
 from rendertrack.sources import files
 from rendertrack.sources.locations import fresh_folder
-from rendertrack.sources.tables import Tables
+from rendertrack.sources.tables import MANIFEST, Tables
+from rendertrack.streaming import manifest_stream as MS
 
 
 class Backlog:
@@ -341,3 +342,51 @@ def shortlist_job(
         J.log.error("shortlist run stopped: %s", exc)
         return Backlog(spark, folder).shortlist.limit(0)
     return result.rows
+
+
+# Streams: the manifest table is read as a stream (all of it available now),
+# and each job runs until it has processed everything, then returns its table.
+
+
+def _manifest_as_stream(spark: SparkSession, folder: str) -> DataFrame:
+    return MS.manifest_stream(spark, folder, file_filter=f"{MANIFEST}.parquet")
+
+
+def inventory_upsert(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Asset inventory merged batch by batch from the streamed manifest."""
+    root = output_dir or fresh_folder(spark, "inventory-upsert")
+    out = MS.start_inventory_upsert(_manifest_as_stream(spark, folder), f"{root}/inventory", f"{root}/checkpoint")
+    out.query.awaitTermination()
+    return out.result() if out.table.versions() else M.asset_inventory(M.usable_records(Tables(spark, folder).manifest.limit(0)))
+
+
+def asset_uri_upsert(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Latest asset URIs per id, merged batch by batch from the streamed manifest."""
+    root = output_dir or fresh_folder(spark, "uri-upsert")
+    out = MS.start_uri_upsert(_manifest_as_stream(spark, folder), f"{root}/uris", f"{root}/checkpoint")
+    out.query.awaitTermination()
+    if out.table.versions():
+        return out.result()
+    return M.last_asset_uri(M.usable_records(Tables(spark, folder).manifest.limit(0), with_uris=True))
+
+
+def manifest_counts_stream(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Manifest counts maintained over the streamed manifest."""
+    root = output_dir or fresh_folder(spark, "counts-stream")
+    out = MS.start_manifest_counts(_manifest_as_stream(spark, folder), f"{root}/counts", f"{root}/checkpoint")
+    out.query.awaitTermination()
+    if out.table.versions():
+        return out.result()
+    return M.manifest_counts(M.manifest_records(Tables(spark, folder).manifest))
+
+
+def shortlist_stream(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """The backlog kept current while the manifest streams in."""
+    root = output_dir or fresh_folder(spark, "shortlist-stream")
+    run = Backlog(spark, folder)
+    out, quarantine = MS.start_backlog(
+        _manifest_as_stream(spark, folder), run.images, f"{root}/backlog", f"{root}/quarantine", f"{root}/checkpoint"
+    )
+    out.query.awaitTermination()
+    quarantine.awaitTermination()
+    return out.result() if out.table.versions() else MS.initial_backlog(run.images)

@@ -1,0 +1,91 @@
+"""A keyed table kept as numbered versions, for idempotent micro-batch merges.
+
+Without a table format that has MERGE, an upsert is written as a new version
+of the table: ``<path>/v=<batch_id>``. A version is written to a staging folder
+and then renamed into place, so it appears whole or not at all. A micro-batch
+that runs again after a failure finds its version already there and does
+nothing, so a batch applied twice leaves the table unchanged. Readers take the
+highest version.
+
+Older versions are left in place; they are the table's history and can be
+removed by a retention job that owns the folder.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION = re.compile(r"^v=(\d+)$")
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, root, root.getFileSystem(conf)
+
+    def versions(self) -> list[int]:
+        jvm, root, fs = self._fs()
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            m = _VERSION.match(status.getPath().getName())
+            if m and status.isDirectory():
+                found.append(int(m.group(1)))
+        return sorted(found)
+
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/v={version}"
+
+    def latest(self, before: int | None = None) -> int | None:
+        """Highest version, or the highest below ``before``."""
+        candidates = [v for v in self.versions() if before is None or v < before]
+        return candidates[-1] if candidates else None
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        version = self.latest(before)
+        if version is None:
+            return None
+        return self.spark.read.parquet(self.version_path(version))
+
+    def has(self, version: int) -> bool:
+        return version in self.versions()
+
+    def commit(self, frame: DataFrame, version: int) -> bool:
+        """Write ``frame`` as ``version`` unless that version exists already.
+        Returns whether it was written."""
+        if self.has(version):
+            return False
+        jvm, root, fs = self._fs()
+        staging = f"{self.path}/_staging-{version}-{uuid.uuid4().hex[:12]}"
+        frame.write.parquet(staging)
+        fs.mkdirs(root)
+        src = jvm.org.apache.hadoop.fs.Path(staging)
+        if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(self.version_path(version))):
+            fs.delete(src, True)
+            if not self.has(version):
+                raise RuntimeError(f"could not commit version {version} of {self.path}")
+            return False
+        return True
+
+
+def merge_by_key(table: VersionedTable, updates: DataFrame, key: str, batch_id: int) -> bool:
+    """Replace the rows of ``key`` values present in ``updates`` and add new
+    ones, as version ``batch_id`` of ``table``."""
+    if table.has(batch_id):
+        return False
+    current = table.read(before=batch_id)
+    if current is None:
+        merged = updates
+    else:
+        merged = current.join(updates.select(key), key, "left_anti").unionByName(updates)
+    return table.commit(merged, batch_id)

@@ -56,6 +56,10 @@ CASES = {
     "samplesheet_csv": (Q.samplesheet_csv, S.SAMPLESHEET_CSV_SQL),
     "provider_sheets": (Q.provider_sheets, S.PROVIDER_SHEETS_SQL),
     "manifest_snapshot": (Q.manifest_snapshot, M.MANIFEST_SNAPSHOT_SQL),
+    "inventory_upsert": (Q.inventory_upsert, M.ASSET_INVENTORY_SQL),
+    "asset_uri_upsert": (Q.asset_uri_upsert, M.LAST_ASSET_URI_SQL),
+    "manifest_counts_stream": (Q.manifest_counts_stream, M.MANIFEST_COUNTS_SQL),
+    "shortlist_stream": (Q.shortlist_stream, B.SHORTLIST_SQL),
 }
 
 
