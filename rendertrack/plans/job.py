@@ -93,11 +93,7 @@ def run_shortlist(
             raise BrokenManifestError(f"manifest holds {n_bad} broken records; see manifest_bad_records")
     else:
         if not bad.isEmpty():
-            result_quarantine = files.publish_folder(
-                manifest.sparkSession,
-                _write_parquet(bad, os.path.join(output_dir, "quarantine")),
-                os.path.join(output_dir, "quarantine"),
-            )
+            result_quarantine = files.write_table(bad, os.path.join(output_dir, "quarantine"))
 
     snapshot = files.write_manifest_snapshot(manifest, snapshot_dir) if snapshot_dir else None
 
@@ -133,9 +129,3 @@ def run_shortlist(
     else:
         log.info("backlog has %d rows, no sample sheet of %d needed", total, sample_size)
     return result
-
-
-def _write_parquet(frame: DataFrame, target: str) -> str:
-    staging = f"{target.rstrip('/')}.staging-{os.urandom(6).hex()}"
-    frame.write.parquet(staging)
-    return staging

@@ -110,9 +110,12 @@ def manifest_counts(spark: SparkSession, folder: str) -> DataFrame:
     return M.manifest_counts(M.manifest_records(Tables(spark, folder).manifest))
 
 
-def manifest_bad_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records a strict run rejects, with the reason."""
-    return M.bad_records(Tables(spark, folder).manifest)
+def manifest_bad_records(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Records a strict run rejects, with the reason; they are written to a
+    quarantine side table, and the result is read back from it."""
+    target = f"{output_dir or fresh_folder(spark, 'quarantine')}/bad_records"
+    files.write_table(M.bad_records(Tables(spark, folder).manifest), target)
+    return spark.read.parquet(target)
 
 
 def manifest_key_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,7 +235,12 @@ def stage_counts(spark: SparkSession, folder: str, provider: str = "all") -> Dat
 
 
 def backlog_report(spark: SparkSession, folder: str, provider: str = "all") -> DataFrame:
-    return RP.backlog_report(B.filter_provider(Backlog(spark, folder).shortlist, provider))
+    """Totals and breakdowns of the (provider-filtered) backlog; the five-row
+    preview that goes with them is logged."""
+    backlog = B.filter_provider(Backlog(spark, folder).shortlist, provider)
+    for row in RP.preview(backlog).collect():
+        J.log.info("preview %s", row["label"])
+    return RP.backlog_report(backlog)
 
 
 def backlog_preview(spark: SparkSession, folder: str) -> DataFrame:

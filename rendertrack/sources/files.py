@@ -97,6 +97,13 @@ def write_lines_folder(lines: DataFrame, target: str) -> str:
     return publish_folder(spark, staging, target)
 
 
+def write_table(frame: DataFrame, target: str) -> str:
+    """Write a DataFrame as a Parquet folder, published whole under ``target``."""
+    staging = _staging(target)
+    frame.write.parquet(staging)
+    return publish_folder(frame.sparkSession, staging, target)
+
+
 # Manifest snapshot: JSON Lines, one record per line in position order. A
 # record that parses is kept as written, its line breaks (white space between
 # JSON tokens) turned into spaces, so keys, key order and null values stay; a
