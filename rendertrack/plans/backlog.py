@@ -93,18 +93,25 @@ MISSING_THUMBNAIL_SQL = _missing_sql("has_thumbnail")
 MISSING_MINERVA_SQL = _missing_sql("has_minerva")
 
 
-def with_existing_uris(backlog: DataFrame, last_uris: DataFrame) -> DataFrame:
-    """Backlog rows with ``minerva_uri`` and ``miniature_uri`` from each id's
-    last usable record; '' when that record lacks the key or holds null there,
-    and '' when the id has no usable record."""
-    uris = last_uris.select(
-        F.col("id").alias("_uri_id"),
-        F.col("minerva_uri").alias("_minerva_uri"),
+def shortlist_with_uris(images: DataFrame, summary: DataFrame) -> DataFrame:
+    """The shortlist plus ``minerva_uri`` and ``miniature_uri`` from each id's
+    last usable record ('' when that record lacks the key or holds null there,
+    and '' when the id has no usable record), in one join with the summary."""
+    s = summary.select(
+        F.col("id").alias("_inv_id"),
+        F.col("has_thumbnail").alias("_has_thumbnail"),
+        F.col("has_minerva").alias("_has_minerva"),
         F.col("thumbnail_uri").alias("_thumbnail_uri"),
+        F.col("minerva_uri").alias("_minerva_uri"),
     )
-    joined = backlog.join(uris, backlog["id"] == uris["_uri_id"], "left")
-    return joined.select(
-        *SHORTLIST_COLUMNS,
+    joined = images.join(s, images["id"] == s["_inv_id"], "left")
+    miniature = ~F.coalesce(F.col("_has_thumbnail"), F.lit(False))
+    minerva = ~F.coalesce(F.col("_has_minerva"), F.lit(False))
+    return joined.filter(miniature | minerva).select(
+        *IMAGE_COLUMNS,
+        miniature.alias("miniature"),
+        minerva.alias("minerva"),
+        cloud_provider(F.col("image")).alias("cloud_provider"),
         F.coalesce(F.col("_minerva_uri"), F.lit("")).alias("minerva_uri"),
         F.coalesce(F.col("_thumbnail_uri"), F.lit("")).alias("miniature_uri"),
     )

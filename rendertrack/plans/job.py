@@ -29,6 +29,7 @@ from rendertrack.plans import manifest as M
 from rendertrack.plans import report as RP
 from rendertrack.plans import sheets as S
 from rendertrack.sources import files
+from rendertrack.sources.locations import checkpoint_root
 
 log = logging.getLogger("rendertrack")
 
@@ -84,37 +85,40 @@ def run_shortlist(
         raise ValueError(f"sample size must not be negative, got {sample_size}")
     if provider not in B.PROVIDERS:
         raise ValueError(f"provider must be one of {B.PROVIDERS}, got {provider!r}")
+    checkpoint_root(manifest.sparkSession)
 
-    bad = M.bad_records(manifest)
+    # One parse of the manifest gives both the broken-record count and the
+    # per-id inventory; the digest (one row per id) is checkpointed and read
+    # by every later step.
+    digest = M.manifest_digest(manifest).checkpoint(eager=True)
+    n_bad = digest.agg(F.sum("bad")).first()[0] or 0
     result_quarantine = None
-    if strict:
-        n_bad = bad.count()
-        if n_bad:
-            raise BrokenManifestError(f"manifest holds {n_bad} broken records; see manifest_bad_records")
-    else:
-        if not bad.isEmpty():
-            result_quarantine = files.write_table(bad, os.path.join(output_dir, "quarantine"))
+    if n_bad and strict:
+        raise BrokenManifestError(f"manifest holds {n_bad} broken records; see manifest_bad_records")
+    if n_bad:
+        result_quarantine = files.write_table(M.bad_records(manifest), os.path.join(output_dir, "quarantine"))
 
     snapshot = files.write_manifest_snapshot(manifest, snapshot_dir) if snapshot_dir else None
 
     images = C.released_images(entities, imaging)
-    inventory = M.asset_inventory(M.usable_records(manifest))
-    full = B.shortlist(images, inventory)
-    kept = B.filter_provider(full, provider)
-    ranked = S.ordered_shortlist(kept)
-    rows = ranked.drop("rank")
-
-    stages = RP.stage_counts(manifest, images, full, provider)
+    inventory = M.inventory_of(digest)
+    stages = RP.stage_counts(manifest, B.with_asset_flags(images, inventory), provider)
     counted = {r["stage"]: r["n"] for r in stages.collect()}
     for stage, n in counted.items():
         log.info("stage %s: %d rows", stage, n)
     total = counted["after_provider"]
 
-    result = JobResult(rows=rows, stage_counts=stages, quarantine=result_quarantine, snapshot=snapshot)
+    kept = B.filter_provider(B.shortlist(images, inventory), provider)
+    result = JobResult(rows=kept, stage_counts=stages, quarantine=result_quarantine, snapshot=snapshot)
     if total == 0:
         log.info("no image needs work; no sheet written")
         return result
 
+    # Ranked once and checkpointed; the report, preview, sheet and sample all
+    # read that copy instead of recomputing the joins.
+    ranked = S.ordered_shortlist(kept)
+    rows = ranked.drop("rank")
+    result.rows = rows
     result.report = RP.backlog_report(rows)
     result.preview = RP.preview(rows)
     for r in result.report.collect():

@@ -115,6 +115,36 @@ def asset_inventory(usable: DataFrame) -> DataFrame:
     )
 
 
+def manifest_digest(manifest: DataFrame) -> DataFrame:
+    """Per id the inventory columns, plus ``bad``, the number of broken records,
+    all from one parse and one aggregation.
+
+    Records that are not usable group under a NULL or '' id, so the broken ones
+    are counted there; ``inventory_of(digest)`` keeps the usable ids.
+    """
+    parsed = parse_fields(
+        manifest,
+        [],
+        {
+            "id": lambda v: R.key_text(v, R.ID_KEY),
+            "has_thumbnail": lambda v: R.has_key(v, R.THUMBNAIL_KEY),
+            "has_minerva": lambda v: R.has_key(v, R.MINERVA_KEY),
+            "kind": R.kind,
+        },
+    )
+    return parsed.groupBy("id").agg(
+        F.bool_or("has_thumbnail").alias("has_thumbnail"),
+        F.bool_or("has_minerva").alias("has_minerva"),
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(F.col("kind") != F.lit(R.KIND_OK)).alias("bad"),
+    )
+
+
+def inventory_of(digest: DataFrame) -> DataFrame:
+    """The asset inventory held in a manifest digest."""
+    return digest.filter(F.col("id") != F.lit("")).select("id", "has_thumbnail", "has_minerva", "n_records")
+
+
 ASSET_INVENTORY_SQL = f"""
 SELECT id, bool_or(has_thumbnail) AS has_thumbnail, bool_or(has_minerva) AS has_minerva,
        count(*) AS n_records
@@ -139,6 +169,23 @@ def last_asset_uri(usable_with_uris: DataFrame) -> DataFrame:
     )
 
 
+def asset_summary(usable_with_uris: DataFrame) -> DataFrame:
+    """Inventory flags and last-record URIs of each id from one aggregation,
+    so a job that needs both reads and shuffles the manifest once."""
+    last = F.max(F.struct("pos", "thumbnail", "minerva")).alias("last")
+    return usable_with_uris.groupBy("id").agg(
+        F.bool_or("has_thumbnail").alias("has_thumbnail"),
+        F.bool_or("has_minerva").alias("has_minerva"),
+        last,
+    ).select(
+        "id",
+        "has_thumbnail",
+        "has_minerva",
+        F.col("last.thumbnail").alias("thumbnail_uri"),
+        F.col("last.minerva").alias("minerva_uri"),
+    )
+
+
 LAST_ASSET_URI_SQL = f"""
 SELECT id, max(pos) AS last_pos,
        arg_max_null(thumbnail, pos) AS thumbnail_uri,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rendertrack.functions.paths import bucket_of
+from rendertrack.functions.paths import bucket_of, cloud_provider
 from rendertrack.operators.grouping import count_rows, ranked_counts
 from rendertrack.operators.sampling import exact_sample
 from rendertrack.plans.backlog import SHORTLIST_SQL, with_asset_flags
@@ -173,31 +173,29 @@ ASSET_COVERAGE_BY_CENTER_SQL = _coverage_sql("center")
 ASSET_COVERAGE_BY_TYPE_SQL = _coverage_sql("type")
 
 
-def stage_counts(manifest: DataFrame, images: DataFrame, backlog: DataFrame, provider: str = "all") -> DataFrame:
+def stage_counts(manifest: DataFrame, flagged: DataFrame, provider: str = "all") -> DataFrame:
     """(stage, n) for the six stages of a run, all present even when 0.
 
-    Three global aggregates, each exactly one row, are stacked into rows. The
-    provider filter is counted with ``count_if`` inside the backlog aggregate,
-    so the backlog is scanned once.
+    ``flagged`` is every released image row with its missing-asset flags
+    (``with_asset_flags``), so released images, backlog, per-flag and
+    provider-filtered counts all come from one aggregate over one pass of the
+    catalog join; the manifest count is a second, single-row aggregate.
     """
-    records = manifest.agg(F.count(F.lit(1)).alias("n"))
-    released = images.agg(F.count(F.lit(1)).alias("n"))
-    kept = F.lit(True) if provider == "all" else F.col("cloud_provider") == F.lit(provider)
-    totals = backlog.agg(
-        F.count(F.lit(1)).alias("backlog"),
+    need = F.col("miniature") | F.col("minerva")
+    kept = need if provider == "all" else need & (cloud_provider(F.col("image")) == F.lit(provider))
+    totals = flagged.agg(
+        F.count(F.lit(1)).alias("released_images"),
+        F.count_if(need).alias("backlog"),
         F.count_if("miniature").alias("backlog_miniature"),
         F.count_if("minerva").alias("backlog_minerva"),
         F.count_if(kept).alias("after_provider"),
     )
-    stages = ("backlog", "backlog_miniature", "backlog_minerva", "after_provider")
+    stages = ("released_images", "backlog", "backlog_miniature", "backlog_minerva", "after_provider")
     stacked = totals.select(
         F.explode(F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("n")) for s in stages])).alias("s")
     ).select("s.stage", "s.n")
-    return (
-        records.select(F.lit("manifest_records").alias("stage"), "n")
-        .unionByName(released.select(F.lit("released_images").alias("stage"), "n"))
-        .unionByName(stacked)
-    )
+    records = manifest.agg(F.count(F.lit(1)).alias("n")).select(F.lit("manifest_records").alias("stage"), "n")
+    return records.unionByName(stacked)
 
 
 STAGE_COUNTS_SQL = f"""

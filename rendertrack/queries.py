@@ -167,8 +167,8 @@ def missing_minerva(spark: SparkSession, folder: str) -> DataFrame:
 def shortlist_with_uris(spark: SparkSession, folder: str) -> DataFrame:
     """The shortlist with the URIs of existing assets from each id's last record."""
     run = Backlog(spark, folder)
-    uris = M.last_asset_uri(M.usable_records(run.tables.manifest, with_uris=True))
-    return B.with_existing_uris(run.shortlist, uris)
+    summary = M.asset_summary(M.usable_records(run.tables.manifest, with_uris=True))
+    return B.shortlist_with_uris(run.images, summary)
 
 
 def backlog_progress(spark: SparkSession, folder: str, cut: int | None = None) -> DataFrame:
@@ -231,7 +231,7 @@ def asset_coverage_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, folder: str, provider: str = "all") -> DataFrame:
     run = Backlog(spark, folder)
-    return RP.stage_counts(run.tables.manifest, run.images, run.shortlist, provider)
+    return RP.stage_counts(run.tables.manifest, B.with_asset_flags(run.images, run.inventory), provider)
 
 
 def backlog_report(spark: SparkSession, folder: str, provider: str = "all") -> DataFrame:

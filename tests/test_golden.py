@@ -146,9 +146,8 @@ def test_last_record_wins(tables):
 
 def test_uris_attached_to_backlog(tables):
     entities, imaging, manifest = tables
-    backlog = B.shortlist(C.released_images(entities, imaging), M.asset_inventory(M.usable_records(manifest)))
-    uris = M.last_asset_uri(M.usable_records(manifest, with_uris=True))
-    rows = {(r["id"], r["image"]): r for r in B.with_existing_uris(backlog, uris).collect()}
+    summary = M.asset_summary(M.usable_records(manifest, with_uris=True))
+    rows = {(r["id"], r["image"]): r for r in B.shortlist_with_uris(C.released_images(entities, imaging), summary).collect()}
     assert len(rows) == 6
     assert rows[("syn2", "gs://b2/b.svs")]["miniature_uri"] == "t2-new"
     assert rows[("syn3", "s3://b1/c.ome.tiff")]["minerva_uri"] == "m3"
