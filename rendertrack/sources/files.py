@@ -11,6 +11,7 @@ since this write created it.
 
 from __future__ import annotations
 
+import fnmatch
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,6 +150,49 @@ class InvalidSheetError(ValueError):
     pass
 
 
+def read_sheet_folder(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """Every sheet file under ``folder`` (recursively) as (sheet, modified_at,
+    content): the shape of the stored-sheets table, so the same checks run on
+    files in storage. Each file is one row, read whole by one task.
+
+    Spark's file sources make no split for a zero-byte file, so such files
+    would vanish; they are added back from the folder listing with empty
+    content, since an empty sheet must be reported, not skipped.
+    """
+    found = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .load(folder)
+        .select(
+            F.col("path").alias("sheet"),
+            F.col("modificationTime").alias("modified_at"),
+            F.decode(F.col("content"), "UTF-8").alias("content"),
+        )
+    )
+    empty = _empty_files(spark, folder, pattern)
+    if not empty:
+        return found
+    listed = spark.createDataFrame(empty, "sheet string, modified_ms long").select(
+        "sheet", F.timestamp_millis("modified_ms").alias("modified_at"), F.lit("").alias("content")
+    )
+    return found.unionByName(listed)
+
+
+def _empty_files(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, int]]:
+    """(path, modification millis) of the zero-byte files matching ``pattern``."""
+    root, fs = _path(spark, folder)
+    found = []
+    entries = fs.listFiles(root, True)
+    while entries.hasNext():
+        status = entries.next()
+        path = status.getPath()
+        name = path.getName()
+        if status.getLen() == 0 and not name.startswith((".", "_")) and fnmatch.fnmatch(name, pattern):
+            found.append((fs.makeQualified(path).toString(), status.getModificationTime()))
+    return found
+
+
 def read_sheet_file(spark: SparkSession, path: str) -> DataFrame:
     """(sheet, content) of one file read whole; FileNotFoundError if absent."""
     try:

@@ -121,3 +121,18 @@ def test_written_sheet_reads_back(spark, tmp_path):
     assert open(target, newline="").read() == 'id,image\nsyn1,"a,b"\nsyn2,\n'
     stored = frame(spark, "sheet_files", [("s", None, open(target).read())])
     assert [r["image"] for r in S.samplesheet_rows(stored).orderBy("row_no").collect()] == ["a,b", None]
+
+
+def test_sheet_folder_reads_like_the_table(spark, tmp_path):
+    for name in ("good", "crlf_blank_no_final_newline", "zero_bytes", "unclosed"):
+        (tmp_path / "runs" / name).mkdir(parents=True)
+        (tmp_path / "runs" / name / "sheet.csv").write_bytes(SHEETS[name].encode())
+    (tmp_path / "runs" / "notes.txt").write_text("not a sheet")
+    stored = files.read_sheet_folder(spark, str(tmp_path))
+    got = {r["sheet"].split("/runs/")[1]: (r["passed"]) for r in S.samplesheet_checks(stored).filter("check = 'readable'").collect()}
+    assert got == {
+        "good/sheet.csv": True,
+        "crlf_blank_no_final_newline/sheet.csv": True,
+        "zero_bytes/sheet.csv": False,
+        "unclosed/sheet.csv": False,
+    }
