@@ -19,9 +19,11 @@ SHORTLIST_COLUMNS = IMAGE_COLUMNS + ["miniature", "minerva", "cloud_provider"]
 PROVIDERS = ("s3", "gs", "all")
 
 
-def with_asset_flags(images: DataFrame, inventory: DataFrame) -> DataFrame:
+def with_asset_flags(images: DataFrame, inventory: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Released images with ``miniature`` and ``minerva`` set when the asset is
-    still missing, i.e. no usable record of the id has its key."""
+    still missing, i.e. no usable record of the id has its key. Columns named
+    in ``keep`` that are not image columns are carried along."""
+    extra = [c for c in (keep or []) if c not in IMAGE_COLUMNS]
     inv = inventory.select(
         F.col("id").alias("_inv_id"),
         F.col("has_thumbnail").alias("_has_thumbnail"),
@@ -30,6 +32,7 @@ def with_asset_flags(images: DataFrame, inventory: DataFrame) -> DataFrame:
     joined = images.join(inv, images["id"] == inv["_inv_id"], "left")
     return joined.select(
         *IMAGE_COLUMNS,
+        *extra,
         (~F.coalesce(F.col("_has_thumbnail"), F.lit(False))).alias("miniature"),
         (~F.coalesce(F.col("_has_minerva"), F.lit(False))).alias("minerva"),
     )

@@ -42,13 +42,16 @@ def released_images(
     component: str = RELEASED_COMPONENT,
     excluded_assays: Sequence[str] = EXCLUDED_ASSAYS,
     excluded_centers: Sequence[str] = EXCLUDED_CENTERS,
+    entity_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Released images with path, H&E flag, conversion flag, assay and center.
 
     Every released entity row pairs with every metadata row of the same id, so
-    repeats on either side multiply; nothing is deduplicated.
+    repeats on either side multiply; nothing is deduplicated. Columns of the
+    entity row named in ``entity_columns`` (such as ``Release``) are kept
+    after the six image columns.
     """
-    ents = released_entities(entities, component).select("entityId")
+    ents = released_entities(entities, component).select("entityId", *entity_columns)
     meta = imaging.filter(
         F.col("entityId").isNotNull()
         & _passes_exclusions("Imaging_Assay_Type", excluded_assays)
@@ -61,6 +64,7 @@ def released_images(
         needs_conversion(F.col("Filename")).alias("convert"),
         F.col("Imaging_Assay_Type").alias("type"),
         F.col("Center").alias("center"),
+        *entity_columns,
     )
 
 

@@ -131,10 +131,10 @@ GROUP BY 1, 2
 
 
 def asset_coverage(images: DataFrame, inventory: DataFrame, key: str) -> DataFrame:
-    """Rendering progress per value of ``key`` ('center' or 'type') over all
-    released image rows: rows, with thumbnail, with story, with both, and the
-    share complete."""
-    flagged = with_asset_flags(images, inventory)
+    """Rendering progress per value of ``key`` ('center', 'type', or a kept
+    entity column such as 'Release') over all released image rows: rows, with
+    thumbnail, with story, with both, and the share complete."""
+    flagged = with_asset_flags(images, inventory, keep=[key])
     has_t = ~F.col("miniature")
     has_m = ~F.col("minerva")
     return (
@@ -249,3 +249,25 @@ UNION ALL SELECT 'total', 'minerva', (SELECT count(*) FILTER (WHERE minerva) FRO
 UNION ALL SELECT 'type', type, count(*) FROM s WHERE type IS NOT NULL GROUP BY type
 UNION ALL SELECT 'center', center, count(*) FROM s WHERE center IS NOT NULL GROUP BY center
 """
+
+
+RELEASE_PROGRESS_SQL = f"""
+WITH released_images AS (
+  SELECT e.entityId AS id, e.Release AS release
+  FROM entities e
+  JOIN imaging_level2 i ON e.entityId = i.entityId
+  WHERE e.Component = 'ImagingLevel2' AND i.Imaging_Assay_Type <> 'MERFISH' AND i.Center <> 'Pilot Program'
+),
+inventory AS ({ASSET_INVENTORY_SQL}),
+flagged AS (
+  SELECT r.release, coalesce(i.has_thumbnail, false) AS t, coalesce(i.has_minerva, false) AS m
+  FROM released_images r LEFT JOIN inventory i ON r.id = i.id
+)
+SELECT release, count(*) AS released,
+       count(*) FILTER (WHERE t) AS with_thumbnail,
+       count(*) FILTER (WHERE m) AS with_minerva,
+       count(*) FILTER (WHERE t AND m) AS complete,
+       CAST(count(*) FILTER (WHERE t AND m) AS DOUBLE) / count(*) AS done_share
+FROM flagged
+GROUP BY release
+"""

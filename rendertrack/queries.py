@@ -229,6 +229,16 @@ def asset_coverage_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return RP.asset_coverage(run.images, run.inventory, "type")
 
 
+def release_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Rendering progress per data release: released image rows of each
+    entity Release label, how many have a thumbnail, a story, both, and the
+    share that is done."""
+    t = Tables(spark, folder)
+    images = C.released_images(t.entities, t.imaging, entity_columns=["Release"])
+    inventory = M.asset_inventory(M.usable_records(t.manifest))
+    return RP.asset_coverage(images, inventory, "Release").withColumnRenamed("Release", "release")
+
+
 def stage_counts(spark: SparkSession, folder: str, provider: str = "all") -> DataFrame:
     run = Backlog(spark, folder)
     return RP.stage_counts(run.tables.manifest, B.with_asset_flags(run.images, run.inventory), provider)

@@ -60,6 +60,7 @@ CASES = {
     "asset_uri_upsert": (Q.asset_uri_upsert, M.LAST_ASSET_URI_SQL),
     "manifest_counts_stream": (Q.manifest_counts_stream, M.MANIFEST_COUNTS_SQL),
     "shortlist_stream": (Q.shortlist_stream, B.SHORTLIST_SQL),
+    "release_progress": (Q.release_progress, RP.RELEASE_PROGRESS_SQL),
 }
 
 
