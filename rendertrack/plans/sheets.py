@@ -9,12 +9,13 @@ driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rendertrack.functions import csvtext as CSV
 from rendertrack.operators.ranking import with_global_rank
 from rendertrack.plans.backlog import SHORTLIST_COLUMNS, SHORTLIST_SQL
+from rendertrack.sources.files import InvalidSheetError, read_sheet_file, write_lines_file
 
 REQUIRED_COLUMNS = ("id", "image")
 
@@ -249,8 +250,6 @@ def write_provider_sheets(backlog: DataFrame, output_dir: str) -> DataFrame:
     the run's first rank. Rows with no provider go to no sheet, and a provider
     with no rows gets neither a sheet nor a row.
     """
-    from rendertrack.sources.files import write_lines_file
-
     kept = backlog.filter(F.col("cloud_provider").isNotNull()).select(*SHORTLIST_COLUMNS)
     ranked = with_global_rank(kept, [F.col("cloud_provider").asc(), *sheet_order(kept)])
     runs = ranked.groupBy("cloud_provider").agg(
@@ -274,15 +273,13 @@ GROUP BY cloud_provider
 """
 
 
-def validate_sheet_file(spark, path: str) -> int:
+def validate_sheet_file(spark: SparkSession, path: str) -> int:
     """Check one sheet file before a launch and return its data row count.
 
     Raises FileNotFoundError when the file is missing, and ValueError starting
     'Invalid samplesheet format' when it is unreadable, lacks 'id' or 'image',
     or has no data row. Only the one-row status of the file reaches the driver.
     """
-    from rendertrack.sources.files import InvalidSheetError, read_sheet_file
-
     status = sheet_status(read_sheet_file(spark, path)).collect()
     # A zero-byte file reads as no row at all.
     if not status or not status[0]["readable"]:
