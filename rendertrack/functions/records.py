@@ -10,6 +10,8 @@ that value.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,10 +38,25 @@ def parse(record: Column) -> Column:
     return F.try_parse_json(record)
 
 
-def is_object(value: Column) -> Column:
-    """True when a parsed record is a JSON object (false for NULL input)."""
-    as_map = F.try_variant_get(value, "$", "map<string,variant>")
-    return F.coalesce(as_map.isNotNull(), F.lit(False))
+def starts_object(record: Column) -> Column:
+    """True when the text opens with '{' after JSON white space. For text that
+    parses, this is exactly the test for an object, and far cheaper than
+    converting the parsed value."""
+    return F.coalesce(record.rlike(r"^[ \t\r\n]*\{"), F.lit(False))
+
+
+@dataclass(frozen=True)
+class Parsed:
+    """A parsed record: its VARIANT (NULL when not JSON) and whether it is a
+    JSON object."""
+
+    value: Column
+    is_object: Column
+
+
+def parsed(record: Column) -> Parsed:
+    value = parse(record)
+    return Parsed(value, value.isNotNull() & starts_object(record))
 
 
 def has_key(value: Column, key: str) -> Column:
@@ -53,17 +70,19 @@ def key_text(value: Column, key: str) -> Column:
     return F.try_variant_get(value, _path(key), "string")
 
 
-def kind(value: Column) -> Column:
+def kind(rec: Parsed) -> Column:
     """Classify a parsed record as ok, no_synid, not_object or malformed."""
     return (
-        F.when(value.isNull(), F.lit(KIND_MALFORMED))
-        .when(~is_object(value), F.lit(KIND_NOT_OBJECT))
-        .when(~has_key(value, ID_KEY), F.lit(KIND_NO_ID))
+        F.when(rec.value.isNull(), F.lit(KIND_MALFORMED))
+        .when(~rec.is_object, F.lit(KIND_NOT_OBJECT))
+        .when(~has_key(rec.value, ID_KEY), F.lit(KIND_NO_ID))
         .otherwise(F.lit(KIND_OK))
     )
 
 
-def asset_uri(value: Column, key: str) -> Column:
+def asset_uri(rec: Parsed, key: str) -> Column:
     """URI under an asset key: '' when the key is absent, NULL when its value is
     null or the record is not an object."""
-    return F.when(is_object(value), F.when(has_key(value, key), key_text(value, key)).otherwise(F.lit("")))
+    return F.when(
+        rec.is_object, F.when(has_key(rec.value, key), key_text(rec.value, key)).otherwise(F.lit(""))
+    )

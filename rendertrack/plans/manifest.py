@@ -49,28 +49,30 @@ WHERE r.usable
 
 def parse_fields(manifest: DataFrame, keep: list[str], fields: dict) -> DataFrame:
     """Parse each record once and derive ``fields`` (name -> function of the
-    parsed value) from that one parse.
+    parsed record, an ``R.Parsed``) from that one parse.
 
     The fields are produced by a generator over a one-element array. Catalyst
     pushes a filter through a projection by copying the projected expression
     into it, which would parse every record a second time; it does not push a
     filter on generated columns below the generator, so the parse stays single.
     """
-    parsed = manifest.select(*keep, R.parse(F.col("record")).alias("_v"))
-    v = F.col("_v")
-    row = F.struct(*[fn(v).alias(name) for name, fn in fields.items()])
-    return parsed.select(*keep, F.inline(F.array(row)))
+    staged = manifest.select(
+        *keep, R.parse(F.col("record")).alias("_v"), R.starts_object(F.col("record")).alias("_o")
+    )
+    rec = R.Parsed(F.col("_v"), F.col("_v").isNotNull() & F.col("_o"))
+    row = F.struct(*[fn(rec).alias(name) for name, fn in fields.items()])
+    return staged.select(*keep, F.inline(F.array(row)))
 
 
 def manifest_records(manifest: DataFrame) -> DataFrame:
     """One row per manifest row: its kind, id text, usability, asset-key
     presence and asset URIs."""
 
-    def synid(v):
-        return F.when(R.is_object(v), R.key_text(v, R.ID_KEY))
+    def synid(rec):
+        return F.when(rec.is_object, R.key_text(rec.value, R.ID_KEY))
 
-    def usable(v):
-        return (R.kind(v) == R.KIND_OK) & F.coalesce(synid(v) != F.lit(""), F.lit(False))
+    def usable(rec):
+        return (R.kind(rec) == R.KIND_OK) & F.coalesce(synid(rec) != F.lit(""), F.lit(False))
 
     return parse_fields(
         manifest,
@@ -79,10 +81,10 @@ def manifest_records(manifest: DataFrame) -> DataFrame:
             "kind": R.kind,
             "synid": synid,
             "usable": usable,
-            "has_thumbnail": lambda v: R.is_object(v) & R.has_key(v, R.THUMBNAIL_KEY),
-            "has_minerva": lambda v: R.is_object(v) & R.has_key(v, R.MINERVA_KEY),
-            "thumbnail": lambda v: R.asset_uri(v, R.THUMBNAIL_KEY),
-            "minerva": lambda v: R.asset_uri(v, R.MINERVA_KEY),
+            "has_thumbnail": lambda rec: rec.is_object & R.has_key(rec.value, R.THUMBNAIL_KEY),
+            "has_minerva": lambda rec: rec.is_object & R.has_key(rec.value, R.MINERVA_KEY),
+            "thumbnail": lambda rec: R.asset_uri(rec, R.THUMBNAIL_KEY),
+            "minerva": lambda rec: R.asset_uri(rec, R.MINERVA_KEY),
         },
     )
 
@@ -95,13 +97,13 @@ def usable_records(manifest: DataFrame, *, with_uris: bool = False) -> DataFrame
     usability rule.
     """
     fields = {
-        "id": lambda v: R.key_text(v, R.ID_KEY),
-        "has_thumbnail": lambda v: R.has_key(v, R.THUMBNAIL_KEY),
-        "has_minerva": lambda v: R.has_key(v, R.MINERVA_KEY),
+        "id": lambda rec: R.key_text(rec.value, R.ID_KEY),
+        "has_thumbnail": lambda rec: R.has_key(rec.value, R.THUMBNAIL_KEY),
+        "has_minerva": lambda rec: R.has_key(rec.value, R.MINERVA_KEY),
     }
     if with_uris:
-        fields["thumbnail"] = lambda v: R.asset_uri(v, R.THUMBNAIL_KEY)
-        fields["minerva"] = lambda v: R.asset_uri(v, R.MINERVA_KEY)
+        fields["thumbnail"] = lambda rec: R.asset_uri(rec, R.THUMBNAIL_KEY)
+        fields["minerva"] = lambda rec: R.asset_uri(rec, R.MINERVA_KEY)
     return parse_fields(manifest, ["pos"], fields).filter(F.col("id") != F.lit(""))
 
 
@@ -126,9 +128,9 @@ def manifest_digest(manifest: DataFrame) -> DataFrame:
         manifest,
         [],
         {
-            "id": lambda v: R.key_text(v, R.ID_KEY),
-            "has_thumbnail": lambda v: R.has_key(v, R.THUMBNAIL_KEY),
-            "has_minerva": lambda v: R.has_key(v, R.MINERVA_KEY),
+            "id": lambda rec: R.key_text(rec.value, R.ID_KEY),
+            "has_thumbnail": lambda rec: R.has_key(rec.value, R.THUMBNAIL_KEY),
+            "has_minerva": lambda rec: R.has_key(rec.value, R.MINERVA_KEY),
             "kind": R.kind,
         },
     )
@@ -235,7 +237,9 @@ WHERE r.kind <> 'ok'
 def manifest_key_counts(manifest: DataFrame) -> DataFrame:
     """Profile of the top-level keys of object records: how many objects carry
     each key, and how many hold null or '' under it."""
-    as_map = F.try_variant_get(R.parse(F.col("record")), "$", "map<string,variant>")
+    rec = R.parsed(F.col("record"))
+    # Only objects are converted to a map of their top-level entries.
+    as_map = F.when(rec.is_object, F.try_variant_get(rec.value, "$", "map<string,variant>"))
     entries = manifest.select(F.explode(as_map).alias("key", "value"))
     value = F.col("value")
     return entries.groupBy("key").agg(
