@@ -184,47 +184,59 @@ def backlog_progress(spark: SparkSession, folder: str, cut: int | None = None) -
 
 
 def backlog_totals(spark: SparkSession, folder: str, provider: str = "all") -> DataFrame:
+    """Backlog rows, rows needing a thumbnail and rows needing a story, after
+    the provider filter; one row, zeros for an empty backlog."""
     return RP.backlog_totals(B.filter_provider(Backlog(spark, folder).shortlist, provider))
 
 
 def backlog_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Backlog rows next to the exact number of distinct image ids (they differ when metadata fans out)."""
     return RP.backlog_distinct_ids(Backlog(spark, folder).shortlist)
 
 
 def approx_backlog_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct image ids in the backlog from a mergeable sketch."""
     return M.approx_distinct_ids(Backlog(spark, folder).shortlist)
 
 
 def counts_by_type(spark: SparkSession, folder: str, provider: str = "all") -> DataFrame:
+    """Backlog rows per assay type, largest first, with rank."""
     return RP.counts_by_type(B.filter_provider(Backlog(spark, folder).shortlist, provider))
 
 
 def counts_by_center(spark: SparkSession, folder: str, provider: str = "all") -> DataFrame:
+    """Backlog rows per submitting center, largest first, with rank."""
     return RP.counts_by_center(B.filter_provider(Backlog(spark, folder).shortlist, provider))
 
 
 def counts_by_provider(spark: SparkSession, folder: str) -> DataFrame:
+    """Backlog rows per cloud provider, unknown providers as their own group, with per-asset counts."""
     return RP.counts_by_provider(Backlog(spark, folder).shortlist)
 
 
 def counts_by_center_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Backlog rows per (center, assay type), with per-asset counts."""
     return RP.counts_by_center_type(Backlog(spark, folder).shortlist)
 
 
 def backlog_by_format(spark: SparkSession, folder: str) -> DataFrame:
+    """Backlog rows per (H&E, conversion) pair, to size rendering and conversion work."""
     return RP.backlog_by_format(Backlog(spark, folder).shortlist)
 
 
 def backlog_by_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """Backlog rows per (provider, bucket), to plan reading the images bucket by bucket."""
     return RP.backlog_by_bucket(Backlog(spark, folder).shortlist)
 
 
 def asset_coverage_by_center(spark: SparkSession, folder: str) -> DataFrame:
+    """Rendering progress per center over all released image rows."""
     run = Backlog(spark, folder)
     return RP.asset_coverage(run.images, run.inventory, "center")
 
 
 def asset_coverage_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Rendering progress per assay type over all released image rows."""
     run = Backlog(spark, folder)
     return RP.asset_coverage(run.images, run.inventory, "type")
 
@@ -240,6 +252,7 @@ def release_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_counts(spark: SparkSession, folder: str, provider: str = "all") -> DataFrame:
+    """Row counts at each stage of a run, from manifest records to the provider-filtered backlog."""
     run = Backlog(spark, folder)
     return RP.stage_counts(run.tables.manifest, B.with_asset_flags(run.images, run.inventory), provider)
 
@@ -254,6 +267,7 @@ def backlog_report(spark: SparkSession, folder: str, provider: str = "all") -> D
 
 
 def backlog_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to five backlog rows labelled for display."""
     return RP.preview(Backlog(spark, folder).shortlist)
 
 
@@ -367,6 +381,7 @@ def shortlist_job(
 
 
 def _manifest_as_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's manifest table read as a stream."""
     return MS.manifest_stream(spark, folder, file_filter=f"{MANIFEST}.parquet")
 
 
@@ -375,7 +390,9 @@ def inventory_upsert(spark: SparkSession, folder: str, output_dir: str | None =
     root = output_dir or fresh_folder(spark, "inventory-upsert")
     out = MS.start_inventory_upsert(_manifest_as_stream(spark, folder), f"{root}/inventory", f"{root}/checkpoint")
     out.query.awaitTermination()
-    return out.result() if out.table.versions() else M.asset_inventory(M.usable_records(Tables(spark, folder).manifest.limit(0)))
+    if out.table.versions():
+        return out.result()
+    return M.asset_inventory(M.usable_records(Tables(spark, folder).manifest.limit(0)))
 
 
 def asset_uri_upsert(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:

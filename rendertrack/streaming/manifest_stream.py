@@ -78,7 +78,9 @@ def start_inventory_upsert(
     return StreamOutput(_start(inventory, "update", checkpoint, merge, trigger), table)
 
 
-def start_uri_upsert(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamOutput:
+def start_uri_upsert(
+    stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamOutput:
     """Keep each id's latest asset URIs (by manifest position). The state is a
     maximum, so replayed records change nothing and no deduplication is
     needed; a late record with a smaller position never wins."""
