@@ -80,15 +80,31 @@ def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet")
 
 
 class Tables:
-    """The five tables of one deployment, read lazily from a folder that holds
-    them as ``<name>.parquet``."""
-
-    def __init__(self, spark: SparkSession, folder: str):
+    """The five tables of one deployment, read lazily.
+
+    By default each table is the Parquet data at ``<folder>/<name>.parquet``.
+    With ``fmt`` another file format is read the same way; with ``database``
+    the tables are catalog tables ``<database>.<name>``, from which only the
+    declared columns are selected, cast to their declared types.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, *, fmt: str = "parquet", database: str | None = None
+    ):
+        if (folder is None) == (database is None):
+            raise ValueError("give either a folder or a database")
         self.spark = spark
         self.folder = folder
+        self.fmt = fmt
+        self.database = database
 
     def _read(self, name: str) -> DataFrame:
-        return read_table(self.spark, table_path(self.folder, name), name)
+        if self.database is not None:
+            table = self.spark.table(f"{self.database}.{name}")
+            return table.select(*[table[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+        suffix = "" if self.fmt == "parquet" else f".{self.fmt}"
+        path = table_path(self.folder, name) if not suffix else os.path.join(self.folder, f"{name}{suffix}")
+        return read_table(self.spark, path, name, self.fmt)
 
     @property
     def entities(self) -> DataFrame:
