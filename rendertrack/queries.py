@@ -19,7 +19,7 @@ from rendertrack.plans import report as RP
 from rendertrack.plans import sheets as S
 from rendertrack.sources import files
 from rendertrack.sources.locations import fresh_folder
-from rendertrack.sources.tables import MANIFEST, Tables
+from rendertrack.sources.tables import MANIFEST, Tables, table_path
 from rendertrack.streaming import manifest_stream as MS
 
 
@@ -381,7 +381,14 @@ def shortlist_job(
 
 
 def _manifest_as_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's manifest table read as a stream."""
+    """The folder's manifest table read as a stream: the table's own folder
+    when it is stored as one, else the single file picked out of ``folder``."""
+    path = table_path(folder, MANIFEST)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(hpath).isDirectory():
+        return MS.manifest_stream(spark, path)
     return MS.manifest_stream(spark, folder, file_filter=f"{MANIFEST}.parquet")
 
 

@@ -126,3 +126,15 @@ def test_merge_applied_twice_changes_nothing(spark):
     assert merge_by_key(table, update, "id", 1)
     assert not merge_by_key(table, update, "id", 1)
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 2), ("c", 1)]
+
+
+def test_stream_jobs_read_a_table_stored_as_a_folder(spark, tmp_path):
+    from rendertrack import queries as Q
+
+    folder = str(tmp_path)
+    rows = [(p, r, None) for p, r in FIRST + SECOND[1:]]
+    for name, data in (("entities", ENTITIES), ("imaging_level2", IMAGING), ("asset_manifest", rows)):
+        frame(spark, name, data).repartition(3).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    expected = Q.shortlist(spark, folder)
+    assert bag(Q.shortlist_stream(spark, folder)) == bag(expected)
+    assert bag(Q.inventory_upsert(spark, folder)) == bag(Q.asset_inventory(spark, folder))
