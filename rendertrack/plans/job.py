@@ -19,10 +19,10 @@ import logging
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rendertrack.operators.sampling import exact_sample, hashed_order
+from rendertrack.operators.sampling import ranked_sample
 from rendertrack.plans import backlog as B
 from rendertrack.plans import catalog as C
 from rendertrack.plans import manifest as M
@@ -58,11 +58,8 @@ class JobResult:
 
 
 def sample_lines(backlog: DataFrame, n: int, seed: int = SAMPLE_SEED) -> DataFrame:
-    """CSV lines of an n-row sample, in the order the rows were drawn. The
-    sample is at most n rows (one partition after the top-k), so numbering it
-    with a window keeps the work bounded by n."""
-    picked = exact_sample(backlog.select(*B.SHORTLIST_COLUMNS), n, seed)
-    ranked = picked.withColumn("rank", F.row_number().over(Window.orderBy(*hashed_order(picked, seed))))
+    """CSV lines of an n-row sample, in the order the rows were drawn."""
+    ranked = ranked_sample(backlog.select(*B.SHORTLIST_COLUMNS), n, seed)
     return S.csv_lines(ranked, always_header=True)
 
 

@@ -62,3 +62,16 @@ def test_ranked_counts_breaks_ties_by_value(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",), ("c",), (None,)], "t string")
     got = [tuple(r) for r in ranked_counts(df, "t").orderBy("rank").collect()]
     assert got == [("c", 2, 1), ("a", 1, 2), ("b", 1, 3)]
+
+
+def test_large_samples_use_the_distributed_rank(spark, monkeypatch):
+    from rendertrack.operators import sampling
+
+    rows = random_rows(300, 11) + [("dup", 1)] * 30
+    df = spark.createDataFrame(rows, "k string, v int").repartition(7)
+    small = sorted((tuple(r) for r in exact_sample(df, 40, seed=2).collect()), key=str)
+    monkeypatch.setattr(sampling, "TOP_K_ROWS", 5)
+    large = sorted((tuple(r) for r in exact_sample(df, 40, seed=2).collect()), key=str)
+    assert large == small
+    ranks = sorted(r["rank"] for r in sampling.ranked_sample(df, 40, seed=2).collect())
+    assert ranks == list(range(1, 41))
