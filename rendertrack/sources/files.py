@@ -2,11 +2,10 @@
 snapshot, and single sheets checked before a launch.
 
 Writers never delete what they did not make. Output goes first to a staging
-folder created for this write; it is then published under the target name.
-A single file replaces an older file of that name with one atomic rename; a
-folder that already exists is moved aside (kept, under a ``.replaced-`` name)
-before the new one takes its place. The staging folder is removed afterwards,
-since this write created it.
+folder created for this write; it is then published under the target name by
+a rename. A file or folder already at the target is moved aside first (kept,
+under a ``.replaced-`` name), so readers of the target see only the new
+output. The staging folder is removed afterwards, since this write created it.
 """
 
 from __future__ import annotations
@@ -38,33 +37,35 @@ def _staging(path: str) -> str:
 
 
 def publish_file(spark: SparkSession, staging_dir: str, target: str) -> str:
-    """Move the single part file of ``staging_dir`` to ``target``, replacing an
-    older file there atomically, then remove the staging folder."""
-    jvm, conf = _hadoop(spark)
+    """Move the single part file of ``staging_dir`` to ``target`` and remove
+    the staging folder. An older file at ``target`` is moved aside first."""
+    jvm, _ = _hadoop(spark)
     staging, fs = _path(spark, staging_dir)
     parts = [s.getPath() for s in fs.listStatus(staging) if s.getPath().getName().startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected one part file in {staging_dir}, found {len(parts)}")
     dest = jvm.org.apache.hadoop.fs.Path(target)
+    _move_aside(jvm, fs, dest, target)
     fs.mkdirs(dest.getParent())
-    ctx = jvm.org.apache.hadoop.fs.FileContext.getFileContext(dest.toUri(), conf)
-    rename = jvm.org.apache.hadoop.fs.Options.Rename
-    options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
-    ctx.rename(parts[0], dest, options)
+    if not fs.rename(parts[0], dest):
+        raise RuntimeError(f"could not publish {staging_dir} as {target}")
     fs.delete(staging, True)
     return target
 
 
+def _move_aside(jvm, fs, dest, target: str) -> None:
+    if fs.exists(dest):
+        aside = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}")
+        if not fs.rename(dest, aside):
+            raise RuntimeError(f"could not move {target} aside")
+
+
 def publish_folder(spark: SparkSession, staging_dir: str, target: str) -> str:
     """Rename ``staging_dir`` to ``target``; an existing target is moved aside."""
     jvm, _ = _hadoop(spark)
     staging, fs = _path(spark, staging_dir)
     dest = jvm.org.apache.hadoop.fs.Path(target)
-    if fs.exists(dest):
-        aside = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}")
-        if not fs.rename(dest, aside):
-            raise RuntimeError(f"could not move {target} aside")
+    _move_aside(jvm, fs, dest, target)
     fs.mkdirs(dest.getParent())
     if not fs.rename(staging, dest):
         raise RuntimeError(f"could not publish {staging_dir} as {target}")

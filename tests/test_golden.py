@@ -188,4 +188,5 @@ def test_rerun_writes_the_same_sheet(tables, out_dir):
     J.run_shortlist(entities, imaging, manifest, out_dir)
     with open(os.path.join(out_dir, J.FULL_SHEET), newline="") as fh:
         assert fh.read() == EXPECTED_SHEET
-    assert visible(out_dir) == [J.FULL_SHEET]
+    shown = visible(out_dir)
+    assert shown[0] == J.FULL_SHEET and len(shown) == 2 and shown[1].startswith(J.FULL_SHEET + ".replaced-")
