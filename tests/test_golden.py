@@ -190,3 +190,28 @@ def test_rerun_writes_the_same_sheet(tables, out_dir):
         assert fh.read() == EXPECTED_SHEET
     shown = visible(out_dir)
     assert shown[0] == J.FULL_SHEET and len(shown) == 2 and shown[1].startswith(J.FULL_SHEET + ".replaced-")
+
+
+def test_provider_run_writes_only_that_provider(tables, out_dir):
+    entities, imaging, manifest = tables
+    result = J.run_shortlist(entities, imaging, manifest, out_dir, provider="s3", sample_size=2)
+    with open(os.path.join(out_dir, J.FULL_SHEET), newline="") as fh:
+        lines = fh.read().split("\n")
+    expected = [l for l in EXPECTED_SHEET.split("\n")[1:-1] if l.endswith(",s3")]
+    assert lines[0] == EXPECTED_SHEET.split("\n")[0] and lines[1:-1] == expected
+    counts = {r["stage"]: r["n"] for r in result.stage_counts.collect()}
+    assert counts == {
+        "manifest_records": 11, "released_images": 9, "backlog": 6,
+        "backlog_miniature": 5, "backlog_minerva": 5, "after_provider": 3,
+    }
+    assert result.written[1].endswith("backlog-sample2.csv")
+
+
+def test_snapshot_keeps_every_record(spark, tables, out_dir):
+    from rendertrack.sources import files
+
+    entities, imaging, manifest = tables
+    target = os.path.join(out_dir, "snapshot")
+    J.run_shortlist(entities, imaging, manifest, out_dir, snapshot_dir=target)
+    back = {r["pos"]: r["record"] for r in files.read_manifest_snapshot(spark, target).collect()}
+    assert back == {i + 1: r for i, r in enumerate(RECORDS)}
