@@ -119,10 +119,11 @@ def run_shortlist(
     for r in result.preview.collect():
         log.info("  %s", r["label"])
 
-    result.written.append(files.write_lines_file(S.csv_lines(ranked), os.path.join(output_dir, FULL_SHEET)))
+    full = os.path.join(output_dir, FULL_SHEET)
+    result.written.append(files.write_sheet(S.csv_lines(ranked), full, total))
     if total > sample_size:
         target = os.path.join(output_dir, sample_sheet_name(sample_size))
-        result.written.append(files.write_lines_file(sample_lines(rows, sample_size), target))
+        result.written.append(files.write_sheet(sample_lines(rows, sample_size), target, sample_size))
     else:
         log.info("backlog has %d rows, no sample sheet of %d needed", total, sample_size)
     return result

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rendertrack.functions import csvtext as CSV
 from rendertrack.operators.ranking import with_global_rank
 from rendertrack.plans.backlog import SHORTLIST_COLUMNS, SHORTLIST_SQL
-from rendertrack.sources.files import InvalidSheetError, read_sheet_file, write_lines_file
+from rendertrack.sources.files import InvalidSheetError, read_sheet_file, write_sheet
 
 REQUIRED_COLUMNS = ("id", "image")
 
@@ -261,7 +261,8 @@ def write_provider_sheets(backlog: DataFrame, output_dir: str) -> DataFrame:
         own = ranked.filter(F.col("cloud_provider") == F.lit(provider)).withColumn(
             "rank", F.col("rank") - F.lit(run["_first"]) + F.lit(1)
         )
-        write_lines_file(csv_lines(own), f"{output_dir.rstrip('/')}/{provider_sheet_name(provider)}")
+        target = f"{output_dir.rstrip('/')}/{provider_sheet_name(provider)}"
+        write_sheet(csv_lines(own), target, run["rows"])
     return runs.select("cloud_provider", "rows")
 
 

@@ -2,8 +2,10 @@
 
 Each function takes a SparkSession and a folder that holds the tables as
 ``<name>.parquet`` (entities, imaging_level2, asset_manifest, sheet_files,
-launch_requests) and returns a DataFrame. Nothing is collected to the driver;
-the caller decides how to act on the result.
+launch_requests) and returns a DataFrame. Only single-row figures that steer
+a job (a row count, a cut position, the providers present) reach the driver;
+jobs that write files do so before returning, and the caller decides how to
+act on the result.
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ from rendertrack.streaming import manifest_stream as MS
 
 
 class Backlog:
-    """The DataFrames one backlog run is built from, defined once so that every
-    report over the same folder shares one plan for each of them."""
+    """The DataFrames a backlog report is built from, read from one folder:
+    released images, usable manifest records, the inventory and the backlog."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.tables = Tables(spark, folder)
@@ -282,10 +284,12 @@ def ordered_shortlist(spark: SparkSession, folder: str) -> DataFrame:
 def samplesheet_csv(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """The full sheet's CSV lines; the sheet file is written as a side effect
     (nothing is written for an empty backlog)."""
-    lines = S.csv_lines(S.ordered_shortlist(Backlog(spark, folder).shortlist))
-    if not lines.isEmpty():
+    ranked = S.ordered_shortlist(Backlog(spark, folder).shortlist)
+    lines = S.csv_lines(ranked)
+    rows = ranked.count()
+    if rows:
         out = output_dir or fresh_folder(spark, "samplesheet")
-        files.write_lines_file(lines, f"{out}/{J.FULL_SHEET}")
+        files.write_sheet(lines, f"{out}/{J.FULL_SHEET}", rows)
     return lines
 
 
@@ -302,7 +306,7 @@ def backlog_sample(
         return backlog.limit(0)
     sample = exact_sample(backlog, n, J.SAMPLE_SEED)
     out = output_dir or fresh_folder(spark, "samplesheet")
-    files.write_lines_file(J.sample_lines(backlog, n), f"{out}/{J.sample_sheet_name(n)}")
+    files.write_sheet(J.sample_lines(backlog, n), f"{out}/{J.sample_sheet_name(n)}", n)
     return sample
 
 

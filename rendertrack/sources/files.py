@@ -106,6 +106,20 @@ def write_table(frame: DataFrame, target: str) -> str:
     return publish_folder(frame.sparkSession, staging, target)
 
 
+# A sheet of up to this many rows is written as one file, the form a renderer
+# reads; the last step of that write runs in one task. A larger sheet is
+# written as a folder of ordered part files by all tasks at once.
+SINGLE_FILE_ROWS = 1_000_000
+
+
+def write_sheet(lines: DataFrame, target: str, rows: int) -> str:
+    """Write a sheet's (line_no, line) rows: one file when it has at most
+    ``SINGLE_FILE_ROWS`` data rows, else a folder of ordered parts."""
+    if rows <= SINGLE_FILE_ROWS:
+        return write_lines_file(lines, target)
+    return write_lines_folder(lines, target)
+
+
 # Manifest snapshot: JSON Lines, one record per line in position order. A
 # record that parses is kept as written, its line breaks (white space between
 # JSON tokens) turned into spaces, so keys, key order and null values stay; a

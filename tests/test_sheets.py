@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from rendertrack.plans import sheets as S
@@ -136,3 +138,15 @@ def test_sheet_folder_reads_like_the_table(spark, tmp_path):
         "zero_bytes/sheet.csv": False,
         "unclosed/sheet.csv": False,
     }
+
+
+def test_large_sheets_become_a_folder_of_ordered_parts(spark, tmp_path, monkeypatch):
+    lines = spark.createDataFrame(
+        [(i, f"row{i}") for i in range(1, 200)], "line_no long, line string"
+    ).repartition(5)
+    monkeypatch.setattr(files, "SINGLE_FILE_ROWS", 50)
+    target = str(tmp_path / "big.csv")
+    files.write_sheet(lines, target, 198)
+    parts = sorted(p for p in os.listdir(target) if p.startswith("part-"))
+    text = "".join(open(os.path.join(target, p)).read() for p in parts)
+    assert text == "".join(f"row{i}\n" for i in range(1, 200))
