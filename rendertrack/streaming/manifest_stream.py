@@ -5,9 +5,9 @@ in any order and possibly more than once. Spark's state store does the
 exactly-once work: ``dropDuplicates(["pos"])`` keeps one copy of each record
 however often it is delivered, and the per-id aggregations keep their running
 values in state that the checkpoint restores after a stop. Each micro-batch
-then merges the changed rows into a versioned table (see ``versioned``),
-which is idempotent per batch id, so a batch replayed after a failure changes
-nothing.
+then merges the changed rows into a versioned table (see ``versioned``):
+only the hash buckets holding changed keys are rewritten, and the commit is
+idempotent per batch id, so a batch replayed after a failure changes nothing.
 
 Deduplication state holds one key per record position. There is no event-time
 bound that would let it expire (records can be logged days late, or without a
@@ -57,8 +57,23 @@ class StreamOutput:
         return self.table.read()
 
 
+def _persisted(handler):
+    """Run ``handler`` on a persisted copy of the micro-batch: a merge reads
+    the batch more than once, and the batch must not be recomputed."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def _start(frame: DataFrame, mode: str, checkpoint: str, handler, trigger: dict | None) -> StreamingQuery:
-    writer = frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
+    writer = frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+    writer = writer.foreachBatch(_persisted(handler))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
 
@@ -69,7 +84,7 @@ def start_inventory_upsert(
     """Keep a per-id asset inventory (id, has_thumbnail, has_minerva,
     n_records) up to date. Flags only turn true; each record counts once."""
     spark = stream.sparkSession
-    table = VersionedTable(spark, table_path)
+    table = VersionedTable(spark, table_path, key="id")
     inventory = M.asset_inventory(M.usable_records(distinct_records(stream)))
 
     def merge(updates: DataFrame, batch_id: int) -> None:
@@ -85,7 +100,7 @@ def start_uri_upsert(
     maximum, so replayed records change nothing and no deduplication is
     needed; a late record with a smaller position never wins."""
     spark = stream.sparkSession
-    table = VersionedTable(spark, table_path)
+    table = VersionedTable(spark, table_path, key="id")
     uris = M.last_asset_uri(M.usable_records(stream, with_uris=True))
 
     def merge(updates: DataFrame, batch_id: int) -> None:
@@ -158,16 +173,13 @@ def start_backlog(
     query whose file sink is exactly-once on its own.
     """
     spark = stream.sparkSession
-    table = VersionedTable(spark, backlog_path)
+    table = VersionedTable(spark, backlog_path, key="id")
     start = initial_backlog(images)
     records = distinct_records(stream)
     inventory = M.asset_inventory(M.usable_records(records))
 
     def merge(updates: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
-            return
-        current = table.read(before=batch_id)
-        table.commit(flag_backlog(start if current is None else current, updates), batch_id)
+        table.apply(updates, batch_id, flag_backlog, start=start)
 
     backlog_query = _start(inventory, "update", f"{checkpoint}/backlog", merge, trigger)
     bad = M.bad_records(records)

@@ -1,11 +1,16 @@
 """A keyed table kept as numbered versions, for idempotent micro-batch merges.
 
 Without a table format that has MERGE, an upsert is written as a new version
-of the table: ``<path>/v=<batch_id>``. A version is written to a staging folder
-and then renamed into place, so it appears whole or not at all. A micro-batch
-that runs again after a failure finds its version already there and does
-nothing, so a batch applied twice leaves the table unchanged. Readers take the
-highest version.
+``<path>/v=<batch_id>``. Rows are split into buckets by a hash of the key, and
+a version holds only the buckets its batch changed (``b=<n>`` folders) plus a
+small ``_buckets.json`` naming, for every bucket, the version that holds its
+current rows. A micro-batch therefore rewrites only the buckets its keys fall
+into, not the whole table.
+
+A version is written to a staging folder and renamed into place, so it
+appears whole or not at all. A micro-batch that runs again after a failure
+finds its version already there and does nothing, so a batch applied twice
+leaves the table unchanged. Readers follow the highest version's bucket map.
 
 Older versions are left in place; they are the table's history and can be
 removed by a retention job that owns the folder.
@@ -13,18 +18,29 @@ removed by a retention job that owns the folder.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v=(\d+)$")
+_BUCKET = re.compile(r"^b=(\d+)$")
+MAP_FILE = "_buckets.json"
+BUCKET_COL = "b"
 
 
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, key: str | None = None, buckets: int = 64):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+
+    # Files
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
@@ -51,23 +67,73 @@ class VersionedTable:
         candidates = [v for v in self.versions() if before is None or v < before]
         return candidates[-1] if candidates else None
 
-    def read(self, before: int | None = None) -> DataFrame | None:
+    def has(self, version: int) -> bool:
+        return version in self.versions()
+
+    def _bucket_map(self, version: int) -> dict:
+        jvm, _, fs = self._fs()
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.version_path(version)}/{MAP_FILE}"))
+        try:
+            data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return json.loads(data)
+
+    # Reading
+
+    def read(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame | None:
+        """The table as of the latest version (below ``before``), optionally
+        only some buckets; None when there is no version yet."""
         version = self.latest(before)
         if version is None:
             return None
-        return self.spark.read.parquet(self.version_path(version))
+        layout = self._bucket_map(version)
+        schema = T.StructType.fromJson(layout["schema"])
+        held = {int(b): v for b, v in layout["buckets"].items()}
+        wanted = held if buckets is None else {b: v for b, v in held.items() if b in set(buckets)}
+        if not wanted:
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.version_path(v)}/{BUCKET_COL}={b}" for b, v in sorted(wanted.items())]
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def has(self, version: int) -> bool:
-        return version in self.versions()
+    # Writing
+
+    def bucket_of(self, key_col: str | None = None):
+        return F.pmod(F.xxhash64(F.col(key_col or self.key)), F.lit(self.buckets))
 
-    def commit(self, frame: DataFrame, version: int) -> bool:
+    def commit(self, frame: DataFrame, version: int, touched: list[int] | None = None) -> bool:
         """Write ``frame`` as ``version`` unless that version exists already.
-        Returns whether it was written."""
+
+        With ``touched`` (bucket numbers), ``frame`` holds the new rows of just
+        those buckets and every other bucket keeps its rows from the previous
+        version; without it, ``frame`` is the whole table. Returns whether the
+        version was written.
+        """
         if self.has(version):
             return False
+        previous = self.latest(before=version)
+        held: dict[int, int] = {}
+        if touched is not None and previous is not None:
+            held = {int(b): v for b, v in self._bucket_map(previous)["buckets"].items()}
+            for b in touched:
+                held.pop(b, None)
         jvm, root, fs = self._fs()
         staging = f"{self.path}/_staging-{version}-{uuid.uuid4().hex[:12]}"
-        frame.write.parquet(staging)
+        key = self.key
+        bucket = self.bucket_of(key) if key else F.lit(0)
+        # One file per bucket: rows are shuffled by bucket before the write.
+        bucketed = frame.withColumn(BUCKET_COL, bucket).repartition(BUCKET_COL)
+        bucketed.write.partitionBy(BUCKET_COL).parquet(staging)
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)):
+            m = _BUCKET.match(status.getPath().getName())
+            if m and status.isDirectory():
+                held[int(m.group(1))] = version
+        layout = {"schema": json.loads(frame.schema.json()), "buckets": {str(b): v for b, v in sorted(held.items())}}
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{staging}/{MAP_FILE}"), False)
+        try:
+            out.write(bytearray(json.dumps(layout).encode("utf-8")))
+        finally:
+            out.close()
         fs.mkdirs(root)
         src = jvm.org.apache.hadoop.fs.Path(staging)
         if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(self.version_path(version))):
@@ -77,15 +143,33 @@ class VersionedTable:
             return False
         return True
 
+    def apply(
+        self,
+        updates: DataFrame,
+        batch_id: int,
+        change: Callable[[DataFrame, DataFrame], DataFrame],
+        start: DataFrame | None = None,
+    ) -> bool:
+        """Version ``batch_id``: for the buckets that ``updates`` touch,
+        ``change(current rows of those buckets, updates)`` gives their new rows.
+        ``start`` is the whole table before its first version (empty if None)."""
+        if self.has(batch_id):
+            return False
+        touched = sorted(r[0] for r in updates.select(self.bucket_of().alias("_b")).distinct().collect())
+        if self.latest(before=batch_id) is None:
+            if start is None:
+                return self.commit(change(updates.limit(0), updates), batch_id, touched)
+            return self.commit(change(start, updates), batch_id)
+        current = self.read(before=batch_id, buckets=touched)
+        return self.commit(change(current, updates), batch_id, touched)
+
 
 def merge_by_key(table: VersionedTable, updates: DataFrame, key: str, batch_id: int) -> bool:
     """Replace the rows of ``key`` values present in ``updates`` and add new
-    ones, as version ``batch_id`` of ``table``."""
-    if table.has(batch_id):
-        return False
-    current = table.read(before=batch_id)
-    if current is None:
-        merged = updates
-    else:
-        merged = current.join(updates.select(key), key, "left_anti").unionByName(updates)
-    return table.commit(merged, batch_id)
+    ones, as version ``batch_id`` of ``table``; only touched buckets are
+    rewritten."""
+
+    def replace(current: DataFrame, upd: DataFrame) -> DataFrame:
+        return current.join(upd.select(key), key, "left_anti").unionByName(upd)
+
+    return table.apply(updates, batch_id, replace)

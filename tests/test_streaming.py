@@ -119,7 +119,7 @@ def test_backlog_stream_matches_the_shortlist(spark, stream_dirs):
 
 
 def test_merge_applied_twice_changes_nothing(spark):
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="versioned-"))
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="versioned-"), key="id", buckets=4)
     first = spark.createDataFrame([("a", 1), ("b", 1)], "id string, n long")
     update = spark.createDataFrame([("b", 2), ("c", 1)], "id string, n long")
     assert merge_by_key(table, first, "id", 0)
@@ -138,3 +138,16 @@ def test_stream_jobs_read_a_table_stored_as_a_folder(spark, tmp_path):
     expected = Q.shortlist(spark, folder)
     assert bag(Q.shortlist_stream(spark, folder)) == bag(expected)
     assert bag(Q.inventory_upsert(spark, folder)) == bag(Q.asset_inventory(spark, folder))
+
+
+def test_a_merge_rewrites_only_touched_buckets(spark):
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="versioned-"), key="id", buckets=16)
+    keys = [f"k{i}" for i in range(200)]
+    assert merge_by_key(table, spark.createDataFrame([(k, 0) for k in keys], "id string, n long"), "id", 0)
+    assert merge_by_key(table, spark.createDataFrame([("k7", 1)], "id string, n long"), "id", 1)
+    written = [d for d in os.listdir(table.version_path(1)) if d.startswith("b=")]
+    assert len(written) == 1
+    got = dict((r["id"], r["n"]) for r in table.read().collect())
+    assert len(got) == 200 and got["k7"] == 1 and got["k8"] == 0
+    assert merge_by_key(table, spark.createDataFrame([("new", 5)], "id string, n long"), "id", 2)
+    assert table.read().count() == 201
