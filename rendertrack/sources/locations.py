@@ -20,12 +20,14 @@ CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a fresh local folder only when the
     setting is absent and Spark runs in local mode."""
-    configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
-    if configured:
-        return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+    if configured:
+        # The cluster's own setting, registered so that checkpoint() finds it.
+        spark.sparkContext.setCheckpointDir(configured)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             f"{CHECKPOINT_DIR_CONF} is not set; point it at storage that every executor can reach"

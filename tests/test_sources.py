@@ -22,3 +22,12 @@ def test_catalog_tables_read_declared_columns(spark):
 def test_folder_or_database_is_required(spark):
     with pytest.raises(ValueError):
         Tables(spark)
+
+
+def test_outputs_go_under_the_session_checkpoint_folder(spark):
+    from rendertrack.sources.locations import checkpoint_root, fresh_folder
+
+    root = spark.sparkContext.getCheckpointDir().rstrip("/")
+    assert checkpoint_root(spark) == root
+    a, b = fresh_folder(spark, "sheet"), fresh_folder(spark, "sheet")
+    assert a.startswith(root + "/sheet-") and a != b
