@@ -1,0 +1 @@
+"""Column expressions: manifest records, storage paths, image flags, CSV text."""

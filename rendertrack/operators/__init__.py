@@ -1,0 +1 @@
+"""DataFrame operators: global rank, exact sample, grouped counts."""

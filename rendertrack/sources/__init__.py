@@ -1,0 +1 @@
+"""Table schemas and readers, sheet and snapshot files, output locations."""
