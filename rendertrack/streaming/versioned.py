@@ -33,8 +33,15 @@ MAP_FILE = "_buckets.json"
 BUCKET_COL = "b"
 
 
+# When a table's bucket count is not given, its first version sets it to
+# about this many rows per bucket (at least one bucket, at most MAX_BUCKETS);
+# the count is recorded in the bucket map and kept for the table's life.
+ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 4096
+
+
 class VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, key: str | None = None, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
@@ -101,6 +108,16 @@ class VersionedTable:
     def bucket_of(self, key_col: str | None = None):
         return F.pmod(F.xxhash64(F.col(key_col or self.key)), F.lit(self.buckets))
 
+    def _size_buckets(self, first: DataFrame, before: int) -> None:
+        """Take the bucket count from the latest version, or size it from the
+        rows of the first version."""
+        previous = self.latest(before=before)
+        if previous is not None:
+            self.buckets = int(self._bucket_map(previous).get("bucket_count", self.buckets or 1))
+        elif self.buckets is None:
+            rows = first.count()
+            self.buckets = max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
+
     def commit(self, frame: DataFrame, version: int, touched: list[int] | None = None) -> bool:
         """Write ``frame`` as ``version`` unless that version exists already.
 
@@ -120,6 +137,8 @@ class VersionedTable:
         jvm, root, fs = self._fs()
         staging = f"{self.path}/_staging-{version}-{uuid.uuid4().hex[:12]}"
         key = self.key
+        if key and self.buckets is None:
+            self._size_buckets(frame, version)
         bucket = self.bucket_of(key) if key else F.lit(0)
         # One file per bucket: rows are shuffled by bucket before the write.
         bucketed = frame.withColumn(BUCKET_COL, bucket).repartition(BUCKET_COL)
@@ -128,7 +147,11 @@ class VersionedTable:
             m = _BUCKET.match(status.getPath().getName())
             if m and status.isDirectory():
                 held[int(m.group(1))] = version
-        layout = {"schema": json.loads(frame.schema.json()), "buckets": {str(b): v for b, v in sorted(held.items())}}
+        layout = {
+            "schema": json.loads(frame.schema.json()),
+            "bucket_count": self.buckets if key else 1,
+            "buckets": {str(b): v for b, v in sorted(held.items())},
+        }
         out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{staging}/{MAP_FILE}"), False)
         try:
             out.write(bytearray(json.dumps(layout).encode("utf-8")))
@@ -155,6 +178,7 @@ class VersionedTable:
         ``start`` is the whole table before its first version (empty if None)."""
         if self.has(batch_id):
             return False
+        self._size_buckets(start if start is not None else updates, batch_id)
         touched = sorted(r[0] for r in updates.select(self.bucket_of().alias("_b")).distinct().collect())
         if self.latest(before=batch_id) is None:
             if start is None:

@@ -151,3 +151,18 @@ def test_a_merge_rewrites_only_touched_buckets(spark):
     assert len(got) == 200 and got["k7"] == 1 and got["k8"] == 0
     assert merge_by_key(table, spark.createDataFrame([("new", 5)], "id string, n long"), "id", 2)
     assert table.read().count() == 201
+
+
+def test_bucket_count_is_sized_once_and_kept(spark, monkeypatch):
+    from rendertrack.streaming import versioned
+
+    monkeypatch.setattr(versioned, "ROWS_PER_BUCKET", 50)
+    path = tempfile.mkdtemp(prefix="versioned-")
+    table = VersionedTable(spark, path, key="id")
+    assert merge_by_key(table, spark.createDataFrame([(f"k{i}", 0) for i in range(120)], "id string, n long"), "id", 0)
+    assert table.buckets == 3
+    again = VersionedTable(spark, path, key="id")
+    assert merge_by_key(again, spark.createDataFrame([("k1", 9)], "id string, n long"), "id", 1)
+    assert again.buckets == 3
+    got = {r["id"]: r["n"] for r in again.read().collect()}
+    assert len(got) == 120 and got["k1"] == 9
