@@ -1,16 +1,17 @@
 """The whole backlog run: from catalog and manifest to written samplesheets.
 
-1. Check the sample size, then the manifest: in strict mode any broken record
-   (not JSON, not an object, or no ``synid`` key) stops the run before a single
-   file is written; otherwise broken records are written to a quarantine
-   folder and ignored.
+1. Check the parameters, then read the manifest once into a per-id digest
+   (inventory flags plus a count of broken records), checkpointed for the
+   steps below. In strict mode any broken record (not JSON, not an object, or
+   no ``synid`` key) stops the run before a single file is written; otherwise
+   broken records are written to a quarantine folder and ignored.
 2. Optionally save a snapshot of the manifest as read.
-3. Build the backlog, filter it by provider, and put it in sheet order. The
-   ordered backlog is checkpointed once; every later step reads that copy.
-4. Log stage counts, totals, breakdowns and a five-row preview.
-5. Write the full sheet, and a sample sheet of n rows only when the backlog
-   has more than n rows. An empty backlog writes nothing and leaves older
-   sheets where they are.
+3. Count every stage in one pass over the flagged catalog and log the counts.
+   An empty backlog stops here: nothing is written and older sheets stay.
+4. Put the provider-filtered backlog in sheet order. The ranked rows are
+   checkpointed once; the report, preview, sheet and sample all read that copy.
+5. Log totals, breakdowns and a five-row preview; write the full sheet, and a
+   sample sheet of n rows only when the backlog has more than n rows.
 """
 
 from __future__ import annotations
