@@ -122,3 +122,19 @@ def test_last_uri_ignores_arrival_order(spark):
     manifest = spark.createDataFrame(rows, "pos long, record string, logged_at timestamp")
     got = M.last_asset_uri(M.usable_records(manifest, with_uris=True)).first().asDict()
     assert got == {"id": "x", "last_pos": 10, "thumbnail_uri": "new", "minerva_uri": ""}
+
+
+def test_digest_matches_the_separate_passes(spark, data_dir):
+    import os
+
+    from rendertrack.sources.tables import Tables
+
+    for name in ("sf0.01", "odd"):
+        folder = os.path.join(data_dir, name)
+        if not os.path.isdir(folder):
+            continue
+        manifest = Tables(spark, folder).manifest
+        digest = M.manifest_digest(manifest)
+        inventory = {tuple(r) for r in M.inventory_of(digest).collect()}
+        assert inventory == {tuple(r) for r in M.asset_inventory(M.usable_records(manifest)).collect()}
+        assert digest.agg({"bad": "sum"}).first()[0] == M.bad_records(manifest).count()
