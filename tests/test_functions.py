@@ -7,6 +7,9 @@ from rendertrack.functions.flags import is_he, needs_conversion
 from rendertrack.functions.paths import bucket_of, cloud_provider, split_s3_uri
 
 
+# Paths and file names below are made up for the test.
+
+
 def one_column(spark, values):
     return spark.createDataFrame([(v,) for v in values], "v string")
 

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from rendertrack.plans import manifest as M
 from tests.conftest import manifest_frame
 
+# Manifest records made up for the test, one per kind of defect.
 ODD_RECORDS = [
     '{"synid":"a","thumbnail":null}',
     '{"synid":20072892,"minerva":""}',

@@ -5,6 +5,9 @@ import pytest
 from rendertrack.sources.tables import SCHEMAS, Tables
 
 
+# The catalog rows here are made up for the test.
+
+
 def test_catalog_tables_read_declared_columns(spark):
     spark.sql("CREATE DATABASE IF NOT EXISTS rt_catalog_test")
     spark.createDataFrame(
