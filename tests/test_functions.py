@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from rendertrack.functions.flags import is_he, needs_conversion
 from rendertrack.functions.paths import bucket_of, cloud_provider, split_s3_uri
 
-
 # Paths and file names below are made up for the test.
 
 

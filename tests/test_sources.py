@@ -4,7 +4,6 @@ import pytest
 
 from rendertrack.sources.tables import SCHEMAS, Tables
 
-
 # The catalog rows here are made up for the test.
 
 
