@@ -44,3 +44,25 @@ def with_global_rank(frame: DataFrame, order: Sequence[Column], rank_col: str =
     return tagged.join(F.broadcast(offsets), "_part").select(
         (F.col("_offset") + within + F.lit(1)).alias(rank_col), *frame.columns
     )
+
+
+def with_prior_max(frame: DataFrame, order: str, value: str, out: str) -> DataFrame:
+    """``frame`` plus ``out``: the largest ``value`` among rows that come
+    before each row in ``order`` (NULL for the first row; NULL values ignored).
+
+    A running maximum over one global order, without a single-partition
+    window: the rows are range-partitioned and sorted by ``order`` and
+    checkpointed; a window within each range partition gives the maximum so
+    far inside it, and a table of one maximum per partition (bounded by the
+    partition count) carries the maxima of all earlier partitions forward.
+    """
+    checkpoint_root(frame.sparkSession)
+    tagged = frame.orderBy(order).select("*", F.spark_partition_id().alias("_part")).checkpoint(eager=True)
+    so_far = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    within = tagged.withColumn("_within", F.max(value).over(so_far))
+    per_part = tagged.groupBy("_part").agg(F.max(value).alias("_part_max"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_part.select("_part", F.max("_part_max").over(earlier).alias("_carried"))
+    return within.join(F.broadcast(carried), "_part").select(
+        *frame.columns, F.greatest("_within", "_carried").alias(out)
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rendertrack.functions import records as R
+from rendertrack.operators.ranking import with_prior_max
 
 # SQL (DuckDB dialect) that classifies each record as the functions in this
 # module do. Later statements build on it as a common table expression.
@@ -341,3 +342,31 @@ SELECT pos,
        CASE WHEN json_valid(record) THEN regexp_replace(record, '[\r\n]', ' ', 'g') ELSE record END AS record
 FROM asset_manifest
 """
+
+
+LATE_AFTER_SECONDS = 86_400
+
+
+def manifest_lateness(manifest: DataFrame, min_delay_seconds: float = LATE_AFTER_SECONDS) -> DataFrame:
+    """Records the renderer logged late: logged more than ``min_delay_seconds``
+    (default a day) before the latest log time of the records at earlier
+    manifest positions. Each comes with that latest earlier time and the delay
+    in seconds; records without a log time are never late."""
+    timed = manifest.select("pos", "logged_at")
+    prior = with_prior_max(timed, "pos", "logged_at", "latest_before")
+    delay = (F.unix_micros("latest_before") - F.unix_micros("logged_at")).cast("double") / F.lit(1e6)
+    return prior.select("pos", "logged_at", "latest_before", delay.alias("delay_seconds")).filter(
+        F.col("delay_seconds") > F.lit(float(min_delay_seconds))
+    )
+
+
+MANIFEST_LATENESS_SQL = r"""
+SELECT pos, logged_at, latest_before,
+       (epoch_us(latest_before) - epoch_us(logged_at)) / 1e6 AS delay_seconds
+FROM (
+  SELECT pos, logged_at,
+         max(logged_at) OVER (ORDER BY pos ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+  FROM asset_manifest
+)
+WHERE (epoch_us(latest_before) - epoch_us(logged_at)) / 1e6 > 86400
+"""

@@ -125,6 +125,12 @@ def manifest_key_counts(spark: SparkSession, folder: str) -> DataFrame:
     return M.manifest_key_counts(Tables(spark, folder).manifest)
 
 
+def manifest_lateness(spark: SparkSession, folder: str, min_delay_seconds: float = M.LATE_AFTER_SECONDS) -> DataFrame:
+    """Records logged more than a day (``min_delay_seconds``) before records
+    at earlier positions, with the delay: the late arrivals stream jobs absorb."""
+    return M.manifest_lateness(Tables(spark, folder).manifest, min_delay_seconds)
+
+
 def reprocessed_assets(spark: SparkSession, folder: str) -> DataFrame:
     """Ids with repeated usable records of an asset kind."""
     return M.reprocessed_assets(Backlog(spark, folder).usable)

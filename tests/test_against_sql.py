@@ -61,6 +61,7 @@ CASES = {
     "manifest_counts_stream": (Q.manifest_counts_stream, M.MANIFEST_COUNTS_SQL),
     "shortlist_stream": (Q.shortlist_stream, B.SHORTLIST_SQL),
     "release_progress": (Q.release_progress, RP.RELEASE_PROGRESS_SQL),
+    "manifest_lateness": (Q.manifest_lateness, M.MANIFEST_LATENESS_SQL),
 }
 
 

@@ -75,3 +75,18 @@ def test_large_samples_use_the_distributed_rank(spark, monkeypatch):
     assert large == small
     ranks = sorted(r["rank"] for r in sampling.ranked_sample(df, 40, seed=2).collect())
     assert ranks == list(range(1, 41))
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 13])
+def test_prior_max_matches_a_running_maximum(spark, partitions):
+    from rendertrack.operators.ranking import with_prior_max
+
+    rnd = random.Random(partitions)
+    rows = [(i, rnd.choice([None, rnd.randint(0, 1000)])) for i in rnd.sample(range(10_000), 400)]
+    df = spark.createDataFrame(rows, "pos long, v long").repartition(partitions)
+    got = {r["pos"]: r["prior"] for r in with_prior_max(df, "pos", "v", "prior").collect()}
+    best = None
+    for pos, v in sorted(rows):
+        assert got[pos] == best, pos
+        if v is not None:
+            best = v if best is None else max(best, v)
