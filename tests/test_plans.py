@@ -22,6 +22,8 @@ PLAN_CHECKED = [
     "orphan_assets",
     "samplesheet_rows",
     "validate_samplesheet",
+    "manifest_lateness",
+    "ordered_shortlist",
 ]
 
 
