@@ -34,8 +34,18 @@ def _path(key: str) -> str:
 
 
 def parse(record: Column) -> Column:
-    """VARIANT of the record text, or NULL when the text is not valid JSON."""
-    return F.try_parse_json(record)
+    """VARIANT of the record text, or NULL when the text is not valid JSON.
+
+    Spark's parser stops after the first complete value and ignores what
+    follows. Inside brackets such a rest is an error or a second element. Only
+    a text with a closing bracket of its own could escape that, so it must also
+    parse as the value of an object.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), record, F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), record, F.lit("}")))
+    whole = alone & (~F.contains(record, F.lit("]")) | as_field.isNotNull())
+    return F.when(whole, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def starts_object(record: Column) -> Column:
@@ -47,16 +57,17 @@ def starts_object(record: Column) -> Column:
 
 @dataclass(frozen=True)
 class Parsed:
-    """A parsed record: its VARIANT (NULL when not JSON) and whether it is a
-    JSON object."""
+    """A parsed record: its VARIANT (NULL when not JSON), whether it is a JSON
+    object, and its text."""
 
     value: Column
     is_object: Column
+    text: Column
 
 
 def parsed(record: Column) -> Parsed:
     value = parse(record)
-    return Parsed(value, value.isNotNull() & starts_object(record))
+    return Parsed(value, value.isNotNull() & starts_object(record), record)
 
 
 def has_key(value: Column, key: str) -> Column:
@@ -70,6 +81,16 @@ def key_text(value: Column, key: str) -> Column:
     return F.try_variant_get(value, _path(key), "string")
 
 
+def id_text(rec: Parsed) -> Column:
+    """The record's id as text. A number keeps its spelling (``1.50``, ``1e5``,
+    any number of digits), which the parsed value no longer has; the last number
+    under the key is the one that counts, as with a repeated key."""
+    value = key_text(rec.value, ID_KEY)
+    spelled = F.regexp_extract(rec.text, rf'(?s)^.*"{ID_KEY}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    is_number = F.try_variant_get(rec.value, _path(ID_KEY), "double") == spelled.try_cast("double")
+    return F.when((spelled != "") & is_number, spelled).otherwise(value)
+
+
 def kind(rec: Parsed) -> Column:
     """Classify a parsed record as ok, no_synid, not_object or malformed."""
     return (

@@ -74,7 +74,10 @@ def run_shortlist(
     sample_size: int = DEFAULT_SAMPLE_SIZE,
     strict: bool = True,
     snapshot_dir: str | None = None,
+    single_file: bool = False,
 ) -> JobResult:
+    """Find the backlog and write its sheets. The full sheet is a folder of
+    ordered parts, or one file with ``single_file``; the sample is one file."""
     if sample_size < 0:
         raise ValueError(f"sample size must not be negative, got {sample_size}")
     if provider not in B.PROVIDERS:
@@ -121,10 +124,10 @@ def run_shortlist(
         log.info("  %s", r["label"])
 
     full = os.path.join(output_dir, FULL_SHEET)
-    result.written.append(files.write_sheet(S.csv_lines(ranked), full, total))
+    result.written.append(files.write_sheet(S.csv_lines(ranked), full, single_file))
     if total > sample_size:
         target = os.path.join(output_dir, sample_sheet_name(sample_size))
-        result.written.append(files.write_sheet(sample_lines(rows, sample_size), target, sample_size))
+        result.written.append(files.write_sheet(sample_lines(rows, sample_size), target, single_file=True))
     else:
         log.info("backlog has %d rows, no sample sheet of %d needed", total, sample_size)
     return result

@@ -57,10 +57,13 @@ def parse_fields(manifest: DataFrame, keep: list[str], fields: dict) -> DataFram
     into it, which would parse every record a second time; it does not push a
     filter on generated columns below the generator, so the parse stays single.
     """
+    # JSON objects may repeat a key, and then its last value counts.
+    manifest.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    record = F.col("record")
     staged = manifest.select(
-        *keep, R.parse(F.col("record")).alias("_v"), R.starts_object(F.col("record")).alias("_o")
+        *keep, R.parse(record).alias("_v"), R.starts_object(record).alias("_o"), record.alias("_text")
     )
-    rec = R.Parsed(F.col("_v"), F.col("_v").isNotNull() & F.col("_o"))
+    rec = R.Parsed(F.col("_v"), F.col("_v").isNotNull() & F.col("_o"), F.col("_text"))
     row = F.struct(*[fn(rec).alias(name) for name, fn in fields.items()])
     return staged.select(*keep, F.inline(F.array(row)))
 
@@ -70,7 +73,7 @@ def manifest_records(manifest: DataFrame) -> DataFrame:
     presence and asset URIs."""
 
     def synid(rec):
-        return F.when(rec.is_object, R.key_text(rec.value, R.ID_KEY))
+        return F.when(rec.is_object, R.id_text(rec))
 
     def usable(rec):
         return (R.kind(rec) == R.KIND_OK) & F.coalesce(synid(rec) != F.lit(""), F.lit(False))
@@ -93,12 +96,12 @@ def manifest_records(manifest: DataFrame) -> DataFrame:
 def usable_records(manifest: DataFrame, *, with_uris: bool = False) -> DataFrame:
     """Usable records as (pos, id, has_thumbnail, has_minerva[, thumbnail, minerva]).
 
-    ``key_text`` of ``synid`` is NULL unless the record is an object holding
+    ``id_text`` is NULL unless the record is an object holding
     the key with a non-null value, so testing it for NULL and '' is the whole
     usability rule.
     """
     fields = {
-        "id": lambda rec: R.key_text(rec.value, R.ID_KEY),
+        "id": lambda rec: R.id_text(rec),
         "has_thumbnail": lambda rec: R.has_key(rec.value, R.THUMBNAIL_KEY),
         "has_minerva": lambda rec: R.has_key(rec.value, R.MINERVA_KEY),
     }
@@ -129,7 +132,7 @@ def manifest_digest(manifest: DataFrame) -> DataFrame:
         manifest,
         [],
         {
-            "id": lambda rec: R.key_text(rec.value, R.ID_KEY),
+            "id": lambda rec: R.id_text(rec),
             "has_thumbnail": lambda rec: R.has_key(rec.value, R.THUMBNAIL_KEY),
             "has_minerva": lambda rec: R.has_key(rec.value, R.MINERVA_KEY),
             "kind": R.kind,

@@ -262,7 +262,7 @@ def write_provider_sheets(backlog: DataFrame, output_dir: str) -> DataFrame:
             "rank", F.col("rank") - F.lit(run["_first"]) + F.lit(1)
         )
         target = f"{output_dir.rstrip('/')}/{provider_sheet_name(provider)}"
-        write_sheet(csv_lines(own), target, run["rows"])
+        write_sheet(csv_lines(own), target)
     return runs.select("cloud_provider", "rows")
 
 
@@ -288,8 +288,8 @@ def validate_sheet_file(spark: SparkSession, path: str) -> int:
     row = status[0]
     if row["missing"]:
         raise InvalidSheetError(
-            f"Invalid samplesheet format: Missing required columns in samplesheet: {list(row['missing'])}"
+            f"Invalid samplesheet format: add these columns to the header: {', '.join(row['missing'])}"
         )
     if row["data_rows"] == 0:
-        raise InvalidSheetError("Invalid samplesheet format: Samplesheet is empty")
+        raise InvalidSheetError("Invalid samplesheet format: add at least one row below the header")
     return row["data_rows"]

@@ -11,8 +11,9 @@ act on the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rendertrack.operators.sampling import exact_sample
+from rendertrack.operators.sampling import ranked_sample
 from rendertrack.plans import backlog as B
 from rendertrack.plans import catalog as C
 from rendertrack.plans import job as J
@@ -20,7 +21,7 @@ from rendertrack.plans import manifest as M
 from rendertrack.plans import report as RP
 from rendertrack.plans import sheets as S
 from rendertrack.sources import files
-from rendertrack.sources.locations import fresh_folder
+from rendertrack.sources.locations import checkpoint_root, fresh_folder
 from rendertrack.sources.tables import MANIFEST, Tables, table_path
 from rendertrack.streaming import manifest_stream as MS
 
@@ -52,9 +53,13 @@ class Backlog:
 # Catalog
 
 
-def released_images(spark: SparkSession, folder: str) -> DataFrame:
-    """Released level-2 images with path, H&E flag, conversion flag, assay, center."""
-    return Backlog(spark, folder).images
+def released_images(spark: SparkSession, folder: str, **rules) -> DataFrame:
+    """Released level-2 images with path, H&E flag, conversion flag, assay, center.
+
+    ``rules`` may set ``component``, ``excluded_assays`` and ``excluded_centers``.
+    """
+    t = Tables(spark, folder)
+    return C.released_images(t.entities, t.imaging, **rules)
 
 
 def release_exclusions(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,10 +297,9 @@ def samplesheet_csv(spark: SparkSession, folder: str, output_dir: str | None = N
     (nothing is written for an empty backlog)."""
     ranked = S.ordered_shortlist(Backlog(spark, folder).shortlist)
     lines = S.csv_lines(ranked)
-    rows = ranked.count()
-    if rows:
+    if not ranked.isEmpty():
         out = output_dir or fresh_folder(spark, "samplesheet")
-        files.write_sheet(lines, f"{out}/{J.FULL_SHEET}", rows)
+        files.write_sheet(lines, f"{out}/{J.FULL_SHEET}")
     return lines
 
 
@@ -306,14 +310,16 @@ def backlog_sample(
     sample sheet written); otherwise no rows and no file."""
     if n < 0:
         raise ValueError(f"sample size must not be negative, got {n}")
-    backlog = Backlog(spark, folder).shortlist
-    total = backlog.count()
-    if total <= n:
-        return backlog.limit(0)
-    sample = exact_sample(backlog, n, J.SAMPLE_SEED)
+    # One row more than asked for tells whether the backlog is large enough.
+    drawn = ranked_sample(Backlog(spark, folder).shortlist.select(*B.SHORTLIST_COLUMNS), n + 1, J.SAMPLE_SEED)
+    checkpoint_root(spark)
+    drawn = drawn.checkpoint()
+    sample = drawn.filter(F.col("rank") <= n)
+    if drawn.count() <= n:
+        return drawn.drop("rank").limit(0)
     out = output_dir or fresh_folder(spark, "samplesheet")
-    files.write_sheet(J.sample_lines(backlog, n), f"{out}/{J.sample_sheet_name(n)}", n)
-    return sample
+    files.write_sheet(S.csv_lines(sample, always_header=True), f"{out}/{J.sample_sheet_name(n)}", single_file=True)
+    return sample.drop("rank")
 
 
 def manifest_snapshot(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:

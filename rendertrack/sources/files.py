@@ -74,14 +74,13 @@ def publish_folder(spark: SparkSession, staging_dir: str, target: str) -> str:
 
 def write_lines_file(lines: DataFrame, target: str) -> str:
     """Write (line_no, line) rows as one text file in line order, each line
-    ending in LF. Rows are range-partitioned and sorted in parallel; only the
-    final stream into the one file is serial, as a single file requires."""
+    ending in LF. One task sorts and writes them all, as a single file requires."""
     spark = lines.sparkSession
     staging = _staging(target)
     (
-        lines.orderBy("line_no")
+        lines.repartition(1)
+        .sortWithinPartitions("line_no")
         .select("line")
-        .coalesce(1)
         .write.option("lineSep", "\n")
         .option("compression", "none")
         .text(staging)
@@ -106,18 +105,11 @@ def write_table(frame: DataFrame, target: str) -> str:
     return publish_folder(frame.sparkSession, staging, target)
 
 
-# A sheet of up to this many rows is written as one file, the form a renderer
-# reads; the last step of that write runs in one task. A larger sheet is
-# written as a folder of ordered part files by all tasks at once.
-SINGLE_FILE_ROWS = 1_000_000
-
-
-def write_sheet(lines: DataFrame, target: str, rows: int) -> str:
-    """Write a sheet's (line_no, line) rows: one file when it has at most
-    ``SINGLE_FILE_ROWS`` data rows, else a folder of ordered parts."""
-    if rows <= SINGLE_FILE_ROWS:
-        return write_lines_file(lines, target)
-    return write_lines_folder(lines, target)
+def write_sheet(lines: DataFrame, target: str, single_file: bool = False) -> str:
+    """Write a sheet's (line_no, line) rows as a folder of ordered part files,
+    or as one file if the caller asks for it. A single file is written by one
+    task, so it suits sheets that a person or one machine can handle."""
+    return write_lines_file(lines, target) if single_file else write_lines_folder(lines, target)
 
 
 # Manifest snapshot: JSON Lines, one record per line in position order. A
@@ -129,6 +121,7 @@ _VALID_LINE = r'(?s)^\{"pos":(-?[0-9]+),"record":(.*)\}\z'
 
 
 def snapshot_lines(manifest: DataFrame) -> DataFrame:
+    manifest.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     valid = R.parse(F.col("record")).isNotNull()
     one_line = F.regexp_replace(F.col("record"), "[\r\n]", " ")
     as_value = F.concat(F.lit('{"pos":'), F.col("pos").cast("string"), F.lit(',"record":'), one_line, F.lit("}"))
@@ -214,6 +207,6 @@ def read_sheet_file(spark: SparkSession, path: str) -> DataFrame:
         frame = spark.read.text(path, wholetext=True)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            raise SheetNotFoundError(f"Samplesheet not found: {path}") from exc
+            raise SheetNotFoundError(f"no sheet at {path}") from exc
         raise
     return frame.select(F.lit(path).alias("sheet"), F.col("value").alias("content"))

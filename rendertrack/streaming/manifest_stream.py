@@ -16,6 +16,7 @@ time), so on a large deployment the state store should be the RocksDB one.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +42,10 @@ def manifest_stream(
     return reader.parquet(folder)
 
 
-def distinct_records(stream: DataFrame) -> DataFrame:
-    """Each record position once, however often it is delivered."""
-    return stream.dropDuplicates(["pos"])
+def distinct_records(parsed: DataFrame) -> DataFrame:
+    """Each record position once, however often it is delivered. Records are
+    parsed before, so that their text is neither shuffled nor kept."""
+    return parsed.dropDuplicates(["pos"])
 
 
 @dataclass
@@ -57,25 +59,35 @@ class StreamOutput:
         return self.table.read()
 
 
-def _persisted(handler):
-    """Run ``handler`` on a persisted copy of the micro-batch: a merge reads
-    the batch more than once, and the batch must not be recomputed."""
+def _checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gives a stream's checkpoint for its whole life."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def _start(
+    frame: DataFrame, mode: str, checkpoint: str, table: VersionedTable, handler, trigger: dict | None
+) -> StreamingQuery:
+    """Start a stream that hands each micro-batch to ``handler``.
+
+    The batch is computed and kept first, for a merge reads it more than once.
+    That must happen also for a batch whose version exists, after a crash
+    between the merge and the end of the batch: Spark only ends a batch whose
+    stream state was written.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        if table.writer is None:
+            table.writer = _checkpoint_id(table.spark, checkpoint)
+            table.check_writer()
         batch = batch.persist()
         try:
+            batch.count()
             handler(batch, batch_id)
         finally:
             batch.unpersist()
 
-    return run
-
-
-def _start(frame: DataFrame, mode: str, checkpoint: str, handler, trigger: dict | None) -> StreamingQuery:
-    writer = frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    writer = writer.foreachBatch(_persisted(handler))
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    writer = frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(run)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def start_inventory_upsert(
@@ -85,12 +97,12 @@ def start_inventory_upsert(
     n_records) up to date. Flags only turn true; each record counts once."""
     spark = stream.sparkSession
     table = VersionedTable(spark, table_path, key="id")
-    inventory = M.asset_inventory(M.usable_records(distinct_records(stream)))
+    inventory = M.asset_inventory(distinct_records(M.usable_records(stream)))
 
     def merge(updates: DataFrame, batch_id: int) -> None:
         merge_by_key(table, updates, "id", batch_id)
 
-    return StreamOutput(_start(inventory, "update", checkpoint, merge, trigger), table)
+    return StreamOutput(_start(inventory, "update", checkpoint, table, merge, trigger), table)
 
 
 def start_uri_upsert(
@@ -106,7 +118,7 @@ def start_uri_upsert(
     def merge(updates: DataFrame, batch_id: int) -> None:
         merge_by_key(table, updates, "id", batch_id)
 
-    return StreamOutput(_start(uris, "update", checkpoint, merge, trigger), table)
+    return StreamOutput(_start(uris, "update", checkpoint, table, merge, trigger), table)
 
 
 def start_manifest_counts(
@@ -116,12 +128,13 @@ def start_manifest_counts(
     bad), each record counted once."""
     spark = stream.sparkSession
     table = VersionedTable(spark, table_path)
-    counts = M.manifest_counts(M.manifest_records(distinct_records(stream)))
+    records = M.manifest_records(stream).select("pos", "kind", "usable", "has_thumbnail", "has_minerva")
+    counts = M.manifest_counts(distinct_records(records))
 
     def replace(result: DataFrame, batch_id: int) -> None:
         table.commit(result, batch_id)
 
-    return StreamOutput(_start(counts, "complete", checkpoint, replace, trigger), table)
+    return StreamOutput(_start(counts, "complete", checkpoint, table, replace, trigger), table)
 
 
 def flag_backlog(backlog: DataFrame, updates: DataFrame) -> DataFrame:
@@ -175,14 +188,14 @@ def start_backlog(
     spark = stream.sparkSession
     table = VersionedTable(spark, backlog_path, key="id")
     start = initial_backlog(images)
-    records = distinct_records(stream)
-    inventory = M.asset_inventory(M.usable_records(records))
+    # A flag stays true however often its record comes, so no repeats are removed.
+    inventory = M.asset_inventory(M.usable_records(stream))
 
     def merge(updates: DataFrame, batch_id: int) -> None:
         table.apply(updates, batch_id, flag_backlog, start=start)
 
-    backlog_query = _start(inventory, "update", f"{checkpoint}/backlog", merge, trigger)
-    bad = M.bad_records(records)
+    backlog_query = _start(inventory, "update", f"{checkpoint}/backlog", table, merge, trigger)
+    bad = distinct_records(M.bad_records(stream))
     writer = (
         bad.writeStream.format("parquet")
         .option("path", quarantine_path)

@@ -1,19 +1,20 @@
 """A keyed table kept as numbered versions, for idempotent micro-batch merges.
 
-Without a table format that has MERGE, an upsert is written as a new version
-``<path>/v=<batch_id>``. Rows are split into buckets by a hash of the key, and
-a version holds only the buckets its batch changed (``b=<n>`` folders) plus a
-small ``_buckets.json`` naming, for every bucket, the version that holds its
-current rows. A micro-batch therefore rewrites only the buckets its keys fall
-into, not the whole table.
-
-A version is written to a staging folder and renamed into place, so it
-appears whole or not at all. A micro-batch that runs again after a failure
-finds its version already there and does nothing, so a batch applied twice
-leaves the table unchanged. Readers follow the highest version's bucket map.
-
-Older versions are left in place; they are the table's history and can be
-removed by a retention job that owns the folder.
+Without a table format that has MERGE, an upsert is written as a new version,
+numbered by its micro-batch. Rows are split into buckets by a hash of the key,
+and a version writes only the buckets its batch changed, into a data folder of
+its own. It is committed by one small file, ``_commits/<version>.json``, that
+names the folder holding the current rows of every bucket. That file is written
+last and moved into place by itself, so a version exists whole or not at all,
+also on object stores, where moving a folder takes many steps.
+
+A micro-batch that runs again after a failure finds its version committed and
+changes nothing. A version also names its writer, the stream's checkpoint: a
+new checkpoint would number its batches from 0 again and so skip new data, and
+is refused.
+
+Older versions and unfinished data folders are left in place; a retention job
+that owns the folder can remove them.
 """
 
 from __future__ import annotations
@@ -27,47 +28,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_COMMIT = re.compile(r"^(\d+)\.json$")
 _BUCKET = re.compile(r"^b=(\d+)$")
-MAP_FILE = "_buckets.json"
 BUCKET_COL = "b"
 
-
-# When a table's bucket count is not given, its first version sets it to
-# about this many rows per bucket (at least one bucket, at most MAX_BUCKETS);
-# the count is recorded in the bucket map and kept for the table's life.
+# A table starts with about this many rows per bucket unless its bucket count
+# is given. When buckets have grown to twice as many, the next merge writes the
+# whole table with more buckets.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
+
+
+class OtherWriterError(RuntimeError):
+    """The table belongs to another stream checkpoint."""
 
 
 class VersionedTable:
+    """``buckets`` fixes the bucket count; by default it follows the row count."""
+
     def __init__(self, spark: SparkSession, path: str, key: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
+        self.fixed_buckets = buckets
         self.buckets = buckets
+        self.writer: str | None = None
 
     # Files
 
     def _fs(self):
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return jvm, root, root.getFileSystem(conf)
+        commits = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_commits")
+        return jvm, commits, commits.getFileSystem(conf)
 
     def versions(self) -> list[int]:
-        jvm, root, fs = self._fs()
-        if not fs.exists(root):
+        _, commits, fs = self._fs()
+        if not fs.exists(commits):
             return []
-        found = []
-        for status in fs.listStatus(root):
-            m = _VERSION.match(status.getPath().getName())
-            if m and status.isDirectory():
-                found.append(int(m.group(1)))
-        return sorted(found)
+        names = (_COMMIT.match(status.getPath().getName()) for status in fs.listStatus(commits))
+        return sorted(int(m.group(1)) for m in names if m)
+
+    def _commit_path(self, version: int) -> str:
+        return f"{self.path}/_commits/{version}.json"
 
     def version_path(self, version: int) -> str:
-        return f"{self.path}/v={version}"
+        """The data folder that the version wrote."""
+        return f"{self.path}/{self._layout(version)['data']}"
 
     def latest(self, before: int | None = None) -> int | None:
         """Highest version, or the highest below ``before``."""
@@ -75,32 +81,42 @@ class VersionedTable:
         return candidates[-1] if candidates else None
 
     def has(self, version: int) -> bool:
-        return version in self.versions()
+        jvm, _, fs = self._fs()
+        return fs.exists(jvm.org.apache.hadoop.fs.Path(self._commit_path(version)))
 
-    def _bucket_map(self, version: int) -> dict:
+    def _layout(self, version: int) -> dict:
         jvm, _, fs = self._fs()
-        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.version_path(version)}/{MAP_FILE}"))
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(self._commit_path(version)))
         try:
             data = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
         return json.loads(data)
 
+    def check_writer(self) -> None:
+        """Refuse to go on if the table's last version has another writer."""
+        latest = self.latest()
+        known = self._layout(latest)["writer"] if latest is not None else None
+        if known and self.writer and known != self.writer:
+            raise OtherWriterError(
+                f"{self.path} was written with another checkpoint; restore that checkpoint or start a new table"
+            )
+
     # Reading
 
     def read(self, before: int | None = None, buckets: list[int] | None = None) -> DataFrame | None:
         """The table as of the latest version (below ``before``), optionally
         only some buckets; None when there is no version yet."""
         version = self.latest(before)
-        if version is None:
-            return None
-        layout = self._bucket_map(version)
+        return None if version is None else self._read(self._layout(version), buckets)
+
+    def _read(self, layout: dict, buckets: list[int] | None = None) -> DataFrame:
         schema = T.StructType.fromJson(layout["schema"])
-        held = {int(b): v for b, v in layout["buckets"].items()}
-        wanted = held if buckets is None else {b: v for b, v in held.items() if b in set(buckets)}
+        held = {int(b): folder for b, folder in layout["buckets"].items()}
+        wanted = held if buckets is None else {b: held[b] for b in set(buckets) & set(held)}
         if not wanted:
             return self.spark.createDataFrame([], schema)
-        paths = [f"{self.version_path(v)}/{BUCKET_COL}={b}" for b, v in sorted(wanted.items())]
+        paths = [f"{self.path}/{folder}/{BUCKET_COL}={b}" for b, folder in sorted(wanted.items())]
         return self.spark.read.schema(schema).parquet(*paths)
 
     # Writing
@@ -108,16 +124,6 @@ class VersionedTable:
     def bucket_of(self, key_col: str | None = None):
         return F.pmod(F.xxhash64(F.col(key_col or self.key)), F.lit(self.buckets))
 
-    def _size_buckets(self, first: DataFrame, before: int) -> None:
-        """Take the bucket count from the latest version, or size it from the
-        rows of the first version."""
-        previous = self.latest(before=before)
-        if previous is not None:
-            self.buckets = int(self._bucket_map(previous).get("bucket_count", self.buckets or 1))
-        elif self.buckets is None:
-            rows = first.count()
-            self.buckets = max(1, min(MAX_BUCKETS, -(-rows // ROWS_PER_BUCKET)))
-
     def commit(self, frame: DataFrame, version: int, touched: list[int] | None = None) -> bool:
         """Write ``frame`` as ``version`` unless that version exists already.
 
@@ -128,43 +134,51 @@ class VersionedTable:
         """
         if self.has(version):
             return False
-        previous = self.latest(before=version)
-        held: dict[int, int] = {}
-        if touched is not None and previous is not None:
-            held = {int(b): v for b, v in self._bucket_map(previous)["buckets"].items()}
+        held: dict[int, str] = {}
+        previous = self.latest(before=version) if touched is not None else None
+        if previous is not None:
+            held = {int(b): folder for b, folder in self._layout(previous)["buckets"].items()}
             for b in touched:
                 held.pop(b, None)
-        jvm, root, fs = self._fs()
-        staging = f"{self.path}/_staging-{version}-{uuid.uuid4().hex[:12]}"
-        key = self.key
-        if key and self.buckets is None:
-            self._size_buckets(frame, version)
-        bucket = self.bucket_of(key) if key else F.lit(0)
+        if self.key and self.buckets is None:
+            self.buckets = self._wanted_buckets(frame.count())
+        bucket = self.bucket_of() if self.key else F.lit(0)
+        folder = f"data-{version}-{uuid.uuid4().hex[:12]}"
         # One file per bucket: rows are shuffled by bucket before the write.
         bucketed = frame.withColumn(BUCKET_COL, bucket).repartition(BUCKET_COL)
-        bucketed.write.partitionBy(BUCKET_COL).parquet(staging)
-        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)):
+        bucketed.write.partitionBy(BUCKET_COL).parquet(f"{self.path}/{folder}")
+        jvm, _, fs = self._fs()
+        for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")):
             m = _BUCKET.match(status.getPath().getName())
             if m and status.isDirectory():
-                held[int(m.group(1))] = version
+                held[int(m.group(1))] = folder
         layout = {
             "schema": json.loads(frame.schema.json()),
-            "bucket_count": self.buckets if key else 1,
-            "buckets": {str(b): v for b, v in sorted(held.items())},
+            "bucket_count": self.buckets if self.key else 1,
+            "buckets": {str(b): where for b, where in sorted(held.items())},
+            "data": folder,
+            "writer": self.writer,
         }
-        out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{staging}/{MAP_FILE}"), False)
+        return self._publish(layout, version)
+
+    def _publish(self, layout: dict, version: int) -> bool:
+        jvm, commits, fs = self._fs()
+        fs.mkdirs(commits)
+        draft = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_commits/_{version}-{uuid.uuid4().hex[:12]}")
+        out = fs.create(draft, False)
         try:
             out.write(bytearray(json.dumps(layout).encode("utf-8")))
         finally:
             out.close()
-        fs.mkdirs(root)
-        src = jvm.org.apache.hadoop.fs.Path(staging)
-        if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(self.version_path(version))):
-            fs.delete(src, True)
-            if not self.has(version):
-                raise RuntimeError(f"could not commit version {version} of {self.path}")
-            return False
-        return True
+        if not self.has(version) and fs.rename(draft, jvm.org.apache.hadoop.fs.Path(self._commit_path(version))):
+            return True
+        fs.delete(draft, False)
+        if not self.has(version):
+            raise RuntimeError(f"could not commit version {version} of {self.path}")
+        return False
+
+    def _wanted_buckets(self, rows: int) -> int:
+        return self.fixed_buckets or max(1, -(-rows // ROWS_PER_BUCKET))
 
     def apply(
         self,
@@ -178,14 +192,19 @@ class VersionedTable:
         ``start`` is the whole table before its first version (empty if None)."""
         if self.has(batch_id):
             return False
-        self._size_buckets(start if start is not None else updates, batch_id)
+        previous = self.latest(before=batch_id)
+        if previous is None:
+            whole = updates.limit(0) if start is None else start
+            self.buckets = self._wanted_buckets((updates if start is None else start).count())
+            return self.commit(change(whole, updates), batch_id)
+        layout = self._layout(previous)
+        self.buckets = int(layout["bucket_count"])
+        wanted = self._wanted_buckets(self._read(layout).count())
+        if wanted >= 2 * self.buckets:
+            self.buckets = wanted
+            return self.commit(change(self._read(layout), updates), batch_id)
         touched = sorted(r[0] for r in updates.select(self.bucket_of().alias("_b")).distinct().collect())
-        if self.latest(before=batch_id) is None:
-            if start is None:
-                return self.commit(change(updates.limit(0), updates), batch_id, touched)
-            return self.commit(change(start, updates), batch_id)
-        current = self.read(before=batch_id, buckets=touched)
-        return self.commit(change(current, updates), batch_id, touched)
+        return self.commit(change(self._read(layout, touched), updates), batch_id, touched)
 
 
 def merge_by_key(table: VersionedTable, updates: DataFrame, key: str, batch_id: int) -> bool:

@@ -93,7 +93,7 @@ def test_shortlist_rows(tables):
 
 def test_sheet_text_is_exact(tables, out_dir):
     entities, imaging, manifest = tables
-    result = J.run_shortlist(entities, imaging, manifest, out_dir, sample_size=5)
+    result = J.run_shortlist(entities, imaging, manifest, out_dir, sample_size=5, single_file=True)
     full = os.path.join(out_dir, J.FULL_SHEET)
     with open(full, newline="") as fh:
         assert fh.read() == EXPECTED_SHEET
@@ -184,8 +184,8 @@ def test_negative_sample_size_is_rejected_before_writing(tables, out_dir):
 
 def test_rerun_writes_the_same_sheet(tables, out_dir):
     entities, imaging, manifest = tables
-    J.run_shortlist(entities, imaging, manifest, out_dir)
-    J.run_shortlist(entities, imaging, manifest, out_dir)
+    J.run_shortlist(entities, imaging, manifest, out_dir, single_file=True)
+    J.run_shortlist(entities, imaging, manifest, out_dir, single_file=True)
     with open(os.path.join(out_dir, J.FULL_SHEET), newline="") as fh:
         assert fh.read() == EXPECTED_SHEET
     shown = visible(out_dir)
@@ -194,7 +194,7 @@ def test_rerun_writes_the_same_sheet(tables, out_dir):
 
 def test_provider_run_writes_only_that_provider(tables, out_dir):
     entities, imaging, manifest = tables
-    result = J.run_shortlist(entities, imaging, manifest, out_dir, provider="s3", sample_size=2)
+    result = J.run_shortlist(entities, imaging, manifest, out_dir, provider="s3", sample_size=2, single_file=True)
     with open(os.path.join(out_dir, J.FULL_SHEET), newline="") as fh:
         lines = fh.read().split("\n")
     expected = [l for l in EXPECTED_SHEET.split("\n")[1:-1] if l.endswith(",s3")]

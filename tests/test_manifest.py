@@ -139,3 +139,23 @@ def test_digest_matches_the_separate_passes(spark, data_dir):
         inventory = {tuple(r) for r in M.inventory_of(digest).collect()}
         assert inventory == {tuple(r) for r in M.asset_inventory(M.usable_records(manifest)).collect()}
         assert digest.agg({"bad": "sum"}).first()[0] == M.bad_records(manifest).count()
+
+
+def test_records_are_read_as_strict_json(spark):
+    records = {
+        '{"synid":"a"} trailing': ("malformed", None),
+        '{"synid":"a"}{"synid":"b"}': ("malformed", None),
+        '{"synid":"a"},{"synid":"b"}': ("malformed", None),
+        '{"synid":"a"}] rest': ("malformed", None),
+        '{"synid":"a"}} rest': ("malformed", None),
+        "": ("malformed", None),
+        '{"synid":"a","notes":1,"notes":2}': ("ok", "a"),
+        '{"synid":"a","notes":["x"]}': ("ok", "a"),
+        '{"synid":1.50}': ("ok", "1.50"),
+        '{"synid" : 1e5 }': ("ok", "1e5"),
+        '{"synid":123456789012345678901234567890123456789012345}': ("ok", "123456789012345678901234567890123456789012345"),
+        '{"notes":{"synid":7},"synid":"b"}': ("ok", "b"),
+        "[1]": ("not_object", None),
+    }
+    found = M.manifest_records(manifest_frame(spark, list(records))).orderBy("pos").collect()
+    assert [(r["kind"], r["synid"]) for r in found] == list(records.values())

@@ -140,13 +140,13 @@ def test_sheet_folder_reads_like_the_table(spark, tmp_path):
     }
 
 
-def test_large_sheets_become_a_folder_of_ordered_parts(spark, tmp_path, monkeypatch):
-    lines = spark.createDataFrame(
-        [(i, f"row{i}") for i in range(1, 200)], "line_no long, line string"
-    ).repartition(5)
-    monkeypatch.setattr(files, "SINGLE_FILE_ROWS", 50)
-    target = str(tmp_path / "big.csv")
-    files.write_sheet(lines, target, 198)
-    parts = sorted(p for p in os.listdir(target) if p.startswith("part-"))
-    text = "".join(open(os.path.join(target, p)).read() for p in parts)
-    assert text == "".join(f"row{i}\n" for i in range(1, 200))
+def test_a_sheet_is_a_folder_of_ordered_parts_or_one_file(spark, tmp_path):
+    rows = [(i, f"row{i}") for i in range(1, 200)]
+    lines = spark.createDataFrame(rows, "line_no long, line string").repartition(5)
+    expected = "".join(f"row{i}\n" for i in range(1, 200))
+    folder, file = str(tmp_path / "folder.csv"), tmp_path / "file.csv"
+    files.write_sheet(lines, folder)
+    parts = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
+    assert "".join(open(os.path.join(folder, p)).read() for p in parts) == expected
+    files.write_sheet(lines, str(file), single_file=True)
+    assert file.read_text() == expected

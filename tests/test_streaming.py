@@ -10,6 +10,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from rendertrack.plans import backlog as B
 from rendertrack.plans import catalog as C
@@ -153,7 +154,7 @@ def test_a_merge_rewrites_only_touched_buckets(spark):
     assert table.read().count() == 201
 
 
-def test_bucket_count_is_sized_once_and_kept(spark, monkeypatch):
+def test_bucket_count_is_sized_by_the_first_version(spark, monkeypatch):
     from rendertrack.streaming import versioned
 
     monkeypatch.setattr(versioned, "ROWS_PER_BUCKET", 50)
@@ -166,3 +167,74 @@ def test_bucket_count_is_sized_once_and_kept(spark, monkeypatch):
     assert again.buckets == 3
     got = {r["id"]: r["n"] for r in again.read().collect()}
     assert len(got) == 120 and got["k1"] == 9
+
+
+def test_buckets_multiply_as_the_table_grows(spark, monkeypatch):
+    from rendertrack.streaming import versioned
+
+    monkeypatch.setattr(versioned, "ROWS_PER_BUCKET", 50)
+    table = VersionedTable(spark, tempfile.mkdtemp(prefix="versioned-"), key="id")
+    schema = "id string, n long"
+    assert merge_by_key(table, spark.createDataFrame([("k0", 0)], schema), "id", 0)
+    assert table.buckets == 1
+    merge_by_key(table, spark.createDataFrame([(f"k{i}", 1) for i in range(160)], schema), "id", 1)
+    merge_by_key(table, spark.createDataFrame([("k3", 2)], schema), "id", 2)
+    assert table.buckets == 4
+    assert bag(table.read()) == collections.Counter((f"k{i}", 2 if i == 3 else 1) for i in range(160))
+
+
+def test_an_unfinished_version_does_not_count(spark):
+    path = tempfile.mkdtemp(prefix="versioned-")
+    table = VersionedTable(spark, path, key="id", buckets=2)
+    rows = spark.createDataFrame([("a", 1)], "id string, n long")
+    rows.write.parquet(f"{path}/data-0-unfinished/b=0")  # a merge that was cut off before its commit
+    assert table.versions() == [] and table.read() is None
+    assert merge_by_key(table, rows, "id", 0)
+    assert bag(table.read()) == {("a", 1): 1}
+
+
+START = {
+    "inventory": lambda s, root, images: MS.start_inventory_upsert(s, f"{root}/table", f"{root}/ck"),
+    "uris": lambda s, root, images: MS.start_uri_upsert(s, f"{root}/table", f"{root}/ck"),
+    "counts": lambda s, root, images: MS.start_manifest_counts(s, f"{root}/table", f"{root}/ck"),
+    "backlog": lambda s, root, images: MS.start_backlog(s, images, f"{root}/table", f"{root}/bad", f"{root}/ck")[0],
+}
+EXPECTED = {
+    "inventory": lambda batch, images: M.asset_inventory(M.usable_records(batch)),
+    "uris": lambda batch, images: M.last_asset_uri(M.usable_records(batch, with_uris=True)),
+    "counts": lambda batch, images: M.manifest_counts(M.manifest_records(batch)),
+    "backlog": lambda batch, images: B.shortlist(images, M.asset_inventory(M.usable_records(batch))),
+}
+
+
+@pytest.mark.parametrize("job", list(START))
+def test_restart_after_a_crash_between_merge_and_commit(spark, stream_dirs, job):
+    images = C.released_images(frame(spark, "entities", ENTITIES), frame(spark, "imaging_level2", IMAGING))
+    root, source = stream_dirs
+
+    def run():
+        out = START[job](MS.manifest_stream(spark, source), root, images)
+        out.query.awaitTermination()
+        return out
+
+    write_batch(spark, source, "b1", FIRST)
+    run()
+    checkpoint = f"{root}/ck/backlog" if job == "backlog" else f"{root}/ck"
+    last = max((f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.remove(f"{checkpoint}/commits/{name}")
+    write_batch(spark, source, "b2", SECOND)
+    out = run()
+    distinct = {p: r for p, r in FIRST + SECOND}
+    batch = frame(spark, "asset_manifest", [(p, r, None) for p, r in distinct.items()])
+    assert bag(out.result()) == bag(EXPECTED[job](batch, images))
+
+
+def test_a_new_checkpoint_on_an_old_table_is_refused(spark, stream_dirs):
+    root, source = stream_dirs
+    write_batch(spark, source, "b1", FIRST)
+    MS.start_inventory_upsert(MS.manifest_stream(spark, source), f"{root}/table", f"{root}/ck").query.awaitTermination()
+    again = MS.start_inventory_upsert(MS.manifest_stream(spark, source), f"{root}/table", f"{root}/ck-new")
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        again.query.awaitTermination()
