@@ -9,12 +9,13 @@ what links connect.
    bucket keys; of each minimum, four low bits are kept and packed into eight
    integers, from which the similarity of two nodes can be estimated by
    counting bits.
-3. Every node is compared with the first node of its buckets. That joins most
-   of a large group with no more than one comparison per node.
-4. What is left are buckets that hold nodes of more than one group. There,
-   every node outside the bucket's largest group is compared with all nodes of
-   other groups, in blocks, so that no link is lost and no task gets a whole
-   bucket. Only pairs that the packed bits find similar enough come out.
+3. Each bucket's first node leads it. Every node is compared with two of its
+   leaders: the first of all, and the one that the packed bits find most similar.
+   That joins nearly all of a large group at two comparisons per node.
+4. What is left are nodes that share a bucket with a group they aren't part of.
+   Each is compared with all nodes around that group, in blocks, so that no link
+   is lost and no task gets a whole group. A task returns only links that join
+   something, never its pairs.
 
 A link counts only once the whole sets confirm it.
 """
@@ -26,6 +27,7 @@ from functools import reduce
 from operator import add
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +49,7 @@ SIGNATURE_LONGS = MINIMA * LOW_BITS // 64
 #: estimate's standard deviation is 0.038 at 0.8, so this is four of them below.
 LEAST_ESTIMATE = 0.65
 
-#: Nodes of one bucket, or pairs of one node, that a task handles together.
+#: Nodes of one bucket or group, or pairs of one node, that are handled together.
 BLOCK = 1000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -148,29 +150,50 @@ def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     return map_rows(docs.select("text"), rows, "words_hash binary, shingles array<long>")
 
 
-def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``) whose whole shingle sets are similar enough.
-
-    Only documents that occur in a pair are read again. The sets of a node with
-    many pairs are sent to several tasks.
-    """
-    pairs = written(pairs, "candidate-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node")
+def sets_of(wanted: DataFrame, nodes: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``node`` and ``shingles`` for the ``wanted`` nodes; only their documents
+    are read again."""
+    wanted = wanted.select("node").distinct().join(nodes, "node")
     wanted = written(wanted.select("node", "words_hash", F.col("doc_id").alias("its_id")), "compared-documents")
     texts = docs.select("doc_id", "text").join(
         wanted.select("its_id").distinct(), F.col("doc_id").eqNullSafe(F.col("its_id")), "left_semi"
     )
     sets = shingle_sets(texts, size).join(wanted, "words_hash").select("node", "shingles")
-    sets = written(sets.dropDuplicates(["node"]), "shingle-sets")
+    return written(sets.dropDuplicates(["node"]), "shingle-sets")
+
+
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """``bucket`` and ``node`` for buckets of more than one node, with the
+    bucket's ``first`` node. Most buckets have one node only."""
+    memberships = nodes.select("node", F.explode("bands").alias("bucket"))
+    first = memberships.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n"))
+    first = written(first.where(F.col("n") > 1).drop("n"), "first-nodes")
+    return written(memberships.join(first, "bucket"), "shared-buckets")
+
+
+def leading_pairs(shared: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node (``b``) with two of its buckets' first nodes (``a``)."""
+    led = shared.where(F.col("first") < F.col("node")).select(F.col("first").alias("a"), F.col("node").alias("b"))
+    signatures = [nodes.select(F.col("node").alias(x), F.col("signature").alias(f"{x}_signature")) for x in "ab"]
+    likeness = estimated_similarity(F.col("a_signature"), F.col("b_signature"))
+    led = led.distinct().join(signatures[0], "a").join(signatures[1], "b").select("a", "b", likeness.alias("likeness"))
+    likely = led.where(F.col("likeness") >= LEAST_ESTIMATE).groupBy("b")
+    two = likely.agg(F.array_distinct(F.array(F.min("a"), F.max_by("a", "likeness"))).alias("a"))
+    return two.select(F.explode("a").alias("a"), "b")
+
+
+def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The ``pairs`` whose whole shingle sets are similar enough. The set of a
+    node that leads many others is sent to several tasks."""
+    pairs = written(pairs, "candidate-pairs")
+    sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, docs, size)
 
     blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     blocks = written(blocks, "blocks-of-pairs")
     left = sets.join(blocks, sets["node"] == blocks["a"]).select(
-        "a", F.col("shingles").alias("a_set"), F.explode(F.sequence(F.lit(1), F.col("blocks"))).alias("block")
-    )
-    placed = pairs.join(blocks, "a").select(
-        "a", "b", (F.pmod(F.xxhash64("b"), F.col("blocks")) + 1).cast("int").alias("block")
+        "a", F.col("shingles").alias("a_set"), each(F.col("blocks")).alias("block")
     )
+    placed = pairs.join(blocks, "a").select("a", "b", one_of(F.col("blocks"), "b").alias("block"))
     right = placed.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("b_set")), "b")
     # both / (a + b - both) >= percent / 100, with the intersection taken once
     both = F.size(F.array_intersect("a_set", "b_set"))
@@ -178,38 +201,109 @@ def confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, pe
     return right.join(left, ["a", "block"]).where(similar).select("a", "b")
 
 
-def leading_pairs(memberships: DataFrame) -> DataFrame:
-    """Each node with the first node of all its buckets."""
-    first = memberships.groupBy("bucket").agg(F.min("node").alias("first"), F.count("*").alias("n"))
-    first = written(first.where(F.col("n") > 1).drop("n"), "shared-buckets")
-    leaders = memberships.join(first, "bucket").groupBy("node").agg(F.min("first").alias("a"))
-    return leaders.where(F.col("a") < F.col("node")).select("a", F.col("node").alias("b"))
+def each(blocks: Column) -> Column:
+    """A row for each of so many blocks."""
+    return F.explode(F.sequence(F.lit(1), blocks))
+
+
+def one_of(blocks: Column, name: str) -> Column:
+    """The block that a row belongs to, by a hash of a column."""
+    return (F.pmod(F.xxhash64(name), blocks) + 1).cast("int")
 
 
-def remaining_pairs(memberships: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a bucket and are not yet in one group, with
-    similar signatures."""
-    placed = memberships.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+def outsiders(shared: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Nodes that share a bucket with nodes of other groups and look like one of
+    them: ``node``, its ``group``, and ``main``, the bucket's largest group."""
+    placed = shared.drop("first").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     by_group = placed.groupBy("bucket", "group").agg(F.count("*").alias("n"))
     mixed = (
         by_group.groupBy("bucket")
-        .agg(F.count("*").alias("groups"), F.sum("n").alias("n"), F.max_by("group", "n").alias("main"))
+        .agg(F.count("*").alias("groups"), F.sum("n").alias("n"), F.max_by("group", F.struct("n", "group")).alias("main"))
         .where(F.col("groups") > 1)
         .select("bucket", "main", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     )
-    left = written(placed.join(written(mixed, "bucket-groups"), "bucket"), "mixed-buckets")
-    rows = left.withColumn("block", (F.pmod(F.xxhash64("node"), F.col("blocks")) + 1).cast("int"))
-    asked = left.where(F.col("group") != F.col("main")).select(
+    rows = placed.join(written(mixed, "bucket-groups"), "bucket").join(nodes.select("node", "signature"), "node")
+    rows = written(rows, "mixed-buckets")
+    others = rows.select(
         "bucket",
-        F.explode(F.sequence(F.lit(1), F.col("blocks"))).alias("block"),
-        F.col("node").alias("other"),
+        one_of(F.col("blocks"), "node").alias("block"),
         F.col("group").alias("other_group"),
         F.col("signature").alias("other_signature"),
     )
-    once = (F.col("group") == F.col("main")) | (F.col("node") < F.col("other"))
+    asked = rows.where(F.col("group") != F.col("main")).withColumn("block", each(F.col("blocks")))
     similar = estimated_similarity(F.col("signature"), F.col("other_signature")) >= LEAST_ESTIMATE
-    found = rows.join(asked, ["bucket", "block"]).where((F.col("group") != F.col("other_group")) & once & similar)
-    return found.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    same_block = (asked["bucket"] == others["bucket"]) & (asked["block"] == others["block"])
+    found = asked.join(others, same_block & (F.col("group") != F.col("other_group")) & similar, "left_semi")
+    return found.select("node", "group", "main").distinct()
+
+
+def links_in_block(rows: pa.Table, percent: int) -> pa.Table:
+    """Links between the asked nodes of a block and all its nodes, as few as
+    join what belongs together.
+
+    All shingles are sorted once; looking up those of one asked node then gives
+    its number of common shingles with every other.
+    """
+    node, group, asked = (rows.column(name).to_numpy() for name in ("node", "group", "asked"))
+    sets = rows.column("shingles").combine_chunks()
+    sizes = np.diff(sets.offsets.to_numpy())
+    values = sets.flatten().to_numpy()
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], np.repeat(np.arange(len(node)), sizes)[order]
+    starts = np.cumsum(sizes) - sizes
+    own_values = sets.flatten().to_numpy()
+
+    joined: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while (up := joined.get(x, x)) != x:
+            joined[x] = x = joined.get(up, up)
+        return x
+
+    links = []
+    for i in np.flatnonzero(asked):
+        mine = own_values[starts[i] : starts[i] + sizes[i]]
+        first, stop = np.searchsorted(values, mine), np.searchsorted(values, mine, "right")
+        counts = stop - first
+        found = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        both = np.bincount(owner[found], minlength=len(node))
+        similar = np.flatnonzero(both * (100 + percent) >= (sizes + sizes[i]) * percent)
+        for k in similar[np.unique(group[similar], return_index=True)[1]]:
+            a, b = root(int(group[i])), root(int(group[k]))
+            if a != b:
+                joined[a] = b
+                links.append((int(node[k]), int(node[i])))
+    a, b = zip(*links) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def remaining_links(
+    shared: DataFrame, groups: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int
+) -> DataFrame:
+    """Links between :func:`outsiders` and all nodes around the groups they look
+    like, those of the group and its other outsiders."""
+    asked = written(outsiders(shared, groups, nodes), "outsiders")
+    shares = asked.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("shares"))
+    known = groups.union(asked.select("main", "main")).distinct()
+    inside = known.join(shares.select(F.col("main").alias("group")), "group", "left_semi")
+    around = asked.select("node", "group", "main").union(inside.select("node", "group", F.col("group").alias("main")))
+    around = written(around.distinct(), "around-groups")
+    blocks = around.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = written(blocks.join(shares, "main"), "sizes-around-groups")
+    sets = sets_of(around, nodes, docs, size)
+
+    def with_sets(rows: DataFrame, block: Column, share: Column, is_asked: bool) -> DataFrame:
+        placed = rows.join(sizes, "main").withColumn("block", block).withColumn("share", share)
+        placed = placed.join(sets, "node").withColumn("asked", F.lit(is_asked))
+        return placed.select("main", "block", "share", "node", "group", "asked", "shingles")
+
+    rows = with_sets(around, one_of(F.col("blocks"), "node"), each(F.col("shares")), False)
+    rows = rows.union(with_sets(asked, each(F.col("blocks")), one_of(F.col("shares"), "node"), True))
+
+    def links(block: pa.Table) -> pa.Table:
+        return links_in_block(block, percent)
+
+    return rows.groupBy("main", "block", "share").applyInArrow(links, "a long, b long")
 
 
 def near_duplicate_groups(
@@ -228,12 +322,12 @@ def near_duplicate_groups(
         F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("signature").alias("signature")
     )
     nodes = written(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
-    memberships = nodes.select("node", "signature", F.explode("bands").alias("bucket"))
+    shared = shared_buckets(nodes)
 
-    links = confirmed(leading_pairs(memberships.drop("signature")), nodes, docs, shingle_words, percent)
+    links = confirmed(leading_pairs(shared, nodes), nodes, docs, shingle_words, percent)
     links = written(links, "links")
     groups = connected_groups(links)
-    more = confirmed(remaining_pairs(memberships, groups), nodes, docs, shingle_words, percent)
+    more = remaining_links(shared, groups, nodes, docs, shingle_words, percent)
     groups = connected_groups(written(links.union(more), "links"))
 
     grouped = nodes.join(groups, "node").select("words_hash", "doc_id", "group")
