@@ -8,6 +8,10 @@ from pyspark.sql import SparkSession
 
 from rendertrack.sources import tables as T
 
+# Spark's Python workers import the package too, from wherever the tests start.
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join([ROOT, os.environ.get("PYTHONPATH", "")])
+
 
 @pytest.fixture(scope="session")
 def spark():
