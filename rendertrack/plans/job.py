@@ -49,14 +49,22 @@ class BrokenManifestError(ValueError):
 
 @dataclass
 class JobResult:
+    """What a run found and wrote. ``outputs`` lists each file set it wrote as
+    (kind, path, rows), the kinds being 'full', 'sample' and 'snapshot'."""
+
     rows: DataFrame
-    written: list[str] = field(default_factory=list)
+    outputs: list[tuple[str, str, int]] = field(default_factory=list)
     stage_counts: DataFrame | None = None
     report: DataFrame | None = None
     preview: DataFrame | None = None
     quarantine: str | None = None
     snapshot: str | None = None
 
+    @property
+    def written(self) -> list[str]:
+        """Paths of the sheets written."""
+        return [path for kind, path, _ in self.outputs if kind != "snapshot"]
+
 
 def sample_lines(backlog: DataFrame, n: int, seed: int = SAMPLE_SEED) -> DataFrame:
     """CSV lines of an n-row sample, in the order the rows were drawn."""
@@ -72,7 +80,7 @@ def run_shortlist(
     *,
     provider: str = "all",
     sample_size: int = DEFAULT_SAMPLE_SIZE,
-    strict: bool = True,
+    strict: bool = False,
     snapshot_dir: str | None = None,
     single_file: bool = False,
 ) -> JobResult:
@@ -107,6 +115,8 @@ def run_shortlist(
 
     kept = B.filter_provider(B.shortlist(images, inventory), provider)
     result = JobResult(rows=kept, stage_counts=stages, quarantine=result_quarantine, snapshot=snapshot)
+    if snapshot:
+        result.outputs.append(("snapshot", snapshot, counted["manifest_records"]))
     if total == 0:
         log.info("no image needs work; no sheet written")
         return result
@@ -124,10 +134,11 @@ def run_shortlist(
         log.info("  %s", r["label"])
 
     full = os.path.join(output_dir, FULL_SHEET)
-    result.written.append(files.write_sheet(S.csv_lines(ranked), full, single_file))
+    result.outputs.append(("full", files.write_sheet(S.csv_lines(ranked), full, single_file), total))
     if total > sample_size:
         target = os.path.join(output_dir, sample_sheet_name(sample_size))
-        result.written.append(files.write_sheet(sample_lines(rows, sample_size), target, single_file=True))
+        files.write_sheet(sample_lines(rows, sample_size), target, single_file=True)
+        result.outputs.append(("sample", target, sample_size))
     else:
         log.info("backlog has %d rows, no sample sheet of %d needed", total, sample_size)
     return result

@@ -8,7 +8,7 @@ exactly one row, zeros included, even for an empty backlog.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rendertrack.functions.paths import bucket_of, cloud_provider
@@ -224,21 +224,23 @@ def preview(backlog: DataFrame, n: int = PREVIEW_ROWS, seed: int = PREVIEW_SEED)
 
 
 def backlog_report(backlog: DataFrame) -> DataFrame:
-    """(section, label, n): the totals, then rows per type and per center."""
-    totals = backlog_totals(backlog).select(
-        F.explode(
-            F.array(
-                *[F.struct(F.lit(c).alias("label"), F.col(c).alias("n")) for c in ("rows", "miniature", "minerva")]
-            )
-        ).alias("t")
-    ).select(F.lit("total").alias("section"), "t.label", "t.n")
-    by_type = count_rows(backlog.filter(F.col("type").isNotNull()), ["type"]).select(
-        F.lit("type").alias("section"), F.col("type").alias("label"), "n"
-    )
-    by_center = count_rows(backlog.filter(F.col("center").isNotNull()), ["center"]).select(
-        F.lit("center").alias("section"), F.col("center").alias("label"), "n"
-    )
-    return totals.unionByName(by_type).unionByName(by_center)
+    """(section, label, n): the totals, then rows per type and per center.
+
+    One pass counts rows per (type, center); all sections add up those few
+    counts. The totals start from zeros, so an empty backlog has them too.
+    """
+
+    def entry(section: str, label: Column, n: Column) -> Column:
+        return F.struct(F.lit(section).alias("section"), label.alias("label"), n.cast("long").alias("n"))
+
+    totals = {"rows": "n", "miniature": "miniature", "minerva": "minerva"}
+    cells = count_rows(backlog, ["type", "center"], ["miniature", "minerva"])
+    counts = [entry("total", F.lit(label), F.col(c)) for label, c in totals.items()]
+    counts += [entry(c, F.col(c), F.col("n")) for c in ("type", "center")]
+    zeros = F.array(*[entry("total", F.lit(label), F.lit(0)) for label in totals])
+    entries = cells.select(F.inline(F.array(*counts))).filter(F.col("label").isNotNull())
+    entries = entries.unionByName(backlog.sparkSession.range(1).select(F.inline(zeros)))
+    return entries.groupBy("section", "label").agg(F.sum("n").alias("n"))
 
 
 BACKLOG_REPORT_SQL = f"""

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from rendertrack.functions import csvtext as CSV
 from rendertrack.operators.ranking import with_global_rank
 from rendertrack.plans.backlog import SHORTLIST_COLUMNS, SHORTLIST_SQL
-from rendertrack.sources.files import InvalidSheetError, read_sheet_file, write_sheet
+from rendertrack.sources.files import InvalidSheetError, read_sheet_file, write_text_by
+from rendertrack.sources.locations import checkpoint_root
 
 REQUIRED_COLUMNS = ("id", "image")
 
@@ -60,19 +61,22 @@ def _field_text(name: str) -> Column:
     return CSV.csv_bool(c) if name in _BOOL_COLUMNS else c
 
 
+def _record_line() -> Column:
+    return CSV.csv_record([_field_text(c) for c in SHORTLIST_COLUMNS]).alias("line")
+
+
+def _header_line() -> Column:
+    return F.lit(CSV.csv_header(SHORTLIST_COLUMNS)).alias("line")
+
+
 def csv_lines(ranked: DataFrame, *, always_header: bool = False) -> DataFrame:
     """(line_no, line) of the sheet file: the header as line 1, then one
     record per ranked row. By default an empty input gives no lines at all,
     because the header row is derived from the first data row; with
     ``always_header`` the header is written even for zero rows."""
-    data = ranked.select(
-        (F.col("rank") + F.lit(1)).cast("long").alias("line_no"),
-        CSV.csv_record([_field_text(c) for c in SHORTLIST_COLUMNS]).alias("line"),
-    )
+    data = ranked.select((F.col("rank") + F.lit(1)).cast("long").alias("line_no"), _record_line())
     source = ranked.sparkSession.range(1) if always_header else ranked.filter(F.col("rank") == F.lit(1))
-    header = source.select(
-        F.lit(1).cast("long").alias("line_no"), F.lit(CSV.csv_header(SHORTLIST_COLUMNS)).alias("line")
-    )
+    header = source.select(F.lit(1).cast("long").alias("line_no"), _header_line())
     return header.unionByName(data)
 
 
@@ -106,9 +110,12 @@ def parse_sheets(sheet_files: DataFrame) -> DataFrame:
     Unreadable: zero bytes or no header line, an unclosed quote, or a data row
     with more fields than the header. Blank lines are skipped and LF or CRLF
     line ends are both accepted.
+
+    The split records and the results come out of generators, below which
+    Spark pushes no filter, so a filter on them never splits the text again.
     """
     records = CSV.split_records(F.col("content"))
-    staged = sheet_files.select("sheet", "content", records.alias("_records"))
+    staged = sheet_files.select("sheet", "content", F.explode(F.array(records)).alias("_records"))
     header = F.transform(CSV.split_fields(F.col("_records")[0]), CSV.unquote)
     data = F.slice(F.col("_records"), 2, F.greatest(F.size("_records") - 1, F.lit(0)))
     parsed = staged.select(
@@ -128,7 +135,8 @@ def parse_sheets(sheet_files: DataFrame) -> DataFrame:
         & ~CSV.has_unclosed_quote(F.col("content"))
         & ~too_long
     )
-    return parsed.select("sheet", "header", "records", F.coalesce(readable, F.lit(False)).alias("readable"))
+    result = F.struct("header", "records", F.coalesce(readable, F.lit(False)).alias("readable"))
+    return parsed.select("sheet", F.inline(F.array(result)))
 
 
 def _missing_names(header: Column) -> Column:
@@ -245,25 +253,18 @@ def provider_sheet_name(provider: str) -> str:
 def write_provider_sheets(backlog: DataFrame, output_dir: str) -> DataFrame:
     """Write one sheet per cloud provider and return (cloud_provider, rows).
 
-    The backlog is ranked once in (provider, sheet order); each provider's
-    rows then hold a contiguous run of ranks, renumbered from 1 by subtracting
-    the run's first rank. Rows with no provider go to no sheet, and a provider
-    with no rows gets neither a sheet nor a row.
+    One job sorts the backlog by provider and sheet order and writes all
+    sheets, each a folder of ordered parts. Rows with no provider go to no
+    sheet, and a provider with no rows gets neither a sheet nor a row.
     """
-    kept = backlog.filter(F.col("cloud_provider").isNotNull()).select(*SHORTLIST_COLUMNS)
-    ranked = with_global_rank(kept, [F.col("cloud_provider").asc(), *sheet_order(kept)])
-    runs = ranked.groupBy("cloud_provider").agg(
-        F.min("rank").alias("_first"), F.count(F.lit(1)).alias("rows")
-    )
-    # One row per provider present: at most as many rows as providers exist.
-    for run in runs.collect():
-        provider = run["cloud_provider"]
-        own = ranked.filter(F.col("cloud_provider") == F.lit(provider)).withColumn(
-            "rank", F.col("rank") - F.lit(run["_first"]) + F.lit(1)
-        )
-        target = f"{output_dir.rstrip('/')}/{provider_sheet_name(provider)}"
-        write_sheet(csv_lines(own), target)
-    return runs.select("cloud_provider", "rows")
+    checkpoint_root(backlog.sparkSession)
+    kept = backlog.filter(F.col("cloud_provider").isNotNull()).select(*SHORTLIST_COLUMNS).checkpoint()
+    counts = kept.groupBy("cloud_provider").agg(F.count(F.lit(1)).alias("rows"))
+    headers = counts.select("cloud_provider", F.lit(True).alias("is_header"), _header_line())
+    lines = kept.select("*", F.lit(False).alias("is_header"), _record_line()).unionByName(headers, allowMissingColumns=True)
+    lines = lines.orderBy("cloud_provider", F.col("is_header").desc(), *sheet_order(lines))
+    write_text_by(lines.select("cloud_provider", "line"), "cloud_provider", output_dir, provider_sheet_name)
+    return counts
 
 
 PROVIDER_SHEETS_SQL = f"""

@@ -273,7 +273,8 @@ def stage_counts(spark: SparkSession, folder: str, provider: str = "all") -> Dat
 def backlog_report(spark: SparkSession, folder: str, provider: str = "all") -> DataFrame:
     """Totals and breakdowns of the (provider-filtered) backlog; the five-row
     preview that goes with them is logged."""
-    backlog = B.filter_provider(Backlog(spark, folder).shortlist, provider)
+    checkpoint_root(spark)
+    backlog = B.filter_provider(Backlog(spark, folder).shortlist, provider).checkpoint()
     for row in RP.preview(backlog).collect():
         J.log.info("preview %s", row["label"])
     return RP.backlog_report(backlog)
@@ -364,14 +365,13 @@ def shortlist_job(
     *,
     provider: str = "all",
     sample_size: int = J.DEFAULT_SAMPLE_SIZE,
-    strict: bool = True,
+    strict: bool = False,
     snapshot: bool = False,
 ) -> DataFrame:
     """The whole run; returns the rows written to the full sheet.
 
-    A strict run over a manifest with broken records stops before writing
-    anything, so it returns no rows; run with ``strict=False`` to quarantine
-    those records and go on.
+    Broken manifest records are set aside. With ``strict`` they stop the run
+    before it writes anything, and it returns no rows.
     """
     t = Tables(spark, folder)
     out = output_dir or fresh_folder(spark, "shortlist-job")
@@ -392,6 +392,31 @@ def shortlist_job(
     return result.rows
 
 
+def shortlist_outputs(
+    spark: SparkSession,
+    folder: str,
+    output_dir: str | None = None,
+    *,
+    provider: str = "all",
+    n: int = J.DEFAULT_SAMPLE_SIZE,
+    snapshot: bool = False,
+) -> DataFrame:
+    """Do the whole run and list what it wrote, where, and with how many rows,
+    so that a launch picks up no sheet of an earlier run."""
+    t = Tables(spark, folder)
+    out = output_dir or fresh_folder(spark, "shortlist-outputs")
+    result = J.run_shortlist(
+        t.entities,
+        t.imaging,
+        t.manifest,
+        out,
+        provider=provider,
+        sample_size=n,
+        snapshot_dir=f"{out}/manifest-snapshot" if snapshot else None,
+    )
+    return spark.createDataFrame(result.outputs, "output string, path string, n_rows long")
+
+
 # Streams: the manifest table is read as a stream (all of it available now),
 # and each job runs until it has processed everything, then returns its table.
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import fnmatch
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,6 +99,24 @@ def write_lines_folder(lines: DataFrame, target: str) -> str:
     return publish_folder(spark, staging, target)
 
 
+def write_text_by(lines: DataFrame, key: str, output_dir: str, name_of: Callable[[str], str]) -> list[str]:
+    """Write sorted (key, line) rows in one job as a folder of ordered parts for
+    each value of ``key``, named by ``name_of``. The rows must be sorted by the
+    key first, and it must have few values."""
+    spark = lines.sparkSession
+    staging = _staging(f"{output_dir.rstrip('/')}/{key}")
+    lines.write.partitionBy(key).option("lineSep", "\n").text(staging)
+    root, fs = _path(spark, staging)
+    names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+    values = {name: name.removeprefix(f"{key}=") for name in names if name.startswith(f"{key}=")}
+    targets = [
+        publish_folder(spark, f"{staging}/{name}", f"{output_dir.rstrip('/')}/{name_of(value)}")
+        for name, value in values.items()
+    ]
+    fs.delete(root, True)
+    return targets
+
+
 def write_table(frame: DataFrame, target: str) -> str:
     """Write a DataFrame as a Parquet folder, published whole under ``target``."""
     staging = _staging(target)

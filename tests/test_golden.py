@@ -168,7 +168,7 @@ def test_strict_run_stops_on_broken_records(spark, tables, out_dir):
     entities, imaging, _ = tables
     broken = manifest_frame(spark, ['{"thumbnail": "t"}', "[5]", '{"synid": "syn1"'])
     with pytest.raises(J.BrokenManifestError):
-        J.run_shortlist(entities, imaging, broken, out_dir)
+        J.run_shortlist(entities, imaging, broken, out_dir, strict=True)
     assert visible(out_dir) == []
     result = J.run_shortlist(entities, imaging, broken, out_dir, strict=False)
     assert result.quarantine is not None
