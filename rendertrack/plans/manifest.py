@@ -10,6 +10,8 @@ the hot id never reaches a single task as one unbounded group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -93,8 +95,9 @@ def manifest_records(manifest: DataFrame) -> DataFrame:
     )
 
 
-def usable_records(manifest: DataFrame, *, with_uris: bool = False) -> DataFrame:
-    """Usable records as (pos, id, has_thumbnail, has_minerva[, thumbnail, minerva]).
+def usable_records(manifest: DataFrame, *, with_uris: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """Usable records as (pos, id, has_thumbnail, has_minerva[, thumbnail, minerva]),
+    after the manifest columns named in ``keep``.
 
     ``id_text`` is NULL unless the record is an object holding
     the key with a non-null value, so testing it for NULL and '' is the whole
@@ -108,7 +111,7 @@ def usable_records(manifest: DataFrame, *, with_uris: bool = False) -> DataFrame
     if with_uris:
         fields["thumbnail"] = lambda rec: R.asset_uri(rec, R.THUMBNAIL_KEY)
         fields["minerva"] = lambda rec: R.asset_uri(rec, R.MINERVA_KEY)
-    return parse_fields(manifest, ["pos"], fields).filter(F.col("id") != F.lit(""))
+    return parse_fields(manifest, [*keep, "pos"], fields).filter(F.col("id") != F.lit(""))
 
 
 def asset_inventory(usable: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from rendertrack.operators.grouping import count_rows, ranked_counts
 from rendertrack.operators.sampling import exact_sample
 from rendertrack.plans.backlog import SHORTLIST_SQL, with_asset_flags
 from rendertrack.plans.catalog import RELEASED_IMAGES_SQL
-from rendertrack.plans.manifest import ASSET_INVENTORY_SQL
+from rendertrack.plans.manifest import ASSET_INVENTORY_SQL, USABLE_RECORDS_SQL
 
 PREVIEW_ROWS = 5
 PREVIEW_SEED = 5
@@ -273,3 +273,66 @@ SELECT release, count(*) AS released,
 FROM flagged
 GROUP BY release
 """
+
+
+def backlog_burndown(images: DataFrame, usable: DataFrame) -> DataFrame:
+    """The backlog of today's released images at the end of each UTC day.
+
+    ``usable`` has the records' ``logged_at``; records without it count from the
+    first day. Each image adds one to the day on which it got an asset or was
+    finished, so the running sums go over one row per day, whatever the data.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("logged_at") / F.lit(86_400_000_000)).cast("int"))
+    before_all = F.lit("0001-01-01").cast("date")
+    since = F.coalesce(F.col("day"), before_all)
+    first = usable.withColumn("day", day).groupBy("id").agg(
+        F.min(F.when(F.col("has_thumbnail"), since)).alias("thumbnail"),
+        F.min(F.when(F.col("has_minerva"), since)).alias("story"),
+        F.min("day").alias("from"),
+        F.max("day").alias("to"),
+    )
+    finished = F.when(F.col("thumbnail").isNotNull() & F.col("story").isNotNull(), F.greatest("thumbnail", "story"))
+    kinds = {"images": before_all, "thumbnails": F.col("thumbnail"), "stories": F.col("story"), "complete": finished}
+
+    def event(when: Column, kind: str | None) -> Column:
+        counts = [F.lit(int(kind == k)).cast("long").alias(k) for k in kinds]
+        return F.struct(when.alias("day"), *counts, F.lit(kind is None).alias("shown"))
+
+    dated = images.select("id").join(first, "id", "left")
+    events = dated.select(F.inline(F.array(*[event(when, kind) for kind, when in kinds.items()])))
+    span = first.agg(F.min("from").alias("from"), F.max("to").alias("to"))
+    calendar = span.select(F.explode(F.sequence("from", "to")).alias("on")).select(F.inline(F.array(event(F.col("on"), None))))
+    by_day = events.filter(F.col("day").isNotNull()).unionByName(calendar).groupBy("day").agg(
+        *[F.sum(k).alias(k) for k in kinds], F.bool_or("shown").alias("shown")
+    )
+    days = Window.orderBy("day")
+    so_far = by_day.select("day", "shown", *[F.sum(k).over(days).alias(k) for k in kinds]).filter("shown")
+    return so_far.select(
+        "day",
+        (F.col("images") - F.col("complete")).alias("backlog"),
+        (F.col("images") - F.col("thumbnails")).alias("miniature"),
+        (F.col("images") - F.col("stories")).alias("minerva"),
+        (F.col("complete") - F.lag("complete", 1, 0).over(days)).alias("finished"),
+    )
+
+
+BACKLOG_BURNDOWN_SQL = f"""
+WITH usable AS (
+  SELECT u.*, CAST(m.logged_at AS DATE) AS day FROM ({USABLE_RECORDS_SQL}) u JOIN asset_manifest m ON m.pos = u.pos
+), first AS (
+  SELECT id, min(coalesce(day, DATE '0001-01-01')) FILTER (WHERE has_thumbnail) AS t,
+         min(coalesce(day, DATE '0001-01-01')) FILTER (WHERE has_minerva) AS m
+  FROM usable GROUP BY id
+), images AS (
+  SELECT t, m FROM ({RELEASED_IMAGES_SQL}) r LEFT JOIN first ON first.id = r.id
+), days AS (
+  SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM usable
+), counted AS (
+  SELECT day, count(*) FILTER (WHERE has_image) AS images, count(*) FILTER (WHERE t <= day AND m <= day) AS complete,
+         count(*) FILTER (WHERE t <= day) AS thumbnails, count(*) FILTER (WHERE m <= day) AS stories
+  FROM days LEFT JOIN (SELECT true AS has_image, * FROM images) i ON true GROUP BY day
+)
+SELECT day, images - complete AS backlog, images - thumbnails AS miniature, images - stories AS minerva,
+       complete - lag(complete, 1, 0) OVER (ORDER BY day) AS finished
+FROM counted
+"""

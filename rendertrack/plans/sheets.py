@@ -246,6 +246,24 @@ def validate_requests(launch_requests: DataFrame, sheet_files: DataFrame) -> Dat
     )
 
 
+def launch_worklist(launch_requests: DataFrame, sheet_files: DataFrame, backlog: DataFrame) -> DataFrame:
+    """Each (id, image) that accepted requests ask for and that still needs work,
+    once, under the earliest request, with the number of requests.
+
+    Requests are counted per sheet before they meet its rows, so a sheet that is
+    requested often costs no more. A sheet that fails a launch check has no row
+    with both an id and an image, so only accepted requests ask for anything.
+    """
+    by_sheet = launch_requests.groupBy("sheet").agg(
+        F.min(F.struct("requested_at", "request_id")).alias("first"), F.count(F.lit(1)).alias("requests")
+    )
+    asked = samplesheet_rows(sheet_files).select("sheet", "id", "image").dropna().distinct().join(by_sheet, "sheet")
+    asked = asked.groupBy("id", "image").agg(
+        F.min("first")["request_id"].alias("request_id"), F.sum("requests").alias("n_requests")
+    )
+    return asked.join(backlog.select("id", "image", "miniature", "minerva").distinct(), ["id", "image"])
+
+
 def provider_sheet_name(provider: str) -> str:
     return f"backlog-{provider}.csv"
 

@@ -20,6 +20,7 @@ from rendertrack.plans import job as J
 from rendertrack.plans import manifest as M
 from rendertrack.plans import report as RP
 from rendertrack.plans import sheets as S
+from rendertrack.plans import upkeep as U
 from rendertrack.sources import files
 from rendertrack.sources.locations import checkpoint_root, fresh_folder
 from rendertrack.sources.tables import MANIFEST, Tables, table_path
@@ -417,6 +418,51 @@ def shortlist_outputs(
     return spark.createDataFrame(result.outputs, "output string, path string, n_rows long")
 
 
+def launch_worklist(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Images that launch requests ask for and that still need work, each once,
+    under the first request; rejected requests are written to a side table."""
+    run = Backlog(spark, folder)
+    requests, sheets = run.tables.launch_requests, run.tables.sheet_files
+    rejected = S.validate_requests(requests, sheets).filter(~F.col("valid")).drop("valid")
+    files.write_table(rejected, f"{output_dir or fresh_folder(spark, 'launch')}/rejected_requests")
+    return S.launch_worklist(requests, sheets, run.shortlist)
+
+
+# Upkeep
+
+
+def label_near_misses(spark: SparkSession, folder: str) -> DataFrame:
+    """Component, assay and center labels that differ from a commoner one only in case or outer spaces."""
+    t = Tables(spark, folder)
+    return U.label_near_misses(t.entities, t.imaging)
+
+
+def exclusion_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Released images and backlog if excluded assays, centers or both were admitted."""
+    run = Backlog(spark, folder)
+    images = released_images(spark, folder, excluded_assays=(), excluded_centers=())
+    return U.exclusion_impact(B.with_asset_flags(images, run.inventory))
+
+
+def manifest_compaction(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Writes the manifest without superseded records and returns what reads back."""
+    target = f"{output_dir or fresh_folder(spark, 'compaction')}/{MANIFEST}.parquet"
+    files.write_table(U.compacted_manifest(Tables(spark, folder).manifest), target)
+    return spark.read.parquet(target)
+
+
+def manifest_id_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Assets recorded under a mistyped id, with the released image they belong to."""
+    run = Backlog(spark, folder)
+    return U.manifest_id_repairs(orphan_assets(spark, folder), run.inventory, run.images)
+
+
+def backlog_burndown(spark: SparkSession, folder: str) -> DataFrame:
+    """The backlog of today's released images at the end of each day."""
+    run = Backlog(spark, folder)
+    return RP.backlog_burndown(run.images, M.usable_records(run.tables.manifest, keep=["logged_at"]))
+
+
 # Streams: the manifest table is read as a stream (all of it available now),
 # and each job runs until it has processed everything, then returns its table.
 

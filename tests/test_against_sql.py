@@ -17,6 +17,7 @@ from rendertrack.plans import catalog as C
 from rendertrack.plans import manifest as M
 from rendertrack.plans import report as RP
 from rendertrack.plans import sheets as S
+from rendertrack.plans import upkeep as U
 from rendertrack.sources.tables import SCHEMAS
 
 CASES = {
@@ -61,6 +62,12 @@ CASES = {
     "manifest_counts_stream": (Q.manifest_counts_stream, M.MANIFEST_COUNTS_SQL),
     "shortlist_stream": (Q.shortlist_stream, B.SHORTLIST_SQL),
     "release_progress": (Q.release_progress, RP.RELEASE_PROGRESS_SQL),
+    "shortlist_job": (Q.shortlist_job, B.SHORTLIST_SQL),
+    "label_near_misses": (Q.label_near_misses, U.LABEL_NEAR_MISSES_SQL),
+    "exclusion_impact": (Q.exclusion_impact, U.EXCLUSION_IMPACT_SQL),
+    "manifest_compaction": (Q.manifest_compaction, U.MANIFEST_COMPACTION_SQL),
+    "manifest_id_repairs": (Q.manifest_id_repairs, U.MANIFEST_ID_REPAIRS_SQL),
+    "backlog_burndown": (Q.backlog_burndown, RP.BACKLOG_BURNDOWN_SQL),
     "manifest_lateness": (Q.manifest_lateness, M.MANIFEST_LATENESS_SQL),
 }
 

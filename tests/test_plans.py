@@ -8,6 +8,7 @@ import os
 import pytest
 
 from rendertrack import queries as Q
+from rendertrack.plans import report as RP
 
 PLAN_CHECKED = [
     "released_images",
@@ -65,3 +66,13 @@ def test_manifest_is_aggregated_before_the_join(spark, folder):
     # partial aggregation on the map side, then the final one after the shuffle
     assert text.count("HashAggregate") >= 2
     assert "partial_bool_or" in text or "partial_max" in text or "partial_" in text
+
+
+def test_report_reads_the_manifest_once(spark, folder):
+    text = plan_text(RP.backlog_report(Q.shortlist(spark, folder)))
+    assert text.count("FileScan parquet [record") == 1
+
+
+@pytest.mark.parametrize("name", ["samplesheet_rows", "stale_sheet_rows"])
+def test_stored_sheets_are_split_once(spark, folder, name):
+    assert plan_text(getattr(Q, name)(spark, folder)).count("regexp_extract_all(content") == 1
