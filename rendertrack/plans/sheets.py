@@ -187,7 +187,8 @@ def samplesheet_checks(sheet_files: DataFrame) -> DataFrame:
     )
 
 
-def _sheet_rows(parsed: DataFrame) -> DataFrame:
+def _sheet_rows(parsed: DataFrame, names: tuple[str, ...] = REQUIRED_COLUMNS) -> DataFrame:
+    """Data rows of readable sheets, with the fields under the header ``names``."""
     rows = parsed.filter("readable").select(
         "sheet", "header", F.posexplode("records").alias("_i", "_record")
     )
@@ -203,7 +204,17 @@ def _sheet_rows(parsed: DataFrame) -> DataFrame:
         "header",
         (F.col("_i") + F.lit(1)).cast("long").alias("row_no"),
         F.concat(fields, padding).alias("fields"),
-    ).select("sheet", "header", "row_no", "fields", pick("id").alias("id"), pick("image").alias("image"))
+    ).select("sheet", "header", "row_no", "fields", *[pick(name).alias(name) for name in names])
+
+
+def asked_assets(sheet_files: DataFrame) -> DataFrame:
+    """The assets that each readable sheet asks for: (sheet, id, kind), each once.
+    A row asks for a kind by ``True`` in that column."""
+    rows = _sheet_rows(parse_sheets(sheet_files), ("id", "miniature", "minerva")).filter(F.col("id").isNotNull())
+    kinds = F.array(
+        F.when(F.col("miniature") == "True", F.lit("thumbnail")), F.when(F.col("minerva") == "True", F.lit("minerva"))
+    )
+    return rows.select("sheet", "id", F.explode(F.array_compact(kinds)).alias("kind")).distinct()
 
 
 def samplesheet_rows(sheet_files: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from rendertrack.operators.sampling import ranked_sample
 from rendertrack.plans import backlog as B
 from rendertrack.plans import catalog as C
 from rendertrack.plans import job as J
+from rendertrack.plans import launches as L
 from rendertrack.plans import manifest as M
 from rendertrack.plans import report as RP
 from rendertrack.plans import sheets as S
@@ -428,6 +429,17 @@ def launch_worklist(spark: SparkSession, folder: str, output_dir: str | None = N
     return S.launch_worklist(requests, sheets, run.shortlist)
 
 
+def launch_outcomes(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """How many of the assets that each accepted launch asked for were rendered
+    since; those that were not are written to a side table."""
+    t = Tables(spark, folder)
+    accepted = L.accepted_requests(t.launch_requests, t.sheet_files)
+    deliveries = L.asset_deliveries(accepted, t.sheet_files, t.manifest)
+    target = f"{output_dir or fresh_folder(spark, 'launch')}/undelivered_assets"
+    files.write_table(L.undelivered_assets(accepted, deliveries), target)
+    return L.launch_outcomes(accepted, deliveries)
+
+
 # Upkeep
 
 
