@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import string
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -55,13 +57,17 @@ class _WordIds(dict):
         # Plain letters need no normalising or splitting, so the model alone
         # can encode them; again a trial tells.
         self.plain_letters = self._letters("Trial") == self._full("Trial")
-        self.plain_stops = self._letters("Trial") + self._full(".") == self._full("Trial.")
+        self.plain_stops = self._letters("Trial") + self._full(".,") == self._full("Trial.,")
+        # Marks that can end a word; those of special tokens such as <|end|> can't.
+        special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self.stops = "".join(mark for mark in string.punctuation if mark not in special)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        if self.plain_stops and len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
+        head = word.rstrip(self.stops)
+        if self.plain_stops and len(head) < len(word) and head[-1:].isalpha():
+            ids = self[head] + self[word[len(head) :]]
         elif self.plain_letters and word.isascii() and word.isalpha():
             ids = self._letters(word)
         else:
@@ -77,7 +83,7 @@ class _WordIds(dict):
 
 
 def _packed(ids: list[int]) -> bytes:
-    return np.array(ids, ID_TYPE).tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
