@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -28,12 +29,14 @@ def test_coded_values_read_back_one_by_one_and_together(steps, more):
 @settings(max_examples=150, deadline=None)
 @given(st.text(alphabet=st.sampled_from("aBcÉß '’.,!?\n\t \u001c1 2|<>é́Σς中"), max_size=40))
 def test_remembered_words_give_the_tokenizers_own_ids(name, text):
-    tokenizer = ENCODERS.setdefault(name, TextEncoder(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))))
+    tokenizer = encoder(name)
     expected = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
     assert np.frombuffer(tokenizer(text), "<u4").tolist() == expected
 
 
-ENCODERS: dict[str, TextEncoder] = {}
+@cache
+def encoder(name):
+    return TextEncoder(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)))
 
 
 def plain_ids(text):
