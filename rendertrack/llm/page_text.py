@@ -7,9 +7,14 @@ common subsequence, and what they share is taken out.
 
 Markup is a second witness where the comparison can't tell. Lines inside an
 ``article`` or ``main`` element stay even if the neighbour has them, since
-articles get copied and quoted too. Lines in elements for navigation, forms,
-adverts and the like go even if no neighbour has them, as on a host with a
-single page.
+articles get copied and quoted too. Lines in elements for navigation, forms
+and the like go even if no neighbour has them, as on a host with a single page.
+
+Names that authors give to elements are weaker: "widget" or "sidebar" can stand
+on a part of the layout that holds the whole text. Such a name only leaves the
+lines to the comparison, also inside an ``article``. Adverts change from page to
+page, so no comparison finds them; an element named as one goes, but only from a
+page with an ``article`` or ``main``, and never with one of these inside.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from os.path import commonprefix
+from typing import NamedTuple
 
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -36,14 +42,17 @@ NEVER_TEXT = {
     "button", "select", "textarea", "dialog", "menu",
 }
 
-#: Words in a class, id or role that say the same of any element.
-NOT_MAIN = re.compile(
+#: Words in a class, id or role of elements that may be no main text.
+DOUBTFUL = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu"
     r"|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|share|sharing|sidebar|skip|social|sponsor\w*"
     r"|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
 
+#: Whole classes, ids and roles of adverts.
+ADVERTS = {"ad", "ads", "advert", "adverts", "advertisement", "advertisements", "advertising", "sponsored"}
+
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "dir", "div",
     "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header",
@@ -55,28 +64,43 @@ VOID = {
 }
 
 
+class Element(NamedTuple):
+    tag: str = ""
+    in_main: bool = False
+    doubtful: bool = False
+    out: bool = False
+    advert: int = 0  # number of the innermost advert around, 0 for none
+
+
 class Lines(HTMLParser):
-    """Collects the text of each block as ``(text, in main part)``, without the
-    blocks that markup rules out."""
+    """Collects the text of each block as ``(text, surely main text)``, without
+    the blocks that markup rules out."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, in main part, ruled out
+        self.found: list[tuple[str, Element]] = []
+        self.open: list[Element] = []
         self.words: list[str] = []
+        self.adverts = 0
+        self.no_adverts = {0}  # numbers of those that hold an article or main
         self.feed(html)
         self.close()
         self.end_block()
+        marked = any(around.in_main for _, around in self.found)
+        self.lines = [
+            (text, around.in_main and not around.doubtful)
+            for text, around in self.found
+            if not marked or around.advert in self.no_adverts
+        ]
 
-    def state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def around(self) -> Element:
+        return self.open[-1] if self.open else Element()
 
     def end_block(self) -> None:
         text = " ".join("".join(self.words).split())
         self.words.clear()
-        in_main, out = self.state()
-        if text and not out:
-            self.lines.append((text, in_main))
+        if text and not self.around().out:
+            self.found.append((text, self.around()))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS or tag in NEVER_TEXT:
@@ -85,18 +109,25 @@ class Lines(HTMLParser):
             self.words.append(" ")
         if tag in VOID:
             return
-        if tag == "p" and self.open and self.open[-1][0] == "p":
+        if tag == "p" and self.open and self.open[-1].tag == "p":
             self.open.pop()
-        in_main, out = self.state()
-        named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        out = out or tag in NEVER_TEXT or tag == "header" and not in_main or bool(named and NOT_MAIN.search(named))
-        self.open.append((tag, in_main or tag in MAIN, out))
+        _, in_main, doubtful, out, advert = self.around()
+        out = out or tag in NEVER_TEXT or tag == "header" and not in_main
+        if tag in MAIN:
+            in_main, doubtful = True, False
+            self.no_adverts.update(element.advert for element in self.open)
+        elif tag != "body" and (named := " ".join(v or "" for name, v in attrs if name in ("class", "id", "role"))):
+            doubtful = doubtful or bool(DOUBTFUL.search(named))
+            if not ADVERTS.isdisjoint(named.lower().split()):
+                self.adverts += 1
+                advert = self.adverts
+        self.open.append(Element(tag, in_main, doubtful, out, advert))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag in NEVER_TEXT:
             self.end_block()
         for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 break
 

@@ -76,6 +76,28 @@ def test_lines_shared_with_the_neighbour_go_and_articles_stay(spark):
     assert page_text.extract_text(spark.createDataFrame([], schema)).count() == 0
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<body class="no-sidebar"><article>Text</article>',
+        '<body class="ads"><p>Text</p>',
+        '<div class="widget Blog"><div class="post">Text</div></div>',
+        '<div class="ad"><main>Text</main></div><div class="ad">Buy</div>',
+        '<main><div class="elementor-widget-container"><header><h1>Text</h1></header></div></main>',
+        '<div id="ads">Text</div>',
+    ],
+)
+def test_names_of_elements_never_take_the_main_text(html):
+    assert [text for text, _ in page_text.Lines(html).lines] == ["Text"]
+
+
+def test_named_parts_of_an_article_are_compared_with_the_neighbour(spark):
+    html = '<article><p>Story {0}</p><div class="share-buttons">Share this</div><div class="widget">End {0}</div></article>'
+    pages = [(i, f"http://x.example/{i}", html.format(i)) for i in (1, 2)]
+    found = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.text for r in found.collect()} == {"Story 1\nEnd 1", "Story 2\nEnd 2"}
+
+
 def labelled(spark):
     """400 texts, every fifth of them spoiled by symbols or by repeating."""
     rows, labels, rng = [], [], random.Random(1)
