@@ -20,13 +20,15 @@ page with an ``article`` or ``main``, and never with one of these inside.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 from html.parser import HTMLParser
+from itertools import accumulate
+from math import isqrt
 from os.path import commonprefix
 from typing import NamedTuple
 
+import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -138,29 +140,33 @@ class Lines(HTMLParser):
 def shared_lines(mine: list[int], other: list[int]) -> list[int]:
     """Positions of ``mine`` in a longest common subsequence with ``other``.
 
-    The n-th copy of a line is only matched with the other's n-th copy. So each
-    line has one partner at most, and the longest rising run of partners is the
-    result, found in time that hardly exceeds the number of lines.
+    The usual table of lengths is kept as one integer a row, with a bit for each
+    line of ``other``: 0 where the length grows by one. Adding and masking whole
+    integers gives the next row. Only some rows are kept; those between are made
+    again on the way back through the table, so long pages need little memory.
     """
-
-    def numbered(lines: list[int]) -> list[tuple[int, int]]:
-        seen: Counter = Counter()
-        return [(line, seen.update((line,)) or seen[line]) for line in lines]
-
-    places = {line: i for i, line in enumerate(numbered(other))}
-    pairs = [(i, places[line]) for i, line in enumerate(numbered(mine)) if line in places]
-    ends: list[int] = []  # smallest last partner of a run, by its length
-    last: list[int] = []  # pair with that partner
-    before: list[int] = []
-    for k, (_, partner) in enumerate(pairs):
-        at = bisect_left(ends, partner)
-        ends[at : at + 1] = [partner]
-        last[at : at + 1] = [k]
-        before.append(last[at - 1] if at else -1)
-    found, k = [], last[-1] if last else -1
-    while k >= 0:
-        found.append(pairs[k][0])
-        k = before[k]
+    both = set(mine) & set(other)
+    places = [i for i, line in enumerate(mine) if line in both]
+    columns = np.array([line for line in other if line in both], np.int64)
+    ones = (1 << len(columns)) - 1
+
+    def next_row(row: int, place: int) -> int:
+        equal = np.packbits(columns == mine[place], bitorder="little").tobytes()
+        here = row & int.from_bytes(equal, "little")
+        return (row + here | row - here) & ones
+
+    step = isqrt(len(places)) + 1
+    parts = [places[at : at + step] for at in range(0, len(places), step)]
+    kept = list(accumulate(parts, lambda row, part: reduce(next_row, part, row), initial=ones))
+    found, column = [], len(columns) - 1
+    for part, first in zip(reversed(parts), reversed(kept[:-1])):
+        rows = list(accumulate(part, next_row, initial=first))
+        for place, above, row in zip(reversed(part), rows[-2::-1], rows[:0:-1]):
+            while column >= 0 and row >> column & 1:
+                column -= 1
+            if column >= 0 and above >> column & 1:
+                found.append(place)
+                column -= 1
     return found[::-1]
 
 

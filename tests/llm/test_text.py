@@ -98,6 +98,31 @@ def test_named_parts_of_an_article_are_compared_with_the_neighbour(spark):
     assert {r.text for r in found.collect()} == {"Story 1\nEnd 1", "Story 2\nEnd 2"}
 
 
+def common_length(a, b):
+    """Length of the longest common subsequence, by the full table."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        before = row
+        row = [0]
+        for j, y in enumerate(b):
+            row.append(before[j] + 1 if x == y else max(before[j + 1], row[j]))
+    return row[-1]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.integers(0, 5), max_size=40), st.lists(st.integers(0, 5), max_size=40))
+def test_shared_lines_are_a_longest_common_subsequence(mine, other):
+    found = page_text.shared_lines(mine, other)
+    assert found == sorted(set(found)) and len(found) == common_length(mine, other)
+    left = iter(other)
+    assert all(mine[i] in left for i in found)
+
+
+def test_menus_that_repeat_a_line_are_shared_whole():
+    menu = [1, 0, 2, 0, 3, 0, 4]  # a separator between the entries
+    assert page_text.shared_lines(menu, [0, *menu]) == list(range(7))
+
+
 def labelled(spark):
     """400 texts, every fifth of them spoiled by symbols or by repeating."""
     rows, labels, rng = [], [], random.Random(1)
