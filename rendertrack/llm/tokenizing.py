@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import string
 import struct
+import unicodedata
 from functools import lru_cache
 
 import numpy as np
@@ -66,7 +67,7 @@ class _WordIds(dict):
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         head = word.rstrip(self.stops)
-        if self.plain_stops and len(head) < len(word) and head[-1:].isalpha():
+        if self.plain_stops and len(head) < len(word) and _ends_in_letter(head):
             ids = self[head] + self[word[len(head) :]]
         elif self.plain_letters and word.isascii() and word.isalpha():
             ids = self._letters(word)
@@ -82,6 +83,13 @@ class _WordIds(dict):
         return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
 
+def _ends_in_letter(word: str) -> bool:
+    """Whether the last character is a letter and stays one when a tokenizer
+    normalises it. Some become a letter and a mark, which then belongs to the
+    punctuation after it."""
+    return unicodedata.normalize("NFC", word[-1:]).lower()[-1:].isalpha()
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 

@@ -27,13 +27,21 @@ def test_coded_values_read_back_one_by_one_and_together(steps, more):
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 @settings(max_examples=150, deadline=None)
-@given(st.text(alphabet=st.sampled_from("aBcÉß '’.,!?\n\t \u001c1 2|<>é́Σς中"), max_size=40))
+@given(st.text(alphabet=st.sampled_from("aBcÉß '’.,!?\n\t \u001c1 2|<>é́Σς中\u09dc\u09dd\u09df\u0958\u095fİ"), max_size=40))
 def test_remembered_words_give_the_tokenizers_own_ids(name, text):
     tokenizer = encoder(name)
     expected = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
     assert np.frombuffer(tokenizer(text), "<u4").tolist() == expected
 
 
+@pytest.mark.parametrize("letter", "\u09dc\u09dd\u09df\u0958\u0959\u095a\u095b\u095c\u095d\u095e\u095fİ")
+def test_letters_that_end_in_a_mark_keep_their_punctuation(letter):
+    tokenizer = encoder("word_bpe_49k.json")
+    for text in (f"a{letter},", f"{letter}."):
+        expected = tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(tokenizer(text), "<u4").tolist() == expected
+
+
 @cache
 def encoder(name):
     return TextEncoder(Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)))
