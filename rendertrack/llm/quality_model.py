@@ -20,10 +20,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rendertrack.llm.samples import sample_documents, with_quality
+from rendertrack.llm.samples import sample_by_label
 from rendertrack.llm.text_stats import SHARES, text_stats
 
-#: Documents drawn to learn from.
+#: Documents drawn to learn from, of those with a label and of those without.
 SAMPLE_ROWS = 40_000
 
 #: Documents scoring lower are rejected.
@@ -79,15 +79,16 @@ def fit(positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> QualityM
 
 
 def learn_from(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel:
-    """A model from about ``rows`` documents that aren't held out.
+    """A model from about ``rows`` labelled documents and as many others, none
+    of them held out.
 
     Labels say which are good, and what share of labelled documents is; those
     without a label are the web text. Without any positives or web text, the
     model gives every document the score of the prior (0.5 without labels).
     """
-    learned_from = docs.select("doc_id", "text").where(~is_held_out(F.col("doc_id")))
-    counted = text_stats(sample_documents(learned_from, rows)).select("row.doc_id", *SHARES)
-    found = sorted(with_quality(counted, labels).select("doc_id", "quality", *SHARES).collect(), key=lambda row: row[0])
+    learned_from = docs.where(~is_held_out(F.col("doc_id")))
+    counted = text_stats(sample_by_label(learned_from, labels, rows, unlabelled=rows))
+    found = sorted(counted.select("row.doc_id", "row.quality", *SHARES).collect(), key=lambda row: row[0])
     table = np.array([row[2:] for row in found], float).reshape(-1, len(SHARES))
     quality = np.array([-1 if row[1] is None else row[1] for row in found], int)
     labelled = quality >= 0

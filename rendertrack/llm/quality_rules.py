@@ -17,10 +17,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rendertrack.llm.samples import sample_documents, with_quality
+from rendertrack.llm.samples import sample_by_label
 from rendertrack.llm.text_stats import SHARES, text_stats
 
-#: Documents drawn to learn from; those without a label aren't used.
+#: Labelled documents drawn to learn from.
 SAMPLE_ROWS = 40_000
 
 #: Candidate thresholds a statistic, conditions a rule, rules a list.
@@ -121,10 +121,9 @@ def learn_rules(table: np.ndarray, bad: np.ndarray) -> list[Rule]:
 
 
 def learn_from(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """Rules from about ``rows`` documents, as far as these are labelled."""
-    counted = text_stats(sample_documents(docs.select("doc_id", "text"), rows)).select("row.doc_id", *FEATURES)
-    known = with_quality(counted, labels).where(F.col("quality").isNotNull())
-    found = sorted(known.select("doc_id", "quality", *FEATURES).collect())
+    """Rules from about ``rows`` labelled documents."""
+    counted = text_stats(sample_by_label(docs, labels, rows))
+    found = sorted(counted.select("row.doc_id", "row.quality", *FEATURES).collect())
     table = np.array([row[2:] for row in found], float).reshape(-1, len(FEATURES))
     return learn_rules(table, np.array([row[1] == 0 for row in found], bool))
 

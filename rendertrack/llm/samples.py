@@ -16,6 +16,17 @@ def sample_documents(docs: DataFrame, rows: int) -> DataFrame:
     return docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SCALE)) < int(share * _SCALE))
 
 
+def sample_by_label(docs: DataFrame, labels: DataFrame, rows: int, unlabelled: int = 0) -> DataFrame:
+    """``doc_id``, ``text`` and ``quality`` of about ``rows`` documents with a
+    label and of about ``unlabelled`` without one. Each kind is drawn by itself,
+    so there are enough labelled ones however few of the corpus they are."""
+    ids = with_quality(docs.select("doc_id"), labels)
+    chosen = sample_documents(ids.where(F.col("quality").isNotNull()), rows)
+    if unlabelled:
+        chosen = chosen.union(sample_documents(ids.where(F.col("quality").isNull()), unlabelled))
+    return docs.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")
+
+
 def with_quality(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """``rows`` with ``quality``: 1, 0, or null where a document has no label.
     Of several labels the lowest counts."""

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from rendertrack.llm import page_text, personal_data, piece_counts, quality_model, quality_rules
+from rendertrack.llm import page_text, personal_data, piece_counts, quality_model, quality_rules, samples
 from tests.llm.conftest import ODD, corpus, sentence
 
 
@@ -123,15 +123,16 @@ def test_menus_that_repeat_a_line_are_shared_whole():
     assert page_text.shared_lines(menu, [0, *menu]) == list(range(7))
 
 
-def labelled(spark):
-    """400 texts, every fifth of them spoiled by symbols or by repeating."""
+def labelled(spark, more=0):
+    """400 texts, half of them labelled, and ``more`` without labels. Every fifth
+    is spoiled by symbols or by repeating."""
     rows, labels, rng = [], [], random.Random(1)
-    for i in range(400):
+    for i in range(400 + more):
         text, good = sentence(i, 80).capitalize() + ".", i % 5 > 0
         if not good:
             text = text.replace(" ", "### ") if i % 2 else " ".join([text[:12]] * 40)
         rows.append((i, text))
-        if rng.random() < 0.5:
+        if i < 400 and rng.random() < 0.5:
             labels.append((i, int(good)))
     return corpus(spark, rows), spark.createDataFrame(labels, "doc_id long, quality int")
 
@@ -147,6 +148,18 @@ def test_rules_and_model_tell_held_out_texts_apart(spark):
     assert quality_model.without_low_quality(docs, labels).columns == docs.columns
 
 
+def test_few_labels_in_a_large_corpus_are_all_learned_from(spark):
+    docs, labels = labelled(spark)
+    more, _ = labelled(spark, more=8000)
+    judged = quality_rules.judge(docs, quality_rules.learn_from(more, labels, rows=250)).select("row.doc_id", "rule")
+    assert sum((r.rule is None) == (r.doc_id % 5 > 0) for r in judged.collect()) >= 396
+    drawn = samples.sample_by_label(more, labels, rows=250, unlabelled=250).select("quality").collect()
+    assert sum(r.quality is not None for r in drawn) == labels.count()
+    assert 150 < sum(r.quality is None for r in drawn) < 350
+    scored = quality_model.score_documents(docs, quality_model.learn_from(more, labels, rows=250)).collect()
+    assert sum((r.score >= 0.3) == (r.row.doc_id % 5 > 0) for r in scored) >= 380
+
+
 def test_quality_of_odd_rows_and_without_labels(spark, odd, nothing):
     none = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, quality int")
     assert quality_rules.judge(odd, quality_rules.learn_from(odd, none)).count() == len(ODD)
