@@ -55,11 +55,28 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9]++(?:[ -][0-9]++)*+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN_START = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")
 _LOOSE_PHONE = re.compile(r"(?<![0-9A-Za-z+.-])\(?[0-9]{2,5}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9A-Za-z.-]*[0-9])")
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _TWO_DIGITS = re.compile(r"[0-9][^0-9]{0,3}[0-9]")
 
+#: Countries by the length of their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+# What follows the check digits: as much as the country's length says, or for
+# other countries all that can belong to it.
+_IBAN_REST = {
+    country: re.compile(rf"(?: ?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])")
+    for length, countries in IBAN_COUNTRIES.items()
+    for country in countries.split()
+}
+_ANY_IBAN_REST = re.compile(r"(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+
 
 def passes_luhn(digits: str) -> bool:
     doubled = (int(d) * 2 for d in digits[-2::-2])
@@ -90,6 +107,17 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, end))
 
 
+def ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Spans that pass the check, tried from every start, so that neither words
+    in capitals nor another IBAN beside one hide it."""
+    end = 0
+    for start in _IBAN_START.finditer(text):
+        rest = _IBAN_REST.get(start[1], _ANY_IBAN_REST).match(text, start.end())
+        if rest and start.start() >= end and passes_mod97((start[0] + rest[0]).replace(" ", "")):
+            end = rest.end()
+            yield start.start(), end
+
+
 def strict_spans(text: str) -> Iterator[tuple[str, int, int]]:
     for start, end in emails(text):
         yield "email", start, end
@@ -110,9 +138,8 @@ def strict_spans(text: str) -> Iterator[tuple[str, int, int]]:
 def loose_spans(text: str) -> Iterator[tuple[str, int, int, float]]:
     if not _TWO_DIGITS.search(text):
         return
-    for m in _IBAN.finditer(text):
-        if passes_mod97(m[0].replace(" ", "")):
-            yield "iban", *m.span(), OWN_SCORE["iban"]
+    for start, end in ibans(text):
+        yield "iban", start, end, OWN_SCORE["iban"]
     for m in _LOOSE_PHONE.finditer(text):
         if 9 <= len(digits_of(m[0])) <= 12:
             yield "phone", *m.span(), LOOSE_PHONE_SCORE

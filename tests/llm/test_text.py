@@ -29,7 +29,15 @@ def test_personal_data_is_confirmed_by_checks_and_words_nearby():
     assert kinds("part 017 555 7713 now") == []
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "a@", "a", "@", "+1 ", "1 ", "A1"])
+@pytest.mark.parametrize("after", [" BIC COBADEFF", " 2024", " GB82 WEST 1234 5698 7654 32", " X", "", "\nBIC"])
+@pytest.mark.parametrize("before", ["IBAN ", "IBAN NR 12 ", "KTO AB12 "])
+def test_ibans_are_found_between_capitals_and_numbers(before, after):
+    # The IBANs are published examples.
+    found = [text for kind, text, _ in kinds(f"{before}DE89 3704 0044 0532 0130 00{after}") if kind == "iban"]
+    assert found == ["DE89 3704 0044 0532 0130 00"] + [after.strip()] * ("GB82" in after)
+
+
+@pytest.mark.parametrize("unit", ["1", "1.", "a@", "a", "@", "+1 ", "1 ", "A1", "AA11 "])
 def test_long_runs_take_little_time(unit):
     personal_data.find_in_text(unit * 100_000)
 
