@@ -45,9 +45,9 @@ BAND_ROWS = 4
 LOW_BITS = 4
 SIGNATURE_LONGS = MINIMA * LOW_BITS // 64
 
-#: Pairs whose estimated similarity is lower are not compared in full. The
-#: estimate's standard deviation is 0.038 at 0.8, so this is four of them below.
-LEAST_ESTIMATE = 0.65
+#: Pairs whose estimated similarity is lower are not compared in full. Of pairs
+#: of similarity 0.8 that is one in 4 billion, far fewer than the bands miss.
+LEAST_ESTIMATE = 0.55
 
 #: Nodes of one bucket or group, or pairs of one node, that are handled together.
 BLOCK = 1000

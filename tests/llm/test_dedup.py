@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from math import comb
 
 from rendertrack.llm import decontamination, line_dedup, near_duplicates
 from rendertrack.llm.graphs import connected_groups
@@ -89,3 +90,13 @@ def test_groups_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(20)] + [(50, 40), (41, 50)]
     found = connected_groups(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {r.node: r.group for r in found} == {**{i: 0 for i in range(21)}, 40: 40, 41: 40, 50: 40}
+
+
+def test_the_estimate_loses_fewer_links_than_the_bands():
+    n, chance = near_duplicates.MINIMA, 2.0**-near_duplicates.LOW_BITS
+    similarity = near_duplicates.SIMILARITY_PERCENT / 100
+    agree = similarity + (1 - similarity) * chance
+    too_few = [k for k in range(n + 1) if (k / n - chance) / (1 - chance) < near_duplicates.LEAST_ESTIMATE]
+    by_estimate = sum(comb(n, k) * agree**k * (1 - agree) ** (n - k) for k in too_few)
+    by_bands = (1 - similarity**near_duplicates.BAND_ROWS) ** (n // near_duplicates.BAND_ROWS)
+    assert by_estimate < by_bands
