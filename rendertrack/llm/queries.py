@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rendertrack.llm import (
     decontamination,
+    license_notices,
     line_dedup,
     near_duplicates,
     packing,
@@ -134,3 +135,25 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= quality_model.LEAST_SCORE).cast("int").alias("predicted"),
     )
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences whose notices stand in each document, and where its plain
+    licence phrases are."""
+    found = license_notices.find_licenses(table(spark, folder, "documents"))
+    phrases = F.filter("places", lambda place: place["notice"] < len(license_notices.PHRASES))
+    starts = F.transform(phrases, lambda place: place["start"].cast("long"))
+
+    def labels(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda place: place["label"]))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda place: place["share"])), F.lit(0.0)).alias("score"),
+    )
