@@ -82,22 +82,20 @@ def learn_from(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> Q
     """A model from about ``rows`` labelled documents and as many others, none
     of them held out.
 
-    Labels say which are good, and what share of labelled documents is; those
-    without a label are the web text. Without any positives or web text, the
-    model gives every document the score of the prior (0.5 without labels).
+    Labels say which are good, and what share of labelled documents is. The web
+    text is all that was drawn, with its labels put aside, so that it doesn't
+    matter how few have none. Without any positives nothing can be told,
+    and every document scores 0.5.
     """
     learned_from = docs.where(~is_held_out(F.col("doc_id")))
     counted = text_stats(sample_by_label(learned_from, labels, rows, unlabelled=rows))
     found = sorted(counted.select("row.doc_id", "row.quality", *SHARES).collect(), key=lambda row: row[0])
     table = np.array([row[2:] for row in found], float).reshape(-1, len(SHARES))
     quality = np.array([-1 if row[1] is None else row[1] for row in found], int)
-    labelled = quality >= 0
-    prior = (quality[labelled] == 1).mean() if labelled.any() else 0.5
-    positives, unlabelled = table[quality == 1], table[~labelled]
-    if not len(positives) or not len(unlabelled):
-        odds = np.clip(prior, 0.01, 0.99)
-        return QualityModel((), (), (), float(np.log(odds / (1 - odds))))
-    return fit(positives, unlabelled, prior)
+    positives = table[quality == 1]
+    if not len(positives):
+        return QualityModel((), (), (), 0.0)
+    return fit(positives, table, len(positives) / (quality >= 0).sum())
 
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -168,6 +168,26 @@ def test_few_labels_in_a_large_corpus_are_all_learned_from(spark):
     assert sum((r.score >= 0.3) == (r.row.doc_id % 5 > 0) for r in scored) >= 380
 
 
+@pytest.mark.parametrize("good_of_five", [1, 4])
+def test_quality_is_learned_where_all_documents_have_a_label(spark, good_of_five):
+    junk = lambda i: " ".join(random.Random(i).choices(["$$$", "BUY", "now!!!", "<b>", "100%"], k=60))
+    is_good = lambda i: i % 5 < good_of_five
+    docs = corpus(spark, [(i, ". ".join(sentence(i + k, 9) for k in range(8)) if is_good(i) else junk(i)) for i in range(300)])
+    labels = spark.createDataFrame([(i, int(is_good(i))) for i in range(300)], "doc_id long, quality int")
+    model = quality_model.learn_from(docs, labels)
+    held_out = quality_model.score_documents(docs, model).where(quality_model.is_held_out(F.col("row.doc_id"))).collect()
+    scores = {good: [r.score for r in held_out if is_good(r.row.doc_id) == good] for good in (True, False)}
+    assert min(scores[True]) > max(scores[False])
+    kept = {r.doc_id for r in quality_model.without_low_quality(docs, labels).collect()}
+    assert kept == {i for i in range(300) if is_good(i)}
+
+
+def test_no_good_example_rejects_nothing(spark):
+    docs, labels = labelled(spark)
+    bad = labels.where("quality = 0")
+    assert quality_model.without_low_quality(docs, bad).count() == docs.count()
+
+
 def test_quality_of_odd_rows_and_without_labels(spark, odd, nothing):
     none = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, quality int")
     assert quality_rules.judge(odd, quality_rules.learn_from(odd, none)).count() == len(ODD)
