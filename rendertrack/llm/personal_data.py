@@ -14,6 +14,7 @@ nearby adjust a score from 0 to 1.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -58,6 +59,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN_START = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")
 _LOOSE_PHONE = re.compile(r"(?<![0-9A-Za-z+.-])\(?[0-9]{2,5}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}(?![0-9A-Za-z.-]*[0-9])")
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
+
+#: What all number kinds but phones with a country code have somewhere.
 _TWO_DIGITS = re.compile(r"[0-9][^0-9]{0,3}[0-9]")
 
 #: Countries by the length of their IBANs.
@@ -121,6 +124,10 @@ def ibans(text: str) -> Iterator[tuple[int, int]]:
 def strict_spans(text: str) -> Iterator[tuple[str, int, int]]:
     for start, end in emails(text):
         yield "email", start, end
+    if "+" in text:
+        for m in _PHONE.finditer(text):
+            if 9 <= len(digits_of(m[0])) <= 15:
+                yield "phone", *m.span()
     if not _TWO_DIGITS.search(text):
         return
     for m in _IP.finditer(text):
@@ -130,9 +137,6 @@ def strict_spans(text: str) -> Iterator[tuple[str, int, int]]:
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 13 and 13 <= len(digits := digits_of(m[0])) <= 19 and passes_luhn(digits):
             yield "card", *m.span()
-    for m in _PHONE.finditer(text):
-        if 9 <= len(digits_of(m[0])) <= 15:
-            yield "phone", *m.span()
 
 
 def loose_spans(text: str) -> Iterator[tuple[str, int, int, float]]:
@@ -153,14 +157,27 @@ def score(text: str, kind: str, start: int, end: int, own: float) -> float:
     return round(min(1.0, max(0.0, own + more)), 2)
 
 
+def joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, those that overlap as one."""
+    whole: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if whole and start < whole[-1][1]:
+            start, end = whole[-1][0], max(end, whole.pop()[1])
+        whole.append((start, end))
+    return whole
+
+
 def find_in_text(text: str | None) -> list[dict]:
     """All spans of a text, by kind and start. Loose spans that overlap a
     reported one are left out."""
     text = text or ""
     found = [(kind, a, b, score(text, kind, a, b, OWN_SCORE[kind]), True) for kind, a, b in strict_spans(text)]
+    taken = joined([span[1:3] for span in found])
     for kind, a, b, own in loose_spans(text):
-        likely = score(text, kind, a, b, own)
-        if likely >= LEAST_SCORE and not any(a < end and start < b for _, start, end, *_ in found):
+        likely, at = score(text, kind, a, b, own), bisect(taken, (a, len(text)))
+        free = (at == 0 or taken[at - 1][1] <= a) and (at == len(taken) or taken[at][0] >= b)
+        if likely >= LEAST_SCORE and free:
+            taken.insert(at, (a, b))
             found.append((kind, a, b, likely, False))
     found.sort(key=lambda span: (KINDS.index(span[0]), span[1]))
     return [dict(zip(("kind", "start", "end", "score", "strict"), span)) for span in found]

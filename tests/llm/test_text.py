@@ -1,9 +1,10 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
@@ -37,6 +38,41 @@ def test_ibans_are_found_between_capitals_and_numbers(before, after):
     assert found == ["DE89 3704 0044 0532 0130 00"] + [after.strip()] * ("GB82" in after)
 
 
+def strict_spans_by_plain_patterns(text):
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([ -]?[0-9])+",
+        "phone": r"\+[0-9][ ().0-9-]+[0-9]",
+    }
+    for kind, pattern in patterns.items():
+        for m in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", m[0])
+            luhn = sum(sum(map(int, str(int(d) * (1 + i % 2)))) for i, d in enumerate(reversed(digits))) % 10 == 0
+            if {
+                "email": True, "ip": kind == "ip" and all(int(part) <= 255 for part in m[0].split(".")),
+                "card": 13 <= len(digits) <= 19 and luhn, "phone": 9 <= len(digits) <= 15,
+            }[kind]:
+                yield kind, *m.span()
+
+
+PIECES = ["+", "1", "23", "4111 1111", "1111-1111", " ", "  ", ".", "(", "-", "a", "@", "x.org", "10.0.0.1", "é", "\n", "+49 30 1234567"]
+
+
+@settings(max_examples=1500, deadline=None)
+@given(st.lists(st.sampled_from(PIECES), max_size=14).map("".join))
+@example("+1    2    3    4    5    6    7    8    9")
+def test_strict_spans_equal_the_plain_patterns(text):
+    found = [(s["kind"], s["start"], s["end"]) for s in personal_data.find_in_text(text) if s["strict"]]
+    assert found == list(strict_spans_by_plain_patterns(text))
+
+
+def test_many_numbers_in_one_text_take_little_time():
+    # Made-up phone numbers.
+    found = personal_data.find_in_text("call 017 555 7713 or +49 17 555 7713, " * 25_000)
+    assert len(found) == 50_000
+
+
 @pytest.mark.parametrize("unit", ["1", "1.", "a@", "a", "@", "+1 ", "1 ", "A1", "AA11 "])
 def test_long_runs_take_little_time(unit):
     personal_data.find_in_text(unit * 100_000)
