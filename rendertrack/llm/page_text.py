@@ -11,10 +11,11 @@ articles get copied and quoted too. Lines in elements for navigation, forms
 and the like go even if no neighbour has them, as on a host with a single page.
 
 Names that authors give to elements are weaker: "widget" or "sidebar" can stand
-on a part of the layout that holds the whole text. Such a name only leaves the
-lines to the comparison, also inside an ``article``. Adverts change from page to
-page, so no comparison finds them; an element named as one goes, but only from a
-page with an ``article`` or ``main``, and never with one of these inside.
+on a part of the layout that holds the whole text. On a page with an ``article``
+or ``main``, elements outside it go by their names, and so do adverts and readers'
+comments inside it, which no comparison finds. Elsewhere a name only leaves the
+lines to the comparison. No element rules out an ``article`` or ``main`` that it
+holds, unless it is one for comments or the like and the page has another.
 """
 
 from __future__ import annotations
@@ -38,11 +39,13 @@ from rendertrack.operators.ranking import with_global_rank
 
 MAIN = {"article", "main"}
 
-#: Elements without main text, wherever they stand.
-NEVER_TEXT = {
-    "head", "script", "style", "template", "noscript", "svg", "iframe", "object", "nav", "footer", "aside", "form",
-    "button", "select", "textarea", "dialog", "menu",
+#: Elements that show no text of their own, and those that may stand around an
+#: article but are none.
+HIDDEN = {
+    "head", "script", "style", "template", "noscript", "svg", "iframe", "object", "button", "select", "textarea",
 }
+BESIDE = {"nav", "footer", "aside", "dialog", "menu"}
+NEVER_TEXT = HIDDEN | BESIDE | {"form"}
 
 #: Words in a class, id or role of elements that may be no main text.
 DOUBTFUL = re.compile(
@@ -52,8 +55,11 @@ DOUBTFUL = re.compile(
     re.I,
 )
 
-#: Whole classes, ids and roles of adverts.
-ADVERTS = {"ad", "ads", "advert", "adverts", "advertisement", "advertisements", "advertising", "sponsored"}
+#: Words, and whole names, of elements that are no part of the article around them.
+FOREIGN = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|cookies?|consent)(?:$|[\s_-])", re.I)
+FOREIGN_NAMES = {
+    "ad", "ads", "advert", "adverts", "advertisement", "advertisements", "advertising", "sponsored", "sidebar", "notice",
+}
 
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "dir", "div",
@@ -69,9 +75,11 @@ VOID = {
 class Element(NamedTuple):
     tag: str = ""
     in_main: bool = False
-    doubtful: bool = False
-    out: bool = False
-    advert: int = 0  # number of the innermost advert around, 0 for none
+    doubtful: bool = False  # the comparison decides
+    out: bool = False  # by its tag
+    aside: bool = False  # by its name, if the page has an article
+    foreign: bool = False  # an article in it is not the page's, if there is another
+    second: bool = False  # in such an article
 
 
 class Lines(HTMLParser):
@@ -83,16 +91,15 @@ class Lines(HTMLParser):
         self.found: list[tuple[str, Element]] = []
         self.open: list[Element] = []
         self.words: list[str] = []
-        self.adverts = 0
-        self.no_adverts = {0}  # numbers of those that hold an article or main
         self.feed(html)
         self.close()
         self.end_block()
-        marked = any(around.in_main for _, around in self.found)
+        articles = [around for _, around in self.found if around.in_main and not around.aside]
+        first = any(not around.second for around in articles)
         self.lines = [
             (text, around.in_main and not around.doubtful)
             for text, around in self.found
-            if not marked or around.advert in self.no_adverts
+            if not articles or not around.aside and not (first and around.second)
         ]
 
     def around(self) -> Element:
@@ -113,17 +120,19 @@ class Lines(HTMLParser):
             return
         if tag == "p" and self.open and self.open[-1].tag == "p":
             self.open.pop()
-        _, in_main, doubtful, out, advert = self.around()
-        out = out or tag in NEVER_TEXT or tag == "header" and not in_main
+        _, in_main, doubtful, out, aside, foreign, second = self.around()
         if tag in MAIN:
-            in_main, doubtful = True, False
-            self.no_adverts.update(element.advert for element in self.open)
-        elif tag != "body" and (named := " ".join(v or "" for name, v in attrs if name in ("class", "id", "role"))):
-            doubtful = doubtful or bool(DOUBTFUL.search(named))
-            if not ADVERTS.isdisjoint(named.lower().split()):
-                self.adverts += 1
-                advert = self.adverts
-        self.open.append(Element(tag, in_main, doubtful, out, advert))
+            hidden = any(element.tag in HIDDEN for element in self.open)
+            self.open.append(Element(tag, in_main=True, out=hidden, second=second or foreign))
+            return
+        out = out or tag in NEVER_TEXT or tag == "header" and not in_main
+        foreign = foreign or tag in BESIDE
+        if tag != "body" and (named := " ".join(v or "" for name, v in attrs if name in ("class", "id", "role"))):
+            is_doubtful = bool(DOUBTFUL.search(named))
+            is_foreign = bool(FOREIGN.search(named)) or not FOREIGN_NAMES.isdisjoint(named.lower().split())
+            doubtful, foreign = doubtful or is_doubtful, foreign or is_foreign
+            aside = aside or is_foreign or is_doubtful and not in_main
+        self.open.append(Element(tag, in_main, doubtful, out, aside, foreign, second))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS or tag in NEVER_TEXT:

@@ -142,6 +142,32 @@ def test_named_parts_of_an_article_are_compared_with_the_neighbour(spark):
     assert {r.text for r in found.collect()} == {"Story 1\nEnd 1", "Story 2\nEnd 2"}
 
 
+ARTICLE = "<article><p>Story {0}</p>{1}</article>"
+BESIDE = (
+    '<div id="comments"><p>Reader {0}</p></div><div class="sidebar">More {0}</div><div class="cookie-notice">We {0}</div>'
+    '<ol class="comment-list"><li><article class="comment-body">Reply {0}</article></li></ol>'
+)
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form>{ARTICLE}</form>",
+        f'<form><div class="widget">{ARTICLE}</div>{BESIDE}</form>',
+        ARTICLE.replace("{1}", BESIDE),
+        f'<div class="no-sidebar">{ARTICLE}</div>{BESIDE}',
+        f"<main>{ARTICLE}{BESIDE}</main><aside>{ARTICLE.replace('Story', 'Related')}</aside>",
+        f"<aside>{ARTICLE}</aside>",
+        '<article class="comments-open"><div class="comments-open">Story {0}</div></article>',
+    ],
+)
+def test_only_the_article_is_left_of_any_layout(spark, page):
+    # Nothing but the markup tells these parts apart: all differ from page to page.
+    pages = [(i, f"http://x.example/{i}", page.format(i, "")) for i in (1, 2)]
+    found = page_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r.text for r in found.collect()} == {"Story 1", "Story 2"}
+
+
 def common_length(a, b):
     """Length of the longest common subsequence, by the full table."""
     row = [0] * (len(b) + 1)
