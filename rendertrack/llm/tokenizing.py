@@ -6,18 +6,27 @@ import os
 import string
 import struct
 import unicodedata
+from codecs import charmap_decode
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
 #: File of the tokenizer used when a caller names none, in $TOKENIZER_DIR.
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-#: Words whose ids a worker remembers before it starts afresh (about 100 MB).
+#: Words whose ids a worker remembers (about 100 MB); beyond that it forgets the
+#: older half.
 REMEMBERED_WORDS = 400_000
 
 ID_TYPE = np.dtype("<u4")
 
+# Byte-level models read bytes as characters: printable ones as they are, the
+# others, in order, as those from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_OTHERS = iter(range(256, 512))
+_BYTE_LETTERS = "".join(chr(byte if byte in _PRINTABLE else next(_OTHERS)) for byte in range(256))
+
 
 def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
@@ -55,9 +64,9 @@ class _WordIds(dict):
         super().__init__()
         self.tokenizer = tokenizer
         self.model = tokenizer.model
-        # Plain letters need no normalising or splitting, so the model alone
-        # can encode them; again a trial tells.
-        self.plain_letters = self._letters("Trial") == self._full("Trial")
+        # Letters need no splitting, so the model alone can encode them; again
+        # a trial tells.
+        self.plain_letters = all(self._letters(word) == self._full(word) for word in ("Trial", "Éßœж中"))
         self.plain_stops = self._letters("Trial") + self._full(".,") == self._full("Trial.,")
         # Marks that can end a word; those of special tokens such as <|end|> can't.
         special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
@@ -65,11 +74,12 @@ class _WordIds(dict):
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
-            self.clear()
+            for old in list(islice(self, REMEMBERED_WORDS // 2)):
+                del self[old]
         head = word.rstrip(self.stops)
         if self.plain_stops and len(head) < len(word) and _ends_in_letter(head):
             ids = self[head] + self[word[len(head) :]]
-        elif self.plain_letters and word.isascii() and word.isalpha():
+        elif self.plain_letters and _all_letters(word):
             ids = self._letters(word)
         else:
             ids = self._full(word)
@@ -77,7 +87,11 @@ class _WordIds(dict):
         return ids
 
     def _letters(self, word: str) -> bytes:
-        return _packed([token.id for token in self.model.tokenize(word.lower())])
+        if word.isascii():
+            letters = word.lower()
+        else:
+            letters, _ = charmap_decode(unicodedata.normalize("NFC", word).lower().encode(), "strict", _BYTE_LETTERS)
+        return _packed([token.id for token in self.model.tokenize(letters)])
 
     def _full(self, word: str) -> bytes:
         return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
@@ -90,6 +104,12 @@ def _ends_in_letter(word: str) -> bool:
     return unicodedata.normalize("NFC", word[-1:]).lower()[-1:].isalpha()
 
 
+def _all_letters(word: str) -> bool:
+    """Whether a word has nothing but letters once a tokenizer has normalised it.
+    The capital sigma's small letter depends on its place, so it doesn't count."""
+    return word.isalpha() and (word.isascii() or "Σ" not in word and unicodedata.normalize("NFC", word).lower().isalpha())
+
+
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
