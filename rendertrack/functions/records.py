@@ -65,11 +65,6 @@ class Parsed:
     text: Column
 
 
-def parsed(record: Column) -> Parsed:
-    value = parse(record)
-    return Parsed(value, value.isNotNull() & starts_object(record), record)
-
-
 def has_key(value: Column, key: str) -> Column:
     """True when the object has the exact top-level key, whatever its value."""
     return F.coalesce(F.try_variant_get(value, _path(key), "variant").isNotNull(), F.lit(False))
@@ -83,12 +78,30 @@ def key_text(value: Column, key: str) -> Column:
 
 def id_text(rec: Parsed) -> Column:
     """The record's id as text. A number keeps its spelling (``1.50``, ``1e5``,
-    any number of digits), which the parsed value no longer has; the last number
-    under the key is the one that counts, as with a repeated key."""
+    any number of digits), which the parsed value no longer has."""
     value = key_text(rec.value, ID_KEY)
-    spelled = F.regexp_extract(rec.text, rf'(?s)^.*"{ID_KEY}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    is_number = F.try_variant_get(rec.value, _path(ID_KEY), "double") == spelled.try_cast("double")
-    return F.when((spelled != "") & is_number, spelled).otherwise(value)
+    spelled = _spelled_number(rec.text, ID_KEY)
+    return F.when(value.rlike("^-?[0-9]") & spelled.rlike("^-?[0-9]"), spelled).otherwise(value)
+
+
+def _spelled_number(text: Column, key: str) -> Column:
+    """What stands under the last top-level ``key`` of an object's text: a number
+    as spelled, or a quote for a string.
+
+    Strings shrink to a quote first, so that every bracket left is one of the
+    structure; cut before each of them, the text shows how deep each part lies.
+    """
+    marked = F.regexp_replace(text, rf'"{key}"(?=\s*:)', "\u0001")
+    bare = F.regexp_replace(marked, r'(?s)"(?:[^"\\]|\\.)*+"', '"')
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("found"))
+
+    def read(so_far: Column, part: Column) -> Column:
+        bracket = F.left(part, F.lit(1))
+        depth = so_far["depth"] + F.when(bracket.isin("{", "["), 1).when(bracket.isin("}", "]"), -1).otherwise(0)
+        here = F.regexp_extract(part, r'(?s)^.*\x01\s*:\s*("|-?[0-9][0-9.eE+-]*)', 1)
+        return F.struct(depth.alias("depth"), F.when((depth == 1) & (here != ""), here).otherwise(so_far["found"]).alias("found"))
+
+    return F.aggregate(F.split(bare, r"(?=[\[\]{}])"), start, read, lambda last: last["found"])
 
 
 def kind(rec: Parsed) -> Column:

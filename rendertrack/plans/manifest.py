@@ -244,10 +244,12 @@ WHERE r.kind <> 'ok'
 def manifest_key_counts(manifest: DataFrame) -> DataFrame:
     """Profile of the top-level keys of object records: how many objects carry
     each key, and how many hold null or '' under it."""
-    rec = R.parsed(F.col("record"))
-    # Only objects are converted to a map of their top-level entries.
-    as_map = F.when(rec.is_object, F.try_variant_get(rec.value, "$", "map<string,variant>"))
-    entries = manifest.select(F.explode(as_map).alias("key", "value"))
+
+    def as_map(rec):
+        # Only objects are converted to a map of their top-level entries.
+        return F.when(rec.is_object, F.try_variant_get(rec.value, "$", "map<string,variant>"))
+
+    entries = parse_fields(manifest, [], {"entries": as_map}).select(F.explode("entries").alias("key", "value"))
     value = F.col("value")
     return entries.groupBy("key").agg(
         F.count(F.lit(1)).alias("records"),

@@ -152,6 +152,11 @@ def test_records_are_read_as_strict_json(spark):
         '{"synid":"a","notes":1,"notes":2}': ("ok", "a"),
         '{"synid":"a","notes":["x"]}': ("ok", "a"),
         '{"synid":1.50}': ("ok", "1.50"),
+        '{"synid":"5.0","notes":{"synid":5}}': ("ok", "5.0"),
+        '{"synid":5,"notes":{"synid":5.0}}': ("ok", "5"),
+        '{"notes":[{"synid":"a"},{"x":"} \\\\"}],"synid":5.0,"more":{"synid":5}}': ("ok", "5.0"),
+        '{"synid":5.0,"synid":"5"}': ("ok", "5"),
+        '{"synid":"5","notes":"\\"synid\\": 5.0","synid":-7.0e0}': ("ok", "-7.0e0"),
         '{"synid" : 1e5 }': ("ok", "1e5"),
         '{"synid":123456789012345678901234567890123456789012345}': ("ok", "123456789012345678901234567890123456789012345"),
         '{"notes":{"synid":7},"synid":"b"}': ("ok", "b"),
@@ -159,3 +164,9 @@ def test_records_are_read_as_strict_json(spark):
     }
     found = M.manifest_records(manifest_frame(spark, list(records))).orderBy("pos").collect()
     assert [(r["kind"], r["synid"]) for r in found] == list(records.values())
+
+
+def test_key_counts_do_not_depend_on_earlier_queries(spark):
+    records = ['{"synid":"a","notes":1,"notes":null}', '{"synid":"b"}']
+    counts = M.manifest_key_counts(manifest_frame(spark.newSession(), records)).collect()
+    assert {tuple(row) for row in counts} == {("synid", 2, 0, 0), ("notes", 1, 1, 0)}
