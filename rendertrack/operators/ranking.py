@@ -66,3 +66,26 @@ def with_prior_max(frame: DataFrame, order: str, value: str, out: str) -> DataFr
     return within.join(F.broadcast(carried), "_part").select(
         *frame.columns, F.greatest("_within", "_carried").alias(out)
     )
+
+
+def with_prior_sums(frame: DataFrame, order: Sequence[Column], sums: dict[str, Column]) -> DataFrame:
+    """``frame`` plus, for each name in ``sums``, the total of that column over
+    all rows that come before in ``order`` (0 for the first row).
+
+    Each range partition sums its own rows; a table with one row per partition
+    carries the totals of all earlier partitions forward.
+    """
+    checkpoint_root(frame.sparkSession)
+    values = {f"_value_{name}": value for name, value in sums.items()}
+    tagged = frame.withColumns(values).orderBy(*order)
+    tagged = tagged.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_mono"))
+    tagged = tagged.checkpoint(eager=True)
+
+    def prior(window, name: str) -> Column:
+        return F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    per_part = tagged.groupBy("_part").agg(*(F.sum(value).alias(value) for value in values))
+    earlier = per_part.select("_part", *(prior(Window.orderBy("_part"), f"_value_{name}").alias(f"_sum_{name}") for name in sums))
+    within = Window.partitionBy("_part").orderBy("_mono")
+    totals = {name: F.col(f"_sum_{name}") + prior(within, f"_value_{name}") for name in sums}
+    return tagged.join(F.broadcast(earlier), "_part").select(*frame.columns, *(v.alias(k) for k, v in totals.items()))

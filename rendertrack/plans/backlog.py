@@ -8,6 +8,8 @@ only the (much smaller) inventory is shuffled to meet them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,14 +40,16 @@ def with_asset_flags(images: DataFrame, inventory: DataFrame, keep: list[str] |
     )
 
 
-def shortlist(images: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Released image rows missing at least one asset, with the cloud provider."""
-    flagged = with_asset_flags(images, inventory)
+def shortlist(images: DataFrame, inventory: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Released image rows missing at least one asset, with the cloud provider
+    and the columns of ``images`` named in ``keep``."""
+    flagged = with_asset_flags(images, inventory, list(keep))
     return flagged.filter(F.col("miniature") | F.col("minerva")).select(
         *IMAGE_COLUMNS,
         "miniature",
         "minerva",
         cloud_provider(F.col("image")).alias("cloud_provider"),
+        *keep,
     )
 
 

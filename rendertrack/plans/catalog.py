@@ -43,13 +43,14 @@ def released_images(
     excluded_assays: Sequence[str] = EXCLUDED_ASSAYS,
     excluded_centers: Sequence[str] = EXCLUDED_CENTERS,
     entity_columns: Sequence[str] = (),
+    file_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Released images with path, H&E flag, conversion flag, assay and center.
 
     Every released entity row pairs with every metadata row of the same id, so
     repeats on either side multiply; nothing is deduplicated. Columns of the
-    entity row named in ``entity_columns`` (such as ``Release``) are kept
-    after the six image columns.
+    entity row named in ``entity_columns`` (such as ``Release``) and of the
+    metadata row named in ``file_columns`` are kept after the six image columns.
     """
     ents = released_entities(entities, component).select("entityId", *entity_columns)
     meta = imaging.filter(
@@ -65,6 +66,7 @@ def released_images(
         F.col("Imaging_Assay_Type").alias("type"),
         F.col("Center").alias("center"),
         *entity_columns,
+        *file_columns,
     )
 
 

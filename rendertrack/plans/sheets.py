@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rendertrack.functions import csvtext as CSV
-from rendertrack.operators.ranking import with_global_rank
+from rendertrack.operators.ranking import with_global_rank, with_prior_sums
 from rendertrack.plans.backlog import SHORTLIST_COLUMNS, SHORTLIST_SQL
-from rendertrack.sources.files import InvalidSheetError, read_sheet_file, write_text_by
+from rendertrack.sources.files import InvalidSheetError, read_sheet_file, write_text_by, write_text_partitions
 from rendertrack.sources.locations import checkpoint_root
 
 REQUIRED_COLUMNS = ("id", "image")
@@ -31,6 +31,9 @@ ERROR_UNREADABLE = "unreadable"
 ERROR_MISSING_COLUMNS = "missing_columns"
 ERROR_EMPTY = "empty"
 
+#: Bytes of images in one batch of a launch.
+BATCH_BYTES = 1_000_000_000_000
+
 _BOOL_COLUMNS = ("he", "convert", "miniature", "minerva")
 
 
@@ -304,6 +307,34 @@ GROUP BY cloud_provider
 """
 
 
+def launch_batches(backlog: DataFrame, budget: int = BATCH_BYTES) -> DataFrame:
+    """The backlog, which must have a ``File_Size``, with each row's 1-based ``rank``
+    in sheet order and its ``batch``.
+
+    A row opens a new batch when the images before it fill another ``budget``
+    bytes. So without its last image a batch stays below the budget, and numbers
+    are skipped after an image larger than that. An unknown or negative size
+    counts as 0.
+    """
+    if budget <= 0:
+        raise ValueError(f"budget must be positive, got {budget}")
+    order = [*sheet_order(backlog), F.col("File_Size").asc_nulls_first()]
+    size = F.greatest(F.coalesce("File_Size", F.lit(0)), F.lit(0)).cast("decimal(38,0)")
+    placed = with_prior_sums(backlog, order, {"rows_before": F.lit(1), "bytes_before": size})
+    batch = F.expr(f"bytes_before div {budget}") + 1
+    return placed.select((F.col("rows_before") + 1).alias("rank"), batch.alias("batch"), *backlog.columns)
+
+
+def write_batch_sheets(batches: DataFrame, output_dir: str) -> str:
+    """Write one sheet per batch in one job: ``output_dir`` gets a folder
+    ``batch=<number>`` of ordered parts for each, with a header first. A batch
+    begins in one task and may go on in the next ones."""
+    lines = batches.select("batch", "rank", _record_line())
+    headers = batches.groupBy("batch").agg(F.lit(0).cast("long").alias("rank")).select("batch", "rank", _header_line())
+    ordered = lines.unionByName(headers).orderBy("batch", "rank").select("batch", "line")
+    return write_text_partitions(ordered, "batch", output_dir)
+
+
 def validate_sheet_file(spark: SparkSession, path: str) -> int:
     """Check one sheet file before a launch and return its data row count.
 

@@ -338,6 +338,18 @@ def provider_sheets(spark: SparkSession, folder: str, output_dir: str | None = N
     return S.write_provider_sheets(Backlog(spark, folder).shortlist, out)
 
 
+def launch_batches(
+    spark: SparkSession, folder: str, budget: int = S.BATCH_BYTES, output_dir: str | None = None
+) -> DataFrame:
+    """The backlog cut into sheets of limited image volume, so that it can be
+    launched piece by piece; one sheet per batch is written."""
+    run = Backlog(spark, folder)
+    images = C.released_images(run.tables.entities, run.tables.imaging, file_columns=["File_Size"])
+    batches = S.launch_batches(B.shortlist(images, run.inventory, keep=["File_Size"]), budget)
+    S.write_batch_sheets(batches, f"{output_dir or fresh_folder(spark, 'launch-batches')}/sheets")
+    return batches.select("rank", "batch", "id", "image", F.col("File_Size").alias("file_size"))
+
+
 def samplesheet_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Readable, required-columns and not-empty checks of every stored sheet."""
     return S.samplesheet_checks(Tables(spark, folder).sheet_files)

@@ -117,6 +117,14 @@ def write_text_by(lines: DataFrame, key: str, output_dir: str, name_of: Callable
     return targets
 
 
+def write_text_partitions(lines: DataFrame, key: str, target: str) -> str:
+    """Write sorted (key, line) rows in one job as a folder ``key=value`` of
+    ordered parts for each value, published whole under ``target``."""
+    staging = _staging(target)
+    lines.write.partitionBy(key).option("lineSep", "\n").text(staging)
+    return publish_folder(lines.sparkSession, staging, target)
+
+
 def write_table(frame: DataFrame, target: str) -> str:
     """Write a DataFrame as a Parquet folder, published whole under ``target``."""
     staging = _staging(target)

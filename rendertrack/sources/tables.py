@@ -33,6 +33,7 @@ IMAGING_SCHEMA = T.StructType(
         T.StructField("Filename", T.StringType()),
         T.StructField("Imaging_Assay_Type", T.StringType()),
         T.StructField("Center", T.StringType()),
+        T.StructField("File_Size", T.LongType()),
     ]
 )
 

@@ -45,8 +45,10 @@ def out_dir():
 
 
 def frame(spark, name, rows):
-    """A DataFrame with the declared schema of one of the five tables."""
-    return spark.createDataFrame(rows, T.SCHEMAS[name])
+    """A DataFrame with the declared schema of one of the five tables. Columns
+    that the rows leave out at the end are NULL."""
+    schema = T.SCHEMAS[name]
+    return spark.createDataFrame([(*row, *[None] * (len(schema) - len(row))) for row in rows], schema)
 
 
 def manifest_frame(spark, records):

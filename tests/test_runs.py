@@ -31,6 +31,38 @@ def test_provider_sheets_hold_the_rows_of_their_provider(spark, data_dir, out_di
     assert sorted(shown) == ["backlog-gs.csv", "backlog-s3.csv"]
 
 
+def test_launch_batches_cut_the_sheet_by_size(spark, data_dir, out_dir):
+    folder, budget = os.path.join(data_dir, "sf0.001"), 300_000_000_000
+    rows = sorted(Q.launch_batches(spark, folder, budget, out_dir).collect())
+    lines = [r["line"] for r in S.csv_lines(Q.ordered_shortlist(spark, folder)).orderBy("line_no").collect()]
+    assert [row["rank"] for row in rows] == list(range(1, len(lines)))
+    assert [(row["id"], row["image"]) for row in rows] == [
+        (row["id"], row["image"]) for row in Q.ordered_shortlist(spark, folder).orderBy("rank").collect()
+    ]
+    before, expected = 0, {}
+    for row, line in zip(rows, lines[1:]):
+        assert row["batch"] == 1 + before // budget
+        before += max(row["file_size"] or 0, 0)
+        expected.setdefault(row["batch"], [lines[0]]).append(line)
+    assert len(expected) > 1
+    for batch, sheet in expected.items():
+        assert lines_of(os.path.join(out_dir, "sheets", f"batch={batch}")) == "\n".join(sheet).splitlines()
+
+
+def test_odd_sizes_in_launch_batches(spark):
+    sizes = [5, None, -7, 30, 4, 6, None]
+    row = ("s3://b/x", False, False, "CyCIF", "HMS", True, True, "s3")
+    backlog = spark.createDataFrame(
+        [(f"syn{9 - i}", *row, size) for i, size in enumerate(sizes)] + [("syn0", *row, 2), ("syn0", *row, None)],
+        "id string, image string, he boolean, convert boolean, type string, center string, miniature boolean, "
+        "minerva boolean, cloud_provider string, File_Size long",
+    )
+    found = S.launch_batches(backlog, 10).orderBy("rank").collect()
+    assert [r["batch"] for r in found] == [1, 1, 1, 1, 4, 4, 5, 5, 5]
+    assert [r["File_Size"] for r in found][-2:] == [None, 2]
+    assert S.launch_batches(backlog.limit(0)).count() == 0
+
+
 def test_listed_outputs_have_the_listed_rows(spark, data_dir, out_dir):
     folder = os.path.join(data_dir, "sf0.001")
     found = {r["output"]: r for r in Q.shortlist_outputs(spark, folder, out_dir, n=3, snapshot=True).collect()}
