@@ -36,32 +36,34 @@ def words_of(text: Column) -> Column:
 
 
 def item_windows(benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The distinct windows of all items (``window``) with their ``items``."""
+    """The distinct windows of all items (``window``) with their ``items``, and a
+    hash of these (``listed``) to stand for them, however many they are."""
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     placed = items.select("item_id", "words", F.explode(starts).alias("at"))
     cut = placed.select("item_id", F.slice("words", F.col("at"), window).alias("window"))
-    return cut.groupBy("window").agg(F.collect_set("item_id").alias("items"))
+    held = cut.groupBy("window").agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
+    return held.withColumn("listed", F.unhex(F.md5(F.to_json("items"))))
 
 
 def with_rarest_word(windows: DataFrame, texts: DataFrame) -> DataFrame:
     """Each window with its rarest word over all documents (``anchor``) and the
     word's place in it (``shift``). Windows with a word that no document has
     can't occur and are left out."""
-    placed = windows.select("window", "items", F.posexplode("window").alias("shift", "word"))
+    placed = windows.select("window", "listed", F.posexplode("window").alias("shift", "word"))
     wanted = F.broadcast(placed.select("word").distinct())
     words = texts.select(F.explode("words").alias("word"))
     counted = words.join(wanted, "word").groupBy("word").agg(F.count("*").alias("n"))
     rarest = F.min(F.struct("n", F.col("word").alias("anchor"), "shift")).alias("rarest")
     known = placed.join(counted, "word").groupBy("window").agg(
-        rarest, F.first("items").alias("items"), F.count("*").alias("known")
+        rarest, F.first("listed").alias("listed"), F.count("*").alias("known")
     )
-    return known.where(F.col("known") == F.size("window")).select("window", "items", "rarest.anchor", "rarest.shift")
+    return known.where(F.col("known") == F.size("window")).select("window", "listed", "rarest.anchor", "rarest.shift")
 
 
 def occurrences(texts: DataFrame, windows: DataFrame) -> DataFrame:
     """Where windows occur: a row for each, with ``start``, ``end`` and
-    ``items``, and one more row for each document, in which these are null.
+    ``listed``, and one more row for each document, in which these are null.
 
     That row comes from an empty word put after the last one, so that a single
     pass also yields the documents without any hit.
@@ -76,7 +78,7 @@ def occurrences(texts: DataFrame, windows: DataFrame) -> DataFrame:
     same = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.greatest(size, F.lit(0))) == F.col("window")
     found = words.join(wanted, (F.col("word") == F.col("anchor")) & (F.col("window").isNull() | (fits & same)))
     return found.select(
-        "doc_id", "text_hash", F.size("words").alias("n_words"), start.alias("start"), (start + size).alias("end"), "items"
+        "doc_id", "text_hash", F.size("words").alias("n_words"), start.alias("start"), (start + size).alias("end"), "listed"
     )
 
 
@@ -101,15 +103,22 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
         F.max("n_words").cast("long").alias("n_words"),
         F.count(F.when(own, 1)).alias("rows"),
         F.sort_array(F.collect_set(F.when(~own, F.struct("start", "end")))).alias("spans"),
-        F.flatten(F.collect_set("items")).alias("items"),
+        F.collect_set("listed").alias("lists"),
+    )
+    by_document = written(by_document.withColumn("key", F.struct("doc_id", "text_hash")), "passages")
+    lists = windows.select("listed", "items").dropDuplicates(["listed"])
+    named = by_document.select("key", F.explode("lists").alias("listed")).join(lists, "listed").groupBy("key")
+    named = named.agg(F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
+
+    each_row = by_document.join(named, "key", "left").withColumn(
+        "row", F.explode(F.sequence(F.lit(1), (F.col("rows") / passes).cast("int")))
     )
-    each_row = by_document.withColumn("row", F.explode(F.sequence(F.lit(1), (F.col("rows") / passes).cast("int"))))
     return each_row.select(
         "doc_id",
         "text_hash",
         "n_words",
         covered(F.col("spans")).alias("n_hit"),
-        F.sort_array(F.array_distinct(F.transform("items", lambda item: item.cast("string")))).alias("items"),
+        F.sort_array(F.coalesce("items", F.array().cast("array<string>"))).alias("items"),
     )
 
 
