@@ -52,6 +52,9 @@ LEAST_ESTIMATE = 0.55
 #: Nodes of one bucket or group, or pairs of one node, that are handled together.
 BLOCK = 1000
 
+#: Shingles of such nodes that one task compares (some 200 MB).
+BLOCK_SHINGLES = 4_000_000
+
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(31)
 _LOWER = bytes.maketrans(UPPER.encode(), LOWER.encode())
@@ -277,18 +280,26 @@ def links_in_block(rows: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def parts_of(rows: DataFrame, nodes: DataFrame, name: str) -> DataFrame:
+    """Into how many parts the nodes of each ``main`` are dealt, so that neither
+    many nodes nor long texts fill a task."""
+    sized = rows.join(nodes.select("node", "n_shingles"), "node").groupBy("main")
+    parts = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+    return sized.agg(F.ceil(parts).cast("int").alias(name))
+
+
 def remaining_links(
     shared: DataFrame, groups: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int
 ) -> DataFrame:
     """Links between :func:`outsiders` and all nodes around the groups they look
     like, those of the group and its other outsiders."""
     asked = written(outsiders(shared, groups, nodes), "outsiders")
-    shares = asked.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("shares"))
+    shares = parts_of(asked, nodes, "shares")
     known = groups.union(asked.select("main", "main")).distinct()
     inside = known.join(shares.select(F.col("main").alias("group")), "group", "left_semi")
     around = asked.select("node", "group", "main").union(inside.select("node", "group", F.col("group").alias("main")))
     around = written(around.distinct(), "around-groups")
-    blocks = around.groupBy("main").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = parts_of(around, nodes, "blocks")
     sizes = written(blocks.join(shares, "main"), "sizes-around-groups")
     sets = sets_of(around, nodes, docs, size)
 
@@ -319,7 +330,7 @@ def near_duplicate_groups(
     """
     sketched = written(sketches(docs, shingle_words), "sketches")
     nodes = sketched.where(F.col("n_shingles") > 0).groupBy("words_hash").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("signature").alias("signature")
+        F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("bands", "signature", "n_shingles"))
     )
     nodes = written(nodes.withColumn("node", F.monotonically_increasing_id()), "distinct-texts")
     shared = shared_buckets(nodes)

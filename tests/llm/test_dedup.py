@@ -5,6 +5,8 @@ import re
 from collections import Counter, defaultdict
 from math import comb
 
+import pytest
+
 from rendertrack.llm import decontamination, line_dedup, near_duplicates
 from rendertrack.llm.graphs import connected_groups
 from tests.llm.conftest import ODD, corpus, sentence
@@ -63,7 +65,8 @@ def groups_by_comparing_all(rows, size, percent):
     return {doc_id: min(smallest[g]) for (doc_id, _), g in zip(rows, group)}
 
 
-def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("limit", [("BLOCK", 7), ("BLOCK_SHINGLES", 800)])
+def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch, limit):
     rng, rows = random.Random(7), []
     for base in range(6):  # copies with up to 14 of 120 words changed, in a random order of ids
         words = sentence(base, 120).split()
@@ -74,7 +77,7 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch):
             rows.append(" ".join(copy))
     rng.shuffle(rows)
     rows = list(enumerate([*rows, "two words", "Two  words", "", None]))
-    monkeypatch.setattr(near_duplicates, "BLOCK", 7)
+    monkeypatch.setattr(near_duplicates, *limit)
     found = near_duplicates.near_duplicate_groups(corpus(spark, rows), 4, 80).collect()
     assert {r.doc_id: r.group_id for r in found} == groups_by_comparing_all(rows, 4, 80)
 
