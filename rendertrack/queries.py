@@ -508,9 +508,7 @@ def inventory_upsert(spark: SparkSession, folder: str, output_dir: str | None =
     root = output_dir or fresh_folder(spark, "inventory-upsert")
     out = MS.start_inventory_upsert(_manifest_as_stream(spark, folder), f"{root}/inventory", f"{root}/checkpoint")
     out.query.awaitTermination()
-    if out.table.versions():
-        return out.result()
-    return M.asset_inventory(M.usable_records(Tables(spark, folder).manifest.limit(0)))
+    return out.result()
 
 
 def asset_uri_upsert(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
@@ -518,9 +516,7 @@ def asset_uri_upsert(spark: SparkSession, folder: str, output_dir: str | None =
     root = output_dir or fresh_folder(spark, "uri-upsert")
     out = MS.start_uri_upsert(_manifest_as_stream(spark, folder), f"{root}/uris", f"{root}/checkpoint")
     out.query.awaitTermination()
-    if out.table.versions():
-        return out.result()
-    return M.last_asset_uri(M.usable_records(Tables(spark, folder).manifest.limit(0), with_uris=True))
+    return out.result()
 
 
 def manifest_counts_stream(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
@@ -528,18 +524,19 @@ def manifest_counts_stream(spark: SparkSession, folder: str, output_dir: str | N
     root = output_dir or fresh_folder(spark, "counts-stream")
     out = MS.start_manifest_counts(_manifest_as_stream(spark, folder), f"{root}/counts", f"{root}/checkpoint")
     out.query.awaitTermination()
-    if out.table.versions():
-        return out.result()
-    return M.manifest_counts(M.manifest_records(Tables(spark, folder).manifest))
+    return out.result().na.fill(0)
 
 
 def shortlist_stream(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
     """The backlog kept current while the manifest streams in."""
     root = output_dir or fresh_folder(spark, "shortlist-stream")
-    run = Backlog(spark, folder)
     out, quarantine = MS.start_backlog(
-        _manifest_as_stream(spark, folder), run.images, f"{root}/backlog", f"{root}/quarantine", f"{root}/checkpoint"
+        _manifest_as_stream(spark, folder),
+        Backlog(spark, folder).images,
+        f"{root}/inventory",
+        f"{root}/quarantine",
+        f"{root}/checkpoint",
     )
     out.query.awaitTermination()
     quarantine.awaitTermination()
-    return out.result() if out.table.versions() else MS.initial_backlog(run.images)
+    return out.result()

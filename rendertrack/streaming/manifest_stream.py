@@ -5,9 +5,8 @@ in any order and possibly more than once. Spark's state store does the
 exactly-once work: ``dropDuplicates(["pos"])`` keeps one copy of each record
 however often it is delivered, and the per-id aggregations keep their running
 values in state that the checkpoint restores after a stop. Each micro-batch
-then merges the changed rows into a versioned table (see ``versioned``):
-only the hash buckets holding changed keys are rewritten, and the commit is
-idempotent per batch id, so a batch replayed after a failure changes nothing.
+appends the rows it changed to a table whose readers take the latest row of each
+id (see ``batches``), so a batch replayed after a failure changes nothing.
 
 Deduplication state holds one key per record position. There is no event-time
 bound that would let it expire (records can be logged days late, or without a
@@ -17,17 +16,16 @@ time), so on a large deployment the state store should be the RocksDB one.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rendertrack.functions.paths import cloud_provider
 from rendertrack.plans import backlog as B
 from rendertrack.plans import manifest as M
 from rendertrack.sources.tables import MANIFEST_SCHEMA
-from rendertrack.streaming.versioned import VersionedTable, merge_by_key
+from rendertrack.streaming.batches import BatchTable
 
 
 def manifest_stream(
@@ -50,13 +48,10 @@ def distinct_records(parsed: DataFrame) -> DataFrame:
 
 @dataclass
 class StreamOutput:
-    """Where a stream job keeps its result, and the running query."""
+    """The running query, and its result as of the last finished batch."""
 
     query: StreamingQuery
-    table: VersionedTable
-
-    def result(self) -> DataFrame | None:
-        return self.table.read()
+    result: Callable[[], DataFrame]
 
 
 def _checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
@@ -65,29 +60,21 @@ def _checkpoint_id(spark: SparkSession, checkpoint: str) -> str:
 
 
 def _start(
-    frame: DataFrame, mode: str, checkpoint: str, table: VersionedTable, handler, trigger: dict | None
-) -> StreamingQuery:
-    """Start a stream that hands each micro-batch to ``handler``.
-
-    The batch is computed and kept first, for a merge reads it more than once.
-    That must happen also for a batch whose version exists, after a crash
-    between the merge and the end of the batch: Spark only ends a batch whose
-    stream state was written.
-    """
+    frame: DataFrame, mode: str, keys: Sequence[str], table_path: str, checkpoint: str, trigger: dict | None
+) -> StreamOutput:
+    """Start a stream that appends what each micro-batch changed to a table."""
+    table = BatchTable(frame.sparkSession, table_path, frame.schema, keys)
+    writers: list[str] = []
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        if table.writer is None:
-            table.writer = _checkpoint_id(table.spark, checkpoint)
-            table.check_writer()
-        batch = batch.persist()
-        try:
-            batch.count()
-            handler(batch, batch_id)
-        finally:
-            batch.unpersist()
+        if not writers:
+            writer = _checkpoint_id(table.spark, checkpoint)
+            table.check_writer(writer)
+            writers.append(writer)
+        table.append(batch, batch_id, writers[0])
 
-    writer = frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(run)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    stream = frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(run)
+    return StreamOutput(stream.trigger(**(trigger or {"availableNow": True})).start(), table.read)
 
 
 def start_inventory_upsert(
@@ -95,14 +82,8 @@ def start_inventory_upsert(
 ) -> StreamOutput:
     """Keep a per-id asset inventory (id, has_thumbnail, has_minerva,
     n_records) up to date. Flags only turn true; each record counts once."""
-    spark = stream.sparkSession
-    table = VersionedTable(spark, table_path, key="id")
     inventory = M.asset_inventory(distinct_records(M.usable_records(stream)))
-
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        merge_by_key(table, updates, "id", batch_id)
-
-    return StreamOutput(_start(inventory, "update", checkpoint, table, merge, trigger), table)
+    return _start(inventory, "update", ["id"], table_path, checkpoint, trigger)
 
 
 def start_uri_upsert(
@@ -111,90 +92,37 @@ def start_uri_upsert(
     """Keep each id's latest asset URIs (by manifest position). The state is a
     maximum, so replayed records change nothing and no deduplication is
     needed; a late record with a smaller position never wins."""
-    spark = stream.sparkSession
-    table = VersionedTable(spark, table_path, key="id")
     uris = M.last_asset_uri(M.usable_records(stream, with_uris=True))
-
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        merge_by_key(table, updates, "id", batch_id)
-
-    return StreamOutput(_start(uris, "update", checkpoint, table, merge, trigger), table)
+    return _start(uris, "update", ["id"], table_path, checkpoint, trigger)
 
 
 def start_manifest_counts(
     stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamOutput:
     """Running record counts (records, usable, with_thumbnail, with_minerva,
-    bad), each record counted once."""
-    spark = stream.sparkSession
-    table = VersionedTable(spark, table_path)
+    bad), each record counted once. Before the first batch they are NULL."""
     records = M.manifest_records(stream).select("pos", "kind", "usable", "has_thumbnail", "has_minerva")
-    counts = M.manifest_counts(distinct_records(records))
-
-    def replace(result: DataFrame, batch_id: int) -> None:
-        table.commit(result, batch_id)
-
-    return StreamOutput(_start(counts, "complete", checkpoint, table, replace, trigger), table)
-
-
-def flag_backlog(backlog: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply changed inventory rows to backlog rows: flags are recomputed from
-    the id's whole inventory, and rows missing nothing any more leave."""
-    u = updates.select(
-        F.col("id").alias("_uid"), F.col("has_thumbnail").alias("_t"), F.col("has_minerva").alias("_m")
-    )
-    joined = backlog.join(u, backlog["id"] == u["_uid"], "left")
-    changed = F.col("_uid").isNotNull()
-    miniature = F.when(changed, ~F.coalesce(F.col("_t"), F.lit(False))).otherwise(F.col("miniature"))
-    minerva = F.when(changed, ~F.coalesce(F.col("_m"), F.lit(False))).otherwise(F.col("minerva"))
-    return (
-        joined.select(
-            *[c for c in B.SHORTLIST_COLUMNS if c not in ("miniature", "minerva", "cloud_provider")],
-            miniature.alias("miniature"),
-            minerva.alias("minerva"),
-            "cloud_provider",
-        )
-        .filter(F.col("miniature") | F.col("minerva"))
-        .select(*B.SHORTLIST_COLUMNS)
-    )
-
-
-def initial_backlog(images: DataFrame) -> DataFrame:
-    """The backlog before any record: every released image, missing both."""
-    return images.select(
-        *[c for c in B.SHORTLIST_COLUMNS if c not in ("miniature", "minerva", "cloud_provider")],
-        F.lit(True).alias("miniature"),
-        F.lit(True).alias("minerva"),
-        cloud_provider(F.col("image")).alias("cloud_provider"),
-    )
+    return _start(M.manifest_counts(distinct_records(records)), "complete", [], table_path, checkpoint, trigger)
 
 
 def start_backlog(
     stream: DataFrame,
     images: DataFrame,
-    backlog_path: str,
+    inventory_path: str,
     quarantine_path: str,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> tuple[StreamOutput, StreamingQuery]:
     """Keep the backlog current as records arrive.
 
-    The backlog starts as every released image with both assets missing (the
-    shortlist of an empty manifest). Each micro-batch's changed inventory rows
-    update the flags of their ids' rows, and the new backlog is written as the
-    batch's version. Broken records go to a quarantine folder through a second
-    query whose file sink is exactly-once on its own.
+    The stream keeps the inventory of assets, and the backlog is what released
+    images lack of it; before any record that is both assets of every image.
+    Broken records go to a quarantine folder through a second query whose file
+    sink is exactly-once on its own.
     """
-    spark = stream.sparkSession
-    table = VersionedTable(spark, backlog_path, key="id")
-    start = initial_backlog(images)
     # A flag stays true however often its record comes, so no repeats are removed.
     inventory = M.asset_inventory(M.usable_records(stream))
-
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        table.apply(updates, batch_id, flag_backlog, start=start)
-
-    backlog_query = _start(inventory, "update", f"{checkpoint}/backlog", table, merge, trigger)
+    kept = _start(inventory, "update", ["id"], inventory_path, f"{checkpoint}/backlog", trigger)
     bad = distinct_records(M.bad_records(stream))
     writer = (
         bad.writeStream.format("parquet")
@@ -203,4 +131,4 @@ def start_backlog(
         .outputMode("append")
     )
     quarantine_query = writer.trigger(**(trigger or {"availableNow": True})).start()
-    return StreamOutput(backlog_query, table), quarantine_query
+    return StreamOutput(kept.query, lambda: B.shortlist(images, kept.result())), quarantine_query

@@ -16,7 +16,7 @@ from rendertrack.plans import backlog as B
 from rendertrack.plans import catalog as C
 from rendertrack.plans import manifest as M
 from rendertrack.streaming import manifest_stream as MS
-from rendertrack.streaming.versioned import VersionedTable, merge_by_key
+from rendertrack.streaming.batches import BatchTable
 from tests.conftest import frame
 
 ENTITIES = [(f"syn{i}", "ImagingLevel2", None) for i in range(1, 8)]
@@ -82,7 +82,6 @@ def test_inventory_upsert_survives_restart_and_repeats(spark, stream_dirs):
         lambda s, root: MS.start_inventory_upsert(s, f"{root}/inv", f"{root}/ck"),
     )
     assert bag(out.result()) == bag(M.asset_inventory(M.usable_records(batch)))
-    assert len(out.table.versions()) == 2
 
 
 def test_uri_upsert_keeps_the_largest_position(spark, stream_dirs):
@@ -119,14 +118,14 @@ def test_backlog_stream_matches_the_shortlist(spark, stream_dirs):
     assert sorted(r["pos"] for r in spark.read.parquet(holder["quarantine"]).collect()) == [30, 70]
 
 
-def test_merge_applied_twice_changes_nothing(spark):
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="versioned-"), key="id", buckets=4)
+def test_batches_appended_again_change_nothing(spark, tmp_path):
     first = spark.createDataFrame([("a", 1), ("b", 1)], "id string, n long")
-    update = spark.createDataFrame([("b", 2), ("c", 1)], "id string, n long")
-    assert merge_by_key(table, first, "id", 0)
-    assert merge_by_key(table, update, "id", 1)
-    assert not merge_by_key(table, update, "id", 1)
-    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", 2), ("c", 1)]
+    update = spark.createDataFrame([("b", None), ("c", 1)], "id string, n long")
+    table = BatchTable(spark, str(tmp_path / "table"), first.schema, ["id"])
+    assert table.read().isEmpty()
+    for rows, batch_id in ((first, 0), (update, 1), (update, 1)):
+        table.append(rows, batch_id, "writer")
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1), ("b", None), ("c", 1)]
 
 
 def test_stream_jobs_read_a_table_stored_as_a_folder(spark, tmp_path):
@@ -141,58 +140,6 @@ def test_stream_jobs_read_a_table_stored_as_a_folder(spark, tmp_path):
     assert bag(Q.inventory_upsert(spark, folder)) == bag(Q.asset_inventory(spark, folder))
 
 
-def test_a_merge_rewrites_only_touched_buckets(spark):
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="versioned-"), key="id", buckets=16)
-    keys = [f"k{i}" for i in range(200)]
-    assert merge_by_key(table, spark.createDataFrame([(k, 0) for k in keys], "id string, n long"), "id", 0)
-    assert merge_by_key(table, spark.createDataFrame([("k7", 1)], "id string, n long"), "id", 1)
-    written = [d for d in os.listdir(table.version_path(1)) if d.startswith("b=")]
-    assert len(written) == 1
-    got = dict((r["id"], r["n"]) for r in table.read().collect())
-    assert len(got) == 200 and got["k7"] == 1 and got["k8"] == 0
-    assert merge_by_key(table, spark.createDataFrame([("new", 5)], "id string, n long"), "id", 2)
-    assert table.read().count() == 201
-
-
-def test_bucket_count_is_sized_by_the_first_version(spark, monkeypatch):
-    from rendertrack.streaming import versioned
-
-    monkeypatch.setattr(versioned, "ROWS_PER_BUCKET", 50)
-    path = tempfile.mkdtemp(prefix="versioned-")
-    table = VersionedTable(spark, path, key="id")
-    assert merge_by_key(table, spark.createDataFrame([(f"k{i}", 0) for i in range(120)], "id string, n long"), "id", 0)
-    assert table.buckets == 3
-    again = VersionedTable(spark, path, key="id")
-    assert merge_by_key(again, spark.createDataFrame([("k1", 9)], "id string, n long"), "id", 1)
-    assert again.buckets == 3
-    got = {r["id"]: r["n"] for r in again.read().collect()}
-    assert len(got) == 120 and got["k1"] == 9
-
-
-def test_buckets_multiply_as_the_table_grows(spark, monkeypatch):
-    from rendertrack.streaming import versioned
-
-    monkeypatch.setattr(versioned, "ROWS_PER_BUCKET", 50)
-    table = VersionedTable(spark, tempfile.mkdtemp(prefix="versioned-"), key="id")
-    schema = "id string, n long"
-    assert merge_by_key(table, spark.createDataFrame([("k0", 0)], schema), "id", 0)
-    assert table.buckets == 1
-    merge_by_key(table, spark.createDataFrame([(f"k{i}", 1) for i in range(160)], schema), "id", 1)
-    merge_by_key(table, spark.createDataFrame([("k3", 2)], schema), "id", 2)
-    assert table.buckets == 4
-    assert bag(table.read()) == collections.Counter((f"k{i}", 2 if i == 3 else 1) for i in range(160))
-
-
-def test_an_unfinished_version_does_not_count(spark):
-    path = tempfile.mkdtemp(prefix="versioned-")
-    table = VersionedTable(spark, path, key="id", buckets=2)
-    rows = spark.createDataFrame([("a", 1)], "id string, n long")
-    rows.write.parquet(f"{path}/data-0-unfinished/b=0")  # a merge that was cut off before its commit
-    assert table.versions() == [] and table.read() is None
-    assert merge_by_key(table, rows, "id", 0)
-    assert bag(table.read()) == {("a", 1): 1}
-
-
 START = {
     "inventory": lambda s, root, images: MS.start_inventory_upsert(s, f"{root}/table", f"{root}/ck"),
     "uris": lambda s, root, images: MS.start_uri_upsert(s, f"{root}/table", f"{root}/ck"),
