@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rendertrack.operators.ranking import with_prior_max
+from rendertrack.operators.ranking import with_prior_max, with_prior_sums
 from rendertrack.plans import manifest as M
 from rendertrack.plans import sheets as S
 
@@ -78,3 +78,35 @@ def undelivered_assets(accepted: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The assets that accepted requests still wait for: (request_id, id, kind)."""
     missing = deliveries.filter(F.col("delivered_at").isNull())
     return _of_request(accepted, missing, "inner").select("request_id", "id", "kind")
+
+
+#: Shares of delivered assets, in percent, for which a delay is reported.
+DELAY_PERCENTS = {"median_hours": 50, "p95_hours": 95}
+
+
+def delivery_delays(deliveries: DataFrame, imaging: DataFrame) -> DataFrame:
+    """Per center, how many assets were asked for and delivered, and the delays in
+    hours that half and 95 percent of the delivered ones don't exceed.
+
+    An asset counts once, from its first request on, and for every center that
+    the metadata gives its id (NULL if none). All delays are put in one order of
+    center and length, so that a large center is spread over tasks; running
+    counts then tell which delay stands at the wanted place of its center.
+    """
+    first = F.min(F.struct("requested_at", "delivered_at")).alias("first")
+    assets = deliveries.filter(F.col("requested_at").isNotNull()).groupBy("id", "kind").agg(first)
+    centers = imaging.filter(F.col("Center").isNotNull()).select(F.col("entityId").alias("id"), F.col("Center").alias("center"))
+    hours = (F.unix_micros("first.delivered_at") - F.unix_micros("first.requested_at")) / 3_600_000_000
+    assets = assets.join(centers.distinct(), "id", "left").select("center", hours.alias("hours"))
+
+    placed = with_prior_sums(assets, [F.asc_nulls_first("center"), F.asc_nulls_last("hours")], {"before": F.lit(1)})
+    totals = placed.groupBy(F.col("center").alias("of")).agg(
+        F.count(F.lit(1)).alias("asked"), F.count("hours").alias("delivered"), F.min("before").alias("before_all")
+    )
+    place = F.col("before") - F.col("before_all") + 1
+    delays = [
+        F.max(F.when(place == F.ceil(F.col("delivered") * percent / 100), F.col("hours"))).alias(name)
+        for name, percent in DELAY_PERCENTS.items()
+    ]
+    joined = placed.join(totals, F.col("center").eqNullSafe(F.col("of")))
+    return joined.groupBy("center", "asked", "delivered").agg(*delays)

@@ -455,6 +455,14 @@ def launch_outcomes(spark: SparkSession, folder: str, output_dir: str | None = N
 # Upkeep
 
 
+def delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How long assets take from launch request to delivery, per center, to tell
+    centers what to expect."""
+    t = Tables(spark, folder)
+    accepted = L.accepted_requests(t.launch_requests, t.sheet_files)
+    return L.delivery_delays(L.asset_deliveries(accepted, t.sheet_files, t.manifest), t.imaging)
+
+
 def label_near_misses(spark: SparkSession, folder: str) -> DataFrame:
     """Component, assay and center labels that differ from a commoner one only in case or outer spaces."""
     t = Tables(spark, folder)

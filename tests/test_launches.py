@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import random
+from collections import defaultdict
+from datetime import datetime, timedelta
 
 from rendertrack.plans import launches as L
 from tests.conftest import frame
@@ -49,3 +51,31 @@ def test_only_deliveries_since_the_request_count(spark):
         (1, "syn2", "thumbnail"), (2, "syn1", "minerva"), (2, "syn2", "thumbnail")
     ]
     assert len(waiting) == 1 + 2 + 3 + 3 + 2
+
+
+def test_delays_equal_those_of_sorting_each_center(spark):
+    rng = random.Random(3)
+    rows, first = [], {}
+    for _ in range(600):
+        asset, asked = (f"syn{rng.randint(0, 90)}", rng.choice(["thumbnail", "minerva"])), day(rng.randint(1, 20))
+        delivered = rng.choice([None, asked + timedelta(minutes=rng.randint(0, 9000))])
+        if asset in first and first[asset][0] == asked:
+            delivered = first[asset][1]  # the same request time has the same first delivery
+        rows.append((rng.choice("ab"), asked, *asset, delivered))
+        first[asset] = min(first.get(asset, (asked, delivered)), (asked, delivered), key=lambda row: row[0])
+    imaging = [(f"syn{i}", None, None, None, rng.choice(["A", "B", None])) for i in range(80) for _ in range(2)]
+    centers, expected = defaultdict(set), defaultdict(list)
+    for row in imaging:
+        centers[row[0]] |= {row[4]} - {None}
+    for (asset_id, _), (asked, delivered) in first.items():
+        for center in centers[asset_id] or {None}:
+            expected[center].append((delivered - asked) / timedelta(hours=1) if delivered else None)
+    schema = "sheet string, requested_at timestamp, id string, kind string, delivered_at timestamp"
+    found = L.delivery_delays(spark.createDataFrame(rows, schema), frame(spark, "imaging_level2", imaging)).collect()
+    assert {r["center"] for r in found} == set(expected) and len(found) == 3
+    for row in found:
+        hours = sorted(h for h in expected[row["center"]] if h is not None)
+        assert (row["asked"], row["delivered"]) == (len(expected[row["center"]]), len(hours))
+        for name, share in (("median_hours", 0.5), ("p95_hours", 0.95)):
+            enough = next(h for i, h in enumerate(hours, 1) if i >= share * len(hours))
+            assert abs(row[name] - enough) < 1e-9

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -63,6 +64,18 @@ def test_odd_sizes_in_launch_batches(spark):
     assert S.launch_batches(backlog.limit(0)).count() == 0
 
 
+def test_preview_and_sample_are_rows_of_the_backlog(spark, data_dir, out_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    backlog = Counter(tuple(row) for row in Q.shortlist(spark, folder).collect())
+    shown = Q.backlog_preview(spark, folder).collect()
+    assert len(shown) == 5
+    assert not Counter((r["id"], r["type"], r["center"]) for r in shown) - Counter((r[0], r[4], r[5]) for r in backlog.elements())
+    assert all(r["label"] == f"{r['id']}: {r['type']} from {r['center']}" for r in shown)
+    sample = Q.backlog_sample(spark, folder, 7, out_dir).collect()
+    assert len(sample) == 7 and not Counter(map(tuple, sample)) - backlog
+    assert Q.backlog_sample(spark, folder, backlog.total(), out_dir).isEmpty()
+
+
 def test_listed_outputs_have_the_listed_rows(spark, data_dir, out_dir):
     folder = os.path.join(data_dir, "sf0.001")
     found = {r["output"]: r for r in Q.shortlist_outputs(spark, folder, out_dir, n=3, snapshot=True).collect()}
