@@ -76,6 +76,12 @@ def key_text(value: Column, key: str) -> Column:
     return F.try_variant_get(value, _path(key), "string")
 
 
+def string_at(value: Column, key: str) -> Column:
+    """The key's value if it is a JSON string, else NULL."""
+    found = F.try_variant_get(value, _path(key), "variant")
+    return F.when(F.schema_of_variant(found) == "STRING", key_text(value, key))
+
+
 def id_text(rec: Parsed) -> Column:
     """The record's id as text. A number keeps its spelling (``1.50``, ``1e5``,
     any number of digits), which the parsed value no longer has."""

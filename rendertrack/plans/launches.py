@@ -1,4 +1,5 @@
-"""What became of launches: which of the assets they asked for were rendered."""
+"""What became of launches: which of the assets they asked for were rendered,
+how long that took and which are overdue."""
 
 from __future__ import annotations
 
@@ -16,7 +17,15 @@ def accepted_requests(launch_requests: DataFrame, sheet_files: DataFrame) -> Dat
     return launch_requests.join(valid.select("sheet").distinct(), "sheet", "left_semi")
 
 
-def asset_deliveries(accepted: DataFrame, sheet_files: DataFrame, manifest: DataFrame) -> DataFrame:
+def logged_assets(manifest: DataFrame) -> DataFrame:
+    """When which asset was logged: (id, kind, logged_at). A record without assets
+    gives a row without a kind."""
+    usable = M.usable_records(manifest, keep=["logged_at"]).filter(F.col("logged_at").isNotNull())
+    kinds = F.array(F.when(F.col("has_thumbnail"), F.lit("thumbnail")), F.when(F.col("has_minerva"), F.lit("minerva")))
+    return usable.select("id", F.explode_outer(F.array_compact(kinds)).alias("kind"), "logged_at")
+
+
+def asset_deliveries(accepted: DataFrame, sheet_files: DataFrame, logged: DataFrame) -> DataFrame:
     """Each asset that ``accepted`` requests ask for, once per sheet and request
     time: ``sheet``, ``requested_at``, ``id``, ``kind`` and ``delivered_at``, the
     first time at or after the request at which it was logged (NULL: never).
@@ -35,10 +44,7 @@ def asset_deliveries(accepted: DataFrame, sheet_files: DataFrame, manifest: Data
     asked = S.asked_assets(sheet_files).join(times, "sheet")
     asked = asked.select(event("requested_at", True), "sheet", "requested_at")
 
-    usable = M.usable_records(manifest, keep=["logged_at"]).filter(F.col("logged_at").isNotNull())
-    kinds = F.array(F.when(F.col("has_thumbnail"), F.lit("thumbnail")), F.when(F.col("has_minerva"), F.lit("minerva")))
-    records = usable.select("id", F.explode(F.array_compact(kinds)).alias("kind"), "logged_at").distinct()
-    records = records.select(event("logged_at", False)).withColumn("record", F.col("event"))
+    records = logged.filter(F.col("kind").isNotNull()).distinct().select(event("logged_at", False)).withColumn("record", F.col("event"))
 
     events = with_prior_max(asked.unionByName(records, allowMissingColumns=True), "event", "record", "last")
     same = (F.col("last.id") == F.col("event.id")) & (F.col("last.kind") == F.col("event.kind"))
@@ -80,6 +86,25 @@ def undelivered_assets(accepted: DataFrame, deliveries: DataFrame) -> DataFrame:
     return _of_request(accepted, missing, "inner").select("request_id", "id", "kind")
 
 
+#: Days after a request by which its assets should be delivered.
+DUE_DAYS = 7
+
+
+def stalled_assets(accepted: DataFrame, deliveries: DataFrame, logged: DataFrame, days: float = DUE_DAYS) -> DataFrame:
+    """The assets that requests should have had within ``days`` days but had not:
+    ``request_id``, ``id``, ``kind``, ``due_at`` and ``delivered_at``, when they came
+    after all (NULL: never).
+
+    The latest log time tells how late it is. So an asset isn't reported merely
+    because the records that would show it haven't arrived yet.
+    """
+    now = logged.agg(F.max("logged_at")).scalar()
+    due = F.timestamp_micros(F.unix_micros("requested_at") + F.lit(round(days * 86_400_000_000)))
+    late = F.col("delivered_at").isNull() | (F.col("delivered_at") > F.col("due_at"))
+    stalled = deliveries.withColumn("due_at", due).filter((F.col("due_at") < now) & late)
+    return _of_request(accepted, stalled, "inner").select("request_id", "id", "kind", "due_at", "delivered_at")
+
+
 #: Shares of delivered assets, in percent, for which a delay is reported.
 DELAY_PERCENTS = {"median_hours": 50, "p95_hours": 95}
 

@@ -21,6 +21,9 @@ from rendertrack.plans.manifest import ASSET_INVENTORY_SQL, USABLE_RECORDS_SQL
 PREVIEW_ROWS = 5
 PREVIEW_SEED = 5
 
+#: A day before any record.
+BEFORE_ALL = "0001-01-01"
+
 
 def backlog_totals(backlog: DataFrame) -> DataFrame:
     """Rows, rows needing a thumbnail, rows needing a story (one row)."""
@@ -275,6 +278,25 @@ GROUP BY release
 """
 
 
+def first_asset_days(usable: DataFrame) -> DataFrame:
+    """Per id the UTC days of its first ``thumbnail`` and ``story`` and of its
+    earliest and latest record (``from``, ``to``). Assets in records without
+    ``logged_at`` were there before all days."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("logged_at") / F.lit(86_400_000_000)).cast("int"))
+    since = F.coalesce(F.col("day"), F.lit(BEFORE_ALL).cast("date"))
+    return usable.withColumn("day", day).groupBy("id").agg(
+        F.min(F.when(F.col("has_thumbnail"), since)).alias("thumbnail"),
+        F.min(F.when(F.col("has_minerva"), since)).alias("story"),
+        F.min("day").alias("from"),
+        F.max("day").alias("to"),
+    )
+
+
+def finished_day() -> Column:
+    """The day on which an id of ``first_asset_days`` had both assets."""
+    return F.when(F.col("thumbnail").isNotNull() & F.col("story").isNotNull(), F.greatest("thumbnail", "story"))
+
+
 def backlog_burndown(images: DataFrame, usable: DataFrame) -> DataFrame:
     """The backlog of today's released images at the end of each UTC day.
 
@@ -282,17 +304,9 @@ def backlog_burndown(images: DataFrame, usable: DataFrame) -> DataFrame:
     first day. Each image adds one to the day on which it got an asset or was
     finished, so the running sums go over one row per day, whatever the data.
     """
-    day = F.date_from_unix_date(F.floor(F.unix_micros("logged_at") / F.lit(86_400_000_000)).cast("int"))
-    before_all = F.lit("0001-01-01").cast("date")
-    since = F.coalesce(F.col("day"), before_all)
-    first = usable.withColumn("day", day).groupBy("id").agg(
-        F.min(F.when(F.col("has_thumbnail"), since)).alias("thumbnail"),
-        F.min(F.when(F.col("has_minerva"), since)).alias("story"),
-        F.min("day").alias("from"),
-        F.max("day").alias("to"),
-    )
-    finished = F.when(F.col("thumbnail").isNotNull() & F.col("story").isNotNull(), F.greatest("thumbnail", "story"))
-    kinds = {"images": before_all, "thumbnails": F.col("thumbnail"), "stories": F.col("story"), "complete": finished}
+    first = first_asset_days(usable)
+    before_all = F.lit(BEFORE_ALL).cast("date")
+    kinds = {"images": before_all, "thumbnails": F.col("thumbnail"), "stories": F.col("story"), "complete": finished_day()}
 
     def event(when: Column, kind: str | None) -> Column:
         counts = [F.lit(int(kind == k)).cast("long").alias(k) for k in kinds]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rendertrack.functions import records as R
-from rendertrack.functions.labels import plain, plain_sql
+from rendertrack.functions.labels import mended_id, mended_id_sql, plain, plain_sql
 from rendertrack.plans.catalog import EXCLUDED_ASSAYS, EXCLUDED_CENTERS, RELEASED_IMAGES_SQL
 from rendertrack.plans.manifest import (
     ASSET_INVENTORY_SQL,
@@ -131,9 +131,8 @@ SELECT pos, record, logged_at FROM asset_manifest WHERE pos IN (SELECT pos FROM
 def manifest_id_repairs(orphans: DataFrame, inventory: DataFrame, images: DataFrame) -> DataFrame:
     """Orphaned manifest ids that name a released image once their case, outer
     spaces or missing 'syn' are mended, and which assets the image gains."""
-    text = plain(F.col("id"))
-    mended = F.when(text.rlike(r"^[0-9]+\z"), F.concat(F.lit("syn"), text)).otherwise(text)
-    repaired = orphans.select(F.col("id").alias("synid"), mended.alias("id"), "n_records", "has_thumbnail", "has_minerva")
+    mended = mended_id(F.col("id")).alias("id")
+    repaired = orphans.select(F.col("id").alias("synid"), mended, "n_records", "has_thumbnail", "has_minerva")
     repaired = repaired.join(images.select("id").distinct(), "id", "left_semi")
     own = inventory.select("id", F.col("has_thumbnail").alias("own_thumbnail"), F.col("has_minerva").alias("own_minerva"))
 
@@ -144,8 +143,7 @@ def manifest_id_repairs(orphans: DataFrame, inventory: DataFrame, images: DataFr
 
 
 MANIFEST_ID_REPAIRS_SQL = f"""
-WITH plain AS (SELECT *, {plain_sql("id")} AS text FROM ({ORPHAN_ASSETS_SQL}) o),
-repaired AS (SELECT *, CASE WHEN regexp_full_match(text, '[0-9]+') THEN 'syn' || text ELSE text END AS mended FROM plain)
+WITH repaired AS (SELECT *, {mended_id_sql("id")} AS mended FROM ({ORPHAN_ASSETS_SQL}) o)
 SELECT r.id AS synid, r.mended AS id, r.n_records,
        r.has_thumbnail AND NOT coalesce(v.has_thumbnail, false) AS new_thumbnail,
        r.has_minerva AND NOT coalesce(v.has_minerva, false) AS new_minerva

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rendertrack.operators.sampling import ranked_sample
+from rendertrack.plans import addresses as A
 from rendertrack.plans import backlog as B
 from rendertrack.plans import catalog as C
+from rendertrack.plans import forecast as FC
 from rendertrack.plans import job as J
 from rendertrack.plans import launches as L
 from rendertrack.plans import manifest as M
@@ -446,21 +448,46 @@ def launch_outcomes(spark: SparkSession, folder: str, output_dir: str | None = N
     since; those that were not are written to a side table."""
     t = Tables(spark, folder)
     accepted = L.accepted_requests(t.launch_requests, t.sheet_files)
-    deliveries = L.asset_deliveries(accepted, t.sheet_files, t.manifest)
+    deliveries = L.asset_deliveries(accepted, t.sheet_files, L.logged_assets(t.manifest))
     target = f"{output_dir or fresh_folder(spark, 'launch')}/undelivered_assets"
     files.write_table(L.undelivered_assets(accepted, deliveries), target)
     return L.launch_outcomes(accepted, deliveries)
 
 
-# Upkeep
-
-
 def delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
     """How long assets take from launch request to delivery, per center, to tell
     centers what to expect."""
     t = Tables(spark, folder)
     accepted = L.accepted_requests(t.launch_requests, t.sheet_files)
-    return L.delivery_delays(L.asset_deliveries(accepted, t.sheet_files, t.manifest), t.imaging)
+    deliveries = L.asset_deliveries(accepted, t.sheet_files, L.logged_assets(t.manifest))
+    return L.delivery_delays(deliveries, t.imaging)
+
+
+# Addresses of assets
+
+
+def portal_index(spark: SparkSession, folder: str, output_dir: str | None = None) -> DataFrame:
+    """Publish where each entity's thumbnail and story can be found, and which are
+    recorded without an address; the index table replaces the one before."""
+    t = Tables(spark, folder)
+    target = f"{output_dir or fresh_folder(spark, 'portal')}/portal_index"
+    files.write_table(A.portal_index(A.recorded_assets(t.manifest), t.entities), target)
+    return spark.read.parquet(target)
+
+
+def obsolete_assets(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses of assets that the catalog no longer needs, so that storage can be freed."""
+    t = Tables(spark, folder)
+    return A.obsolete_assets(A.recorded_assets(t.manifest), t.entities)
+
+
+def manifest_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Finished assets whose record lost its id, found by the id in their address."""
+    run = Backlog(spark, folder)
+    return A.recovered_assets(A.recorded_assets(run.tables.manifest), run.inventory, run.images)
+
+
+# Upkeep
 
 
 def label_near_misses(spark: SparkSession, folder: str) -> DataFrame:
@@ -495,6 +522,12 @@ def backlog_burndown(spark: SparkSession, folder: str) -> DataFrame:
     return RP.backlog_burndown(run.images, M.usable_records(run.tables.manifest, keep=["logged_at"]))
 
 
+def backlog_forecast(spark: SparkSession, folder: str, days: int = FC.WINDOW_DAYS) -> DataFrame:
+    """In how many days each center's backlog will be done at the pace of the last ``days`` days."""
+    run = Backlog(spark, folder)
+    return FC.backlog_forecast(run.images, M.usable_records(run.tables.manifest, keep=["logged_at"]), days)
+
+
 # Streams: the manifest table is read as a stream (all of it available now),
 # and each job runs until it has processed everything, then returns its table.
 
@@ -548,3 +581,16 @@ def shortlist_stream(spark: SparkSession, folder: str, output_dir: str | None =
     out.query.awaitTermination()
     quarantine.awaitTermination()
     return out.result()
+
+
+def stalled_launches(
+    spark: SparkSession, folder: str, days: float = L.DUE_DAYS, output_dir: str | None = None
+) -> DataFrame:
+    """Assets that a launch asked for and that weren't delivered within ``days``
+    days, while the manifest streams in."""
+    root = output_dir or fresh_folder(spark, "stalled-launches")
+    out = MS.start_asset_log(_manifest_as_stream(spark, folder), f"{root}/log", f"{root}/checkpoint")
+    out.query.awaitTermination()
+    t, logged = Tables(spark, folder), out.result()
+    accepted = L.accepted_requests(t.launch_requests, t.sheet_files)
+    return L.stalled_assets(accepted, L.asset_deliveries(accepted, t.sheet_files, logged), logged, days)

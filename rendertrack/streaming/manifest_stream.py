@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rendertrack.plans import backlog as B
+from rendertrack.plans import launches as L
 from rendertrack.plans import manifest as M
 from rendertrack.sources.tables import MANIFEST_SCHEMA
 from rendertrack.streaming.batches import BatchTable
@@ -105,6 +106,12 @@ def start_manifest_counts(
     return _start(M.manifest_counts(distinct_records(records)), "complete", [], table_path, checkpoint, trigger)
 
 
+def start_asset_log(stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None) -> StreamOutput:
+    """Log when which asset was recorded (id, kind, logged_at), each time once.
+    The stream keeps no state, so it runs on for years at the same cost."""
+    return _start(L.logged_assets(stream), "append", ["id", "kind", "logged_at"], table_path, checkpoint, trigger)
+
+
 def start_backlog(
     stream: DataFrame,
     images: DataFrame,

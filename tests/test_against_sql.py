@@ -12,6 +12,7 @@ import duckdb
 import pytest
 
 from rendertrack import queries as Q
+from rendertrack.plans import addresses as A
 from rendertrack.plans import backlog as B
 from rendertrack.plans import catalog as C
 from rendertrack.plans import manifest as M
@@ -68,6 +69,9 @@ CASES = {
     "manifest_compaction": (Q.manifest_compaction, U.MANIFEST_COMPACTION_SQL),
     "manifest_id_repairs": (Q.manifest_id_repairs, U.MANIFEST_ID_REPAIRS_SQL),
     "backlog_burndown": (Q.backlog_burndown, RP.BACKLOG_BURNDOWN_SQL),
+    "portal_index": (Q.portal_index, A.PORTAL_INDEX_SQL),
+    "obsolete_assets": (Q.obsolete_assets, A.OBSOLETE_ASSETS_SQL),
+    "manifest_recovery": (Q.manifest_recovery, A.MANIFEST_RECOVERY_SQL),
     "manifest_lateness": (Q.manifest_lateness, M.MANIFEST_LATENESS_SQL),
 }
 

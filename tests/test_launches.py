@@ -7,6 +7,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 from rendertrack.plans import launches as L
+from rendertrack.streaming.manifest_stream import manifest_stream, start_asset_log
 from tests.conftest import frame
 
 
@@ -36,7 +37,7 @@ def test_only_deliveries_since_the_request_count(spark):
         (8, '{"synid":"syn1","thumbnail":"t"}', day(12)),
     ])
     accepted = L.accepted_requests(requests, sheets)
-    deliveries = L.asset_deliveries(accepted, sheets, manifest)
+    deliveries = L.asset_deliveries(accepted, sheets, L.logged_assets(manifest))
     found = sorted(tuple(r) for r in L.launch_outcomes(accepted, deliveries).collect())
     assert found == [
         (1, "a.csv", 3, 2, day(10)),
@@ -79,3 +80,44 @@ def test_delays_equal_those_of_sorting_each_center(spark):
         for name, share in (("median_hours", 0.5), ("p95_hours", 0.95)):
             enough = next(h for i, h in enumerate(hours, 1) if i >= share * len(hours))
             assert abs(row[name] - enough) < 1e-9
+
+
+def test_stalled_assets_equal_a_plain_search_whatever_the_order_of_records(spark, out_dir):
+    rng = random.Random(5)
+    ids, header = [f"syn{i}" for i in range(12)], "id,image,miniature,minerva\n"
+    asked = {s: {i: (rng.random() < 0.7, rng.random() < 0.5) for i in rng.sample(ids, 7)} for s in ("a.csv", "b.csv")}
+    sheets = frame(spark, "sheet_files", [
+        (s, day(1), header + "".join(f"{i},x,{t},{m}\n" for i, (t, m) in rows.items())) for s, rows in asked.items()
+    ])
+    requests = [(n, rng.choice(["a.csv", "b.csv", "none.csv"]), day(rng.randint(1, 25))) for n in range(20)]
+    logged = [
+        (n, rng.choice(ids), rng.choice(["thumbnail", "minerva", "other"]), rng.choice([None, day(rng.randint(1, 28))]))
+        for n in range(60)
+    ]
+    now, expected = max(at for *_, at in logged if at), set()
+    for request, sheet, at in requests:
+        for asset, wanted in asked.get(sheet, {}).items():
+            for kind in [k for k, w in zip(("thumbnail", "minerva"), wanted) if w]:
+                times = [t for _, i, k, t in logged if (i, k) == (asset, kind) and t and t >= at]
+                due = at + timedelta(days=7)
+                if due < now and min(times, default=datetime.max) > due:
+                    expected.add((request, asset, kind, due, min(times, default=None)))
+
+    def store(rows, name):
+        records = [(n, f'{{"synid":"{i}","{k}":""}}', t) for n, i, k, t in rows]
+        frame(spark, "asset_manifest", records).write.parquet(f"{out_dir}/{name}")
+
+    def run():
+        stream = manifest_stream(spark, f"{out_dir}/part-*")
+        log = start_asset_log(stream, f"{out_dir}/log", f"{out_dir}/checkpoint")
+        log.query.awaitTermination()
+        return log.result()
+
+    rng.shuffle(logged)
+    store(logged[:30], "part-1")
+    assert run().count() <= 30
+    store(logged[20:], "part-2")  # ten records come again after the restart
+    log = run()
+    accepted = L.accepted_requests(frame(spark, "launch_requests", requests), sheets)
+    found = L.stalled_assets(accepted, L.asset_deliveries(accepted, sheets, log), log).collect()
+    assert len(found) == len(expected) > 5 and {tuple(r) for r in found} == expected
